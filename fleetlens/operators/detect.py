@@ -235,13 +235,13 @@ def stalls_from_checkpoints(
     )
     stalled = numbered.filter((F.col("kind") == "check") & F.col("stalled"))
     keys = [*ROBOT_KEY, "run_no"]
-    starts = stalled.groupBy(*keys).agg(F.min_by("anchor_ts", "ts").alias("start"))
-    j = stalled.join(starts, [stalled[k].eqNullSafe(starts[k]) for k in keys]).select(
-        *[stalled[k] for k in keys], "ts", "d", "start"
-    )
-    emit = j.filter(F.col("ts") - F.col("start") >= confirm_ms).groupBy(*keys, "start").agg(F.min("ts").alias("end"))
-    upto = j.join(emit, [j[k].eqNullSafe(emit[k]) for k in keys]).filter(j["ts"] <= emit["end"])
-    stats = upto.groupBy(*[j[k] for k in keys], emit["start"], emit["end"]).agg(
+    # one window partition per stall: its rows are the stall's own checkpoints
+    stall = Window.partitionBy(*keys)
+    first_anchor = F.min_by("anchor_ts", "ts").over(stall)
+    s2 = stalled.withColumn("start", first_anchor)
+    s2 = s2.withColumn("end", F.min(F.when(F.col("ts") - F.col("start") >= confirm_ms, F.col("ts"))).over(stall))
+    upto = s2.filter(F.col("end").isNotNull() & (F.col("ts") <= F.col("end")))
+    stats = upto.groupBy(*keys, "start", "end").agg(
         F.min("d").alias("min_dist"), F.max("d").alias("max_dist"), F.count(F.lit(1)).alias("n_msgs")
     )
     return stats.select(
