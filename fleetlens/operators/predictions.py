@@ -49,14 +49,17 @@ def risk_board(predictions: DataFrame, anomalies: DataFrame, as_of_ms: int | Non
         warnings.filter((F.col("ts") >= as_of - F.lit(120_000)) & (F.col("ts") <= as_of))
         .groupBy(*key)
         .agg(F.max_by("lead_time_s", F.struct("ts", -F.col("lead_time_s"))).alias("w_lead"), F.lit(True).alias("w"))
+        .select(*[F.col(k).alias(f"w_{k}") for k in key], "w_lead", "w")
+    )
+    cond = (
+        F.col("run_id").eqNullSafe(F.col("w_run_id"))
+        & (F.col("robot_id") == F.col("w_robot_id"))
+        & (F.col("channel") == F.col("w_channel"))
     )
-    cond = fc["run_id"].eqNullSafe(wn["run_id"]) & (fc["robot_id"] == wn["robot_id"]) & (fc["channel"] == wn["channel"])
     j = fc.join(wn, cond, "full_outer")
     lead = F.when(F.col("w"), F.col("w_lead")).otherwise(F.col("f_lead"))
     out = j.select(
-        F.coalesce(fc["run_id"], wn["run_id"]).alias("run_id"),
-        F.coalesce(fc["robot_id"], wn["robot_id"]).alias("robot_id"),
-        F.coalesce(fc["channel"], wn["channel"]).alias("channel"),
+        *[F.coalesce(F.col(k), F.col(f"w_{k}")).alias(k) for k in key],
         F.when(F.col("w"), "warning").otherwise("forecast").alias("source"),
         lead.alias("lead_time_s"),
     ).withColumn("level", risk_level(F.col("lead_time_s")))
