@@ -43,21 +43,25 @@ def keyed_running(
     order_cols: list[str],
     aggs: dict[str, tuple[str, Column]],
     chunk_ms: int = DEFAULT_CHUNK_MS,
+    peers: bool = False,
 ) -> DataFrame:
     """Inclusive running aggregates per key in ``order_cols`` order.
 
     ``aggs`` maps an output name to (kind, expression) with kind 'sum' or 'max'. The first
     order column is the event time in ms that defines the chunks; the remaining ones break
-    ties and must make the order total for sums to be well defined.
+    ties and must make the order total for sums to be well defined, unless ``peers`` is set:
+    then rows equal in every order column all see the aggregate over all of them.
     """
     ts = order_cols[0]
     fn = {"sum": F.sum, "max": F.max}
     d = df.withColumn("_chunk", chunk_of(F.col(ts), chunk_ms))
     for name, (kind, expr) in aggs.items():
         d = d.withColumn(f"_v_{name}", expr)
-    local = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
+    if peers:
+        local = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        local = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, (kind, _) in aggs.items():
         d = d.withColumn(f"_loc_{name}", fn[kind](f"_v_{name}").over(local))
 
@@ -83,3 +87,33 @@ def keyed_running(
     for name in aggs:
         drop += [f"_v_{name}", f"_loc_{name}", f"_carry_{name}"]
     return out.drop(*drop)
+
+
+def keyed_previous(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[str],
+    value: Column,
+    name: str,
+    chunk_ms: int = DEFAULT_CHUNK_MS,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the row before each row of its key in ``order_cols`` order
+    (null for a key's first row), however far back in time that row lies.
+
+    Within a chunk it is a plain ``lag``; a chunk's first row takes the last row of the
+    nearest earlier non-empty chunk from a one-row-per-chunk summary.
+    """
+    d = df.withColumn("_chunk", chunk_of(F.col(order_cols[0]), chunk_ms)).withColumn("_pv", value)
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order_cols)
+    d = d.withColumn("_lag", F.lag("_pv").over(local)).withColumn("_first", F.row_number().over(local) == 1)
+    last = d.groupBy(*keys, "_chunk").agg(F.max_by("_pv", F.struct(*order_cols)).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk")
+    summary = last.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_chunk").alias("_k_chunk"),
+        F.lag("_last").over(earlier).alias("_carry"),
+    )
+    cond = [d[k].eqNullSafe(summary[f"_k_{k}"]) for k in keys] + [d["_chunk"] == summary["_k_chunk"]]
+    out = d.join(summary, on=cond, how="left")
+    out = out.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+    return out.drop("_chunk", "_pv", "_lag", "_first", "_carry", "_k_chunk", *[f"_k_{k}" for k in keys])

@@ -98,16 +98,20 @@ def detect_all_anomalies(spark: SparkSession, tables_dir: str, archive_path: str
     With ``archive_path`` the alerts are also appended there, partitioned by type.
     """
     t = Tables(spark, tables_dir)
-    tel = t.telemetry
-    dist = G.shortest_distances(t.road_nodes, t.road_edges, targets=G.goal_targets(tel, t.road_nodes))
-    health = HE.health_alerts(tel).withColumn("if_anomaly", F.lit(0))
-    out = unify_anomalies(
-        health, D.detect_early_warnings(tel), D.detect_livelocks(tel, t.road_nodes, t.road_edges, dist), D.detect_deadlocks(tel)
-    )
+    out = all_anomalies(t.telemetry, t.road_nodes, t.road_edges)
     if archive_path:
         out.write.mode("append").partitionBy("type").parquet(archive_path)
     return out
 
 
+def all_anomalies(tel: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Health alerts, early warnings, livelocks and deadlocks of ``tel`` in one table."""
+    dist = G.shortest_distances(nodes, edges, targets=G.goal_targets(tel, nodes))
+    health = HE.health_alerts(tel).withColumn("if_anomaly", F.lit(0))
+    return unify_anomalies(
+        health, D.detect_early_warnings(tel), D.detect_livelocks(tel, nodes, edges, dist), D.detect_deadlocks(tel)
+    )
+
+
 def archive_dir(spark: SparkSession) -> str:
     return scratch_dir(spark, "anomalies")
