@@ -46,3 +46,10 @@ def ms_to_timestamp(c: Column | str) -> Column:
 def timestamp_to_ms(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.unix_millis(col)
+
+
+def round_half_away(c: Column, places: int) -> Column:
+    """Round half away from zero on the scaled binary value, as most numeric libraries do
+    (Spark's ``round`` rounds the decimal text of a double instead)."""
+    scale = float(10**places)
+    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
