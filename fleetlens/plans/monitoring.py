@@ -168,3 +168,11 @@ def recent_messages_per_topic(spark: SparkSession, tables_dir: str, k: int = 50)
 
 def quarantine_dir(spark: SparkSession) -> str:
     return scratch_dir(spark, "quarantine")
+
+
+def throttle_messages(spark: SparkSession, tables_dir: str, gap_ms: int = 200) -> DataFrame:
+    """Each topic's broker records thinned to at most one per ``gap_ms``, greedily in
+    (broker_ts, partition, offset) order."""
+    from fleetlens.operators import throttle as TH
+
+    return TH.throttle_messages(Tables(spark, tables_dir).topic_records, gap_us=1000 * gap_ms)
