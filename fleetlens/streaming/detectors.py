@@ -126,3 +126,114 @@ def drop_late_ticks(
     )
     q.awaitTermination()
     return _read_sink(spark, rows_dir, like).select(*like.columns)
+
+
+_WARN_OUT = (
+    "type string, ts long, robot_id string, run_id string, channel string, current_value double, "
+    "critical_threshold double, n_crossings int, lead_time_s double"
+)
+
+
+def _warning_state_fn(rules, min_crossings: int, window_ms: int, gap_ms: int):
+    """Per robot key: buffer rows until the watermark passes them, then take instants in ts
+    order, keeping crossing counts of the last ``window_ms`` and a latch per channel."""
+    import json
+
+    import pandas as pd
+
+    names = [r.channel for r in rules]
+
+    def crosses(r, v):
+        return v is not None and v == v and (v > r.soft if r.upper else v < r.soft)
+
+    def fn(key, batches, state):
+        run_id, robot_id = key
+        st = json.loads(state.get[0]) if state.exists else {"buf": [], "recent": [], "last": None, "latched": [False] * len(rules)}
+        wm = state.getCurrentWatermarkMs()
+        if state.hasTimedOut and not st["buf"]:
+            state.remove()
+            return
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if row.ts is None or (st["last"] is not None and row.ts <= st["last"]) or row.ts <= wm:
+                    continue  # behind what was already taken in order: late
+                st["buf"].append([int(row.ts), int(row.row_hash), *[None if pd.isna(getattr(row, c)) else float(getattr(row, c)) for c in names]])
+        ready = sorted(b for b in st["buf"] if b[0] <= wm)
+        st["buf"] = [b for b in st["buf"] if b[0] > wm]
+        out = []
+        i = 0
+        while i < len(ready):
+            ts = ready[i][0]
+            rows = {}
+            while i < len(ready) and ready[i][0] == ts:
+                rows[ready[i][1]] = ready[i]
+                i += 1
+            cnt, best = [], []
+            for k, r in enumerate(rules):
+                vals = [b[2 + k] for b in rows.values() if crosses(r, b[2 + k])]
+                cnt.append(len(vals))
+                best.append((max(vals) if r.upper else min(vals)) if vals else None)
+            gap = st["last"] is None or ts - st["last"] > gap_ms
+            st["recent"] = [x for x in st["recent"] if x[0] >= ts - window_ms] + [[ts, *cnt]]
+            for k, r in enumerate(rules):
+                n = sum(x[1 + k] for x in st["recent"])
+                if gap or n == 0:
+                    st["latched"][k] = False
+                if n >= min_crossings and not st["latched"][k]:
+                    st["latched"][k] = True
+                    out.append(("early_warning", ts, robot_id, run_id, r.channel, best[k], r.hard, n, 60.0))
+            st["last"] = ts
+        state.update((json.dumps(st),))
+        if st["buf"]:
+            state.setTimeoutTimestamp(max(min(b[0] for b in st["buf"]), wm + 1))
+        elif st["last"] is not None:
+            state.setTimeoutTimestamp(max(st["last"] + gap_ms, wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["type", "ts", "robot_id", "run_id", "channel", "current_value",
+                                             "critical_threshold", "n_crossings", "lead_time_s"])
+
+    return fn
+
+
+def stream_early_warnings(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    delay_s: int = 30,
+    min_crossings: int = 3,
+    window_ms: int = 60_000,
+) -> DataFrame:
+    """Early warnings from the tick stream: rows are taken per robot in ts order once the
+    watermark (greatest ts of earlier batches minus ``delay_s``) passes them; state keeps
+    the buffered rows, the crossings of the last minute and one latch per channel, and ends
+    90 s after a robot's last row."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from fleetlens.functions.columns import TELEMETRY_COLUMNS
+    from fleetlens.functions.rules import DEFAULT_RULES
+
+    path = Tables(spark, tables_dir).path("telemetry")
+    out_path = out_path or scratch_dir(spark, "warning-alerts")
+    checkpoint = checkpoint or scratch_dir(spark, "warning-checkpoint")
+    rules = DEFAULT_RULES
+    ticks = _event_time(tick_stream(spark, path), delay_s)
+    # a hash of the whole row, so exact repeats at one instant count once
+    rows = ticks.select(
+        "run_id", "robot_id", "ts", "_et", *[r.channel for r in rules],
+        F.xxhash64(*TELEMETRY_COLUMNS).alias("row_hash"),
+    )
+    alerts = rows.groupBy("run_id", "robot_id").applyInPandasWithState(
+        _warning_state_fn(rules, min_crossings, window_ms, D.GAP_MS),
+        outputStructType=_WARN_OUT,
+        stateStructType="state string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    wm = _run(alerts, out_path, checkpoint)
+    emitted = spark.read.schema(_WARN_OUT).parquet(out_path) if wm is not None else None
+    batch = D.detect_early_warnings(spark.read.parquet(path), rules, min_crossings, window_ms)
+    if wm is None:
+        return batch
+    pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
+    return emitted.unionByName(pending)

@@ -28,3 +28,32 @@ def test_late_tick_dropped_and_repeats_kept(spark, tmp_path):
     second.coalesce(1).write.mode("append").parquet(str(tel))
     kept = sorted(r.ts for r in S.drop_late_ticks(spark, str(folder)).collect())
     assert kept == sorted([t * 1000 for t in range(0, 101, 10)] + [90_000, 90_000])
+
+
+def test_stream_warnings_survive_restart_over_several_files(spark, tmp_path):
+    src = os.path.join(data_root(), "sf0.01", "telemetry.parquet")
+    folder = tmp_path / "tables"
+    tel = spark.read.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    # first half of the files, then a restart from the same checkpoint with the rest
+    bounds = tel.approxQuantile("ts", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *bounds, None]
+    pieces = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        p = tel
+        if lo is not None:
+            p = p.filter(tel.ts > lo)
+        if hi is not None:
+            p = p.filter(tel.ts <= hi)
+        pieces.append(p)
+    for p in pieces[:2]:
+        p.coalesce(1).write.mode("append").parquet(str(folder / "telemetry.parquet"))
+        time.sleep(1.2)
+    S.stream_early_warnings(spark, str(folder), out, ck)
+    for p in pieces[2:]:
+        p.coalesce(1).write.mode("append").parquet(str(folder / "telemetry.parquet"))
+        time.sleep(1.2)
+    got = S.stream_early_warnings(spark, str(folder), out, ck)
+    want = detection.detect_early_warnings(spark, os.path.join(data_root(), "sf0.01"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(out).count() > 0
