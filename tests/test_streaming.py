@@ -57,3 +57,25 @@ def test_stream_warnings_survive_restart_over_several_files(spark, tmp_path):
     want = detection.detect_early_warnings(spark, os.path.join(data_root(), "sf0.01"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(out).count() > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_archive_equals_batch_decoding(spark, sf):
+    from fleetlens.sources import messages as MS
+    from fleetlens.sources.tables import Tables
+    from fleetlens.streaming import archive as A
+
+    d = os.path.join(data_root(), sf)
+    got = sorted(map(str, A.archive_topics(spark, d).collect()))
+    want = sorted(map(str, MS.decode_ticks(Tables(spark, d).topic_records)[0].dropDuplicates(["partition", "offset"]).collect()))
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fleet_state_stream_equals_snapshot(spark, sf):
+    from fleetlens.plans import monitoring
+    from fleetlens.streaming import archive as A
+
+    d = os.path.join(data_root(), sf)
+    s, b = A.stream_fleet_snapshot(spark, d), monitoring.fleet_snapshot(spark, d)
+    assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
