@@ -237,3 +237,85 @@ def stream_early_warnings(
         return batch
     pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
     return emitted.unionByName(pending)
+
+
+_CMD_OUT = "run_id string, robot_id string, ts long, command string, target_node string"
+
+
+def _latch_state_fn():
+    """Per robot key: buffer events until the watermark passes them, then take them in
+    (ts, alerts before releases, freeze before repair) order; an alert issues a command
+    when the robot is not latched and latches it, a release unlatches it."""
+    import json
+
+    import pandas as pd
+
+    from fleetlens.operators.remediation import REPAIR_NODE
+
+    rank = {"freeze": 0, "go_to_repair": 1, "release": 2}
+
+    def fn(key, batches, state):
+        run_id, robot_id = key
+        st = json.loads(state.get[0]) if state.exists else {"buf": [], "latched": False, "last": None}
+        wm = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if row.ts <= wm or (st["last"] is not None and row.ts < st["last"]):
+                    continue  # late
+                st["buf"].append([int(row.ts), rank[row.event], row.event])
+        ready = sorted(b for b in st["buf"] if b[0] <= wm)
+        st["buf"] = [b for b in st["buf"] if b[0] > wm]
+        out = []
+        for ts, _, event in ready:
+            if event == "release":
+                st["latched"] = False
+            elif not st["latched"]:
+                st["latched"] = True
+                out.append((run_id, robot_id, ts, event, REPAIR_NODE if event == "go_to_repair" else None))
+            st["last"] = ts
+        state.update((json.dumps(st),))
+        if st["buf"]:
+            state.setTimeoutTimestamp(max(min(b[0] for b in st["buf"]), wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["run_id", "robot_id", "ts", "command", "target_node"])
+
+    return fn
+
+
+def stream_remediation(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    delay_s: int = 30,
+) -> DataFrame:
+    """Remediation commands from the alert and operator-action streams, merged per robot
+    key in ts order once the watermark passes them, with one latch per robot in state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from fleetlens.operators import remediation as RE
+    from fleetlens.operators.fleet import is_physical
+
+    t = Tables(spark, tables_dir)
+    out_path = out_path or scratch_dir(spark, "remediation-commands")
+    checkpoint = checkpoint or scratch_dir(spark, "remediation-checkpoint")
+    alerts = RE.actionable(tick_stream(spark, t.path("anomalies"))).select(
+        "run_id", "robot_id", "ts", F.col("command").alias("event")
+    )
+    releases = (
+        tick_stream(spark, t.path("operator_actions"))
+        .filter(F.col("action").isin(*RE.RELEASING_ACTIONS) & is_physical(F.col("robot_id")) & F.col("ts").isNotNull())
+        .select("run_id", "robot_id", "ts", F.lit("release").alias("event"))
+    )
+    events = _event_time(alerts.unionByName(releases), delay_s)
+    cmds = events.groupBy("run_id", "robot_id").applyInPandasWithState(
+        _latch_state_fn(), outputStructType=_CMD_OUT, stateStructType="state string",
+        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    wm = _run(cmds, out_path, checkpoint)
+    batch = RE.remediation_commands(t.anomalies, t.operator_actions)
+    if wm is None:
+        return batch
+    emitted = spark.read.schema(_CMD_OUT).parquet(out_path)
+    pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
+    return emitted.unionByName(pending)

@@ -79,3 +79,12 @@ def test_fleet_state_stream_equals_snapshot(spark, sf):
     d = os.path.join(data_root(), sf)
     s, b = A.stream_fleet_snapshot(spark, d), monitoring.fleet_snapshot(spark, d)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_remediation_stream_equals_batch(spark, sf):
+    from fleetlens.plans import remediation
+
+    d = os.path.join(data_root(), sf)
+    s, b = S.stream_remediation(spark, d), remediation.remediation_commands(spark, d)
+    assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
