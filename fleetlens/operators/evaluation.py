@@ -133,3 +133,36 @@ def throughput_profile(trials: DataFrame, telemetry: DataFrame, ratio_floor: flo
         F.coalesce(F.col("run_id") == first, F.lit(False)).alias("first_break"),
     )
 
+
+
+def run_summaries(telemetry: DataFrame, anomalies: DataFrame, faults: DataFrame, trials: DataFrame) -> DataFrame:
+    """One index entry per run id: its type (a load trial, a fault run or a nominal run),
+    its time (first tick) and a summary of ticks, robots, alerts by type and faults."""
+    ticks = telemetry.groupBy("run_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count("*").alias("ticks"), F.countDistinct("robot_id").alias("robots"),
+    )
+    alerts = anomalies.groupBy("run_id").pivot("type", ["health", "early_warning", "livelock", "deadlock"]).count()
+    labels = faults.groupBy("run_id").agg(F.countDistinct("fault_id", "robot_id").alias("faults"))
+    loads = trials.groupBy("run_id").agg(F.count("*").alias("trials"), F.max("target_rate").alias("peak_target_rate"))
+    j = ticks
+    for other in (alerts, labels, loads):
+        o = other.withColumnRenamed("run_id", "_o_run")
+        j = j.join(o, j["run_id"].eqNullSafe(o["_o_run"]), "left").drop("_o_run")
+    run_type = F.when(F.col("trials").isNotNull(), "efficiency").when(F.col("faults").isNotNull(), "effectiveness").otherwise("nominal")
+    secs = (F.col("last_ts") - F.col("first_ts")) / 1000.0
+    summary = F.struct(
+        F.col("ticks"), F.col("robots"), secs.alias("duration_s"),
+        F.try_divide(F.col("ticks").cast("double"), secs).alias("ticks_per_s"),
+        *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(f"{k}_alerts") for k in ("health", "early_warning", "livelock", "deadlock")],
+        F.coalesce(F.col("faults"), F.lit(0)).alias("faults"),
+        F.col("peak_target_rate"),
+    )
+    return j.select(run_type.alias("run_type"), "run_id", F.timestamp_millis("first_ts").alias("timestamp"), summary.alias("summary"))
+
+
+def update_index(index: DataFrame | None, entries: DataFrame) -> DataFrame:
+    """Merge new entries into an index: a run id seen again keeps only its newest entry."""
+    allx = entries if index is None else index.unionByName(entries)
+    newest = allx.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in allx.columns if c != "run_id"]), "timestamp").alias("_e"))
+    return newest.select(F.col("_e.run_type").alias("run_type"), "run_id", "_e.timestamp", "_e.summary")
