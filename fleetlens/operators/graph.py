@@ -225,16 +225,27 @@ def projection(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: C
 def nearest_segment(x: Column, y: Column, seg_arr: Column) -> Column:
     """Struct (dist, seq, id, t) of the nearest segment; ties to the smallest seq."""
 
+    def with_t(s):
+        return F.struct(
+            s["ax"].alias("ax"), s["ay"].alias("ay"), s["bx"].alias("bx"), s["by"].alias("by"),
+            s["seq"].alias("seq"), s["id"].alias("id"),
+            projection(x, y, s["ax"], s["ay"], s["bx"], s["by"]).alias("t"),
+        )
+
     def one(s):
-        t = projection(x, y, s["ax"], s["ay"], s["bx"], s["by"])
+        t = s["t"]
         qx = s["ax"] + t * (s["bx"] - s["ax"])
         qy = s["ay"] + t * (s["by"] - s["ay"])
         return F.struct(F.hypot(x - qx, y - qy).alias("dist"), s["seq"].alias("seq"), s["id"].alias("id"), t.alias("t"))
 
-    return F.array_min(F.transform(seg_arr, one))
+    # the projection is computed once per segment, then reused for the distance
+    return F.array_min(F.transform(F.transform(seg_arr, with_t), one))
 
 
 DEFAULT_CELL_M = 10.0
+# ticks lie on the roads, so edge matching uses small cells: a handful of candidate segments
+# per tick, and only ticks more than a cell away from every road scan the whole map
+EDGE_CELL_M = 2.0
 
 
 def _cell(v: Column, cell_m: float) -> Column:
@@ -293,14 +304,15 @@ def _nearest_node_cells(x: Column, y: Column, nodes: DataFrame, cell_m: float) -
     return F.when(local["dist"] <= cell_m, local).otherwise(nearest_node(x, y, node_array(nodes)))
 
 
-def snap_to_edge(telemetry: DataFrame, nodes: DataFrame, edges: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    x, y = clean("x"), clean("y")
-    pts = telemetry.filter(x.isNotNull() & y.isNotNull())
+def snap_to_edge(telemetry: DataFrame, nodes: DataFrame, edges: DataFrame, cell_m: float = EDGE_CELL_M) -> DataFrame:
+    x, y = F.col("_x"), F.col("_y")
+    pts = telemetry.withColumn("_x", clean("x")).withColumn("_y", clean("y")).filter(x.isNotNull() & y.isNotNull())
     j = _with_candidates(pts, segment_cells(nodes, edges, cell_m), x, y, cell_m)
     empty = "array<struct<ax:double,ay:double,bx:double,by:double,seq:bigint,id:string>>"
-    local = nearest_segment(x, y, F.coalesce(F.col("_cand"), F.array().cast(empty)))
-    best = F.when(local["dist"] <= cell_m, local).otherwise(nearest_segment(x, y, segment_array(nodes, edges)))
-    return j.select("ts", "robot_id", "run_id", best.alias("_s")).select(
+    # the local scan is materialised once; only rows farther than a cell scan the whole map
+    local = j.withColumn("_local", nearest_segment(x, y, F.coalesce(F.col("_cand"), F.array().cast(empty))))
+    best = F.when(F.col("_local.dist") <= cell_m, F.col("_local")).otherwise(nearest_segment(x, y, segment_array(nodes, edges)))
+    return local.select("ts", "robot_id", "run_id", best.alias("_s")).select(
         "ts", "robot_id", "run_id", F.col("_s.id").alias("edge_id"), F.col("_s.t").alias("t"), F.col("_s.dist").alias("dist")
     )
 
