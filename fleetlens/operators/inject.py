@@ -459,7 +459,9 @@ def forecast_error(
     )
     fs = fault_struct(longer)
     ramped = attach_faults(telemetry, fs).withColumn("motor_temp", _fold("motor_temp", {"thermal_drift": _thermal}))
-    now = lambda f: f["start_ts"] + F.lit(int(1000 * observe_s))
+    def now(f):
+        return f["start_ts"] + F.lit(int(1000 * observe_s))
+
     # each tick joins the forecasts whose lookback window holds it, and only those
     windowed = ramped.select(
         "run_id", "robot_id", "ts", "motor_temp",

@@ -1 +1 @@
-"""Readers and writers: Parquet history, broker records and reference documents."""
+"""Readers and writers: Parquet history, broker records and experiment documents."""

@@ -11,6 +11,7 @@ START = 1_800_000_000_000
 
 
 def _ticks(spark, rows):
+    # every tick handed to this helper is made up for the tests
     cols = "ts robot_id run_id motor_temp motor_current battery_pct".split()
     return spark.createDataFrame([Row(**dict(zip(cols, r))) for r in rows],
                                  "ts long, robot_id string, run_id string, motor_temp double, "

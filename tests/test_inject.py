@@ -60,7 +60,9 @@ def _rows(df, cols, places=6):
 def _compare(got_df, want, cols):
     got = [tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in got_df.select(*cols).collect()]
     want = [tuple(None if (isinstance(v, float) and math.isnan(v)) else v for v in r) for r in want]
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     got = sorted(got, key=key)
     want = sorted(want, key=key)
     assert len(got) == len(want)
