@@ -130,51 +130,50 @@ def grow_forest(sample: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 class Forest:
-    """Node arrays of a stored forest, laid out for batch traversal."""
+    """A stored forest laid out for batch traversal: all trees' nodes in one flat array, where
+    a leaf points to itself and holds its path length (depth plus c(leaf size))."""
 
     def __init__(self, nodes: pd.DataFrame):
-        nodes = nodes.sort_values(["tree", "node"])
+        nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
         self.trees = int(nodes["tree"].max()) + 1
-        width = int(nodes["node"].max()) + 1
-        shape = (self.trees, width)
-        self.feature = np.full(shape, -1, dtype=np.int64)
-        self.split = np.zeros(shape)
-        self.left = np.zeros(shape, dtype=np.int64)
-        self.right = np.zeros(shape, dtype=np.int64)
-        self.size = np.zeros(shape)
-        t, n = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
-        self.feature[t, n] = nodes["feature"].to_numpy()
-        self.split[t, n] = nodes["split"].fillna(0.0).to_numpy()
-        self.left[t, n] = nodes["left"].to_numpy()
-        self.right[t, n] = nodes["right"].to_numpy()
-        self.size[t, n] = nodes["size"].to_numpy()
+        sizes = nodes.groupby("tree")["node"].max().reindex(range(self.trees)).fillna(-1).astype(int) + 1
+        self.offset = np.concatenate([[0], np.cumsum(sizes.to_numpy())[:-1]]).astype(np.int64)
+        total = int(sizes.sum())
+        g = self.offset[nodes["tree"].to_numpy()] + nodes["node"].to_numpy()
+        feat = nodes["feature"].to_numpy()
+        leaf = feat < 0
+        self.feature = np.zeros(total, dtype=np.int64)
+        self.split = np.full(total, np.inf)
+        self.left = np.arange(total, dtype=np.int64)
+        self.right = np.arange(total, dtype=np.int64)
+        self.feature[g[~leaf]] = feat[~leaf]
+        self.split[g[~leaf]] = nodes["split"].to_numpy()[~leaf]
+        base = self.offset[nodes["tree"].to_numpy()]
+        self.left[g[~leaf]] = base[~leaf] + nodes["left"].to_numpy()[~leaf]
+        self.right[g[~leaf]] = base[~leaf] + nodes["right"].to_numpy()[~leaf]
+        # depth of every node, from its parent's depth
+        depth = np.zeros(total)
+        order = np.argsort(g)
+        for i in order:
+            if not leaf[i]:
+                d = depth[g[i]] + 1.0
+                depth[self.left[g[i]]] = d
+                depth[self.right[g[i]]] = d
+        self.value = np.zeros(total)
+        self.value[g[leaf]] = depth[g[leaf]] + c_factor(nodes["size"].to_numpy()[leaf])
+        self.steps = int(depth.max()) + 1 if total else 1
         psi = nodes.groupby("tree")["psi"].first().to_numpy()
         self.c_psi = float(np.mean(c_factor(psi)))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         rows = x.shape[0]
-        total = np.zeros(rows)
-        tree_ix = np.arange(self.trees)[None, :].repeat(rows, axis=0)
-        node = np.zeros((rows, self.trees), dtype=np.int64)
-        depth = np.zeros((rows, self.trees))
-        done = np.zeros((rows, self.trees), dtype=bool)
-        while not done.all():
-            feat = self.feature[tree_ix, node]
-            leaf = feat < 0
-            newly = leaf & ~done
-            if newly.any():
-                depth[newly] += c_factor(self.size[tree_ix, node][newly])
-            done |= leaf
-            if done.all():
-                break
-            f = np.where(leaf, 0, feat)
-            val = np.take_along_axis(x, f, axis=1)
-            go_left = val < self.split[tree_ix, node]
-            nxt = np.where(go_left, self.left[tree_ix, node], self.right[tree_ix, node])
-            node = np.where(done, node, nxt)
-            depth = np.where(done, depth, depth + 1.0)
-        total = depth.mean(axis=1)
-        return np.power(2.0, -total / self.c_psi)
+        node = np.broadcast_to(self.offset, (rows, self.trees)).copy()
+        row_ix = np.arange(rows)[:, None]
+        for _ in range(self.steps):
+            val = x[row_ix, self.feature[node]]
+            node = np.where(val < self.split[node], self.left[node], self.right[node])
+        mean_path = self.value[node].mean(axis=1)
+        return np.power(2.0, -mean_path / self.c_psi)
 
 
 def score_column(forest: Forest) -> Column:
