@@ -319,3 +319,114 @@ def stream_remediation(
     emitted = spark.read.schema(_CMD_OUT).parquet(out_path)
     pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
     return emitted.unionByName(pending)
+
+
+_LIVELOCK_OUT = (
+    "type string, run_id string, robot_id string, window_start timestamp, window_end timestamp, "
+    "stall_duration_s double, min_dist double, max_dist double, n_msgs long"
+)
+
+
+def _livelock_state_fn(check_ms: int, min_progress: float, confirm_ms: int, gap_ms: int):
+    """Per robot key: buffer rows until the watermark passes them; then, instant by instant
+    (smallest distance per instant), keep the anchor, the previous instant and the open
+    stall (start, min, max, count, emitted)."""
+    import json
+
+    import pandas as pd
+
+    def fn(key, batches, state):
+        run_id, robot_id = key
+        st = json.loads(state.get[0]) if state.exists else {"buf": [], "anchor": None, "prev": None, "stall": None}
+        wm = state.getCurrentWatermarkMs()
+        if state.hasTimedOut and not st["buf"]:
+            state.remove()
+            return
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                if r.ts <= wm or (st["prev"] is not None and r.ts <= st["prev"]):
+                    continue  # late
+                st["buf"].append([int(r.ts), float(r.d), r.task_state, r.goal_node])
+        ready = [b for b in st["buf"] if b[0] <= wm]
+        st["buf"] = [b for b in st["buf"] if b[0] > wm]
+        per_ts = {}
+        for b in ready:
+            k = (b[1], "" if b[2] is None else b[2], "" if b[3] is None else b[3])
+            cur = per_ts.get(b[0])
+            if cur is None or k < cur[0]:
+                per_ts[b[0]] = (k, b)
+        out = []
+        for ts in sorted(per_ts):
+            _, (ts, d, task_state, goal) = per_ts[ts]
+            a = st["anchor"]
+            if st["prev"] is None or ts - st["prev"] > gap_ms:
+                st["anchor"], st["stall"] = [ts, d, goal], None
+            elif goal != a[2]:
+                st["anchor"] = [ts, d, goal]
+            elif ts - a[0] >= check_ms:
+                stalled = task_state == "moving" and (a[1] - d < min_progress)
+                if stalled:
+                    s = st["stall"]
+                    if s is None:
+                        s = st["stall"] = {"start": a[0], "min": d, "max": d, "n": 1, "done": False}
+                    else:
+                        s["min"], s["max"], s["n"] = min(s["min"], d), max(s["max"], d), s["n"] + 1
+                    if not s["done"] and ts - s["start"] >= confirm_ms:
+                        s["done"] = True
+                        out.append(("livelock", run_id, robot_id, pd.Timestamp(s["start"], unit="ms"), pd.Timestamp(ts, unit="ms"),
+                                    (ts - s["start"]) / 1000.0, s["min"], s["max"], s["n"]))
+                else:
+                    st["stall"] = None
+                st["anchor"] = [ts, d, goal]
+            st["prev"] = ts
+        state.update((json.dumps(st),))
+        if st["buf"]:
+            state.setTimeoutTimestamp(max(min(b[0] for b in st["buf"]), wm + 1))
+        elif st["prev"] is not None:
+            state.setTimeoutTimestamp(max(st["prev"] + gap_ms, wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["type", "run_id", "robot_id", "window_start", "window_end",
+                                             "stall_duration_s", "min_dist", "max_dist", "n_msgs"])
+
+    return fn
+
+
+def stream_livelocks(
+    spark: SparkSession,
+    tables_dir: str,
+    out_path: str | None = None,
+    checkpoint: str | None = None,
+    delay_s: int = 30,
+) -> DataFrame:
+    """Livelocks from the tick stream: each tick's distance to its goal comes from joins
+    with the static map tables; per robot, state keeps the anchor and the open stall's
+    min, max and count across micro-batches and ends 90 s after the robot's last row."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from fleetlens.operators import graph as G
+    from fleetlens.sources.tables import ensure_checkpoint_dir
+
+    t = Tables(spark, tables_dir)
+    out_path = out_path or scratch_dir(spark, "livelock-alerts")
+    checkpoint = checkpoint or scratch_dir(spark, "livelock-checkpoint")
+    ensure_checkpoint_dir(spark)
+    nodes, edges = t.road_nodes, t.road_edges
+    # distances to every goal node of the map, computed once and reused by each micro-batch
+    dist = G.shortest_distances(nodes, edges, targets=nodes.select("id")).checkpoint()
+    ticks = _event_time(tick_stream(spark, t.path("telemetry")), delay_s)
+    d = G.distance_to_goal(ticks, nodes, edges, dist, keep=["ts", "robot_id", "run_id", "task_state", "goal_node", "_et"])
+    rows = d.filter(F.col("dist_to_goal").isNotNull()).select(
+        "run_id", "robot_id", "ts", "_et", F.col("dist_to_goal").alias("d"), "task_state", "goal_node"
+    )
+    alerts = rows.groupBy("run_id", "robot_id").applyInPandasWithState(
+        _livelock_state_fn(D.CHECK_MS, D.MIN_PROGRESS_M, D.CONFIRM_MS, D.GAP_MS),
+        outputStructType=_LIVELOCK_OUT, stateStructType="state string",
+        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    )
+    wm = _run(alerts, out_path, checkpoint)
+    batch = D.detect_livelocks(t.telemetry, nodes, edges)
+    if wm is None:
+        return batch
+    emitted = spark.read.schema(_LIVELOCK_OUT).parquet(out_path)
+    pending = batch.filter(F.col("window_end") > F.to_timestamp(F.lit(wm)))
+    return emitted.unionByName(pending)

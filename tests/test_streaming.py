@@ -88,3 +88,11 @@ def test_remediation_stream_equals_batch(spark, sf):
     d = os.path.join(data_root(), sf)
     s, b = S.stream_remediation(spark, d), remediation.remediation_commands(spark, d)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_livelock_stream_equals_batch(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.01")
+    out = str(tmp_path / "out")
+    s, b = S.stream_livelocks(spark, d, out, str(tmp_path / "ck")), detection.detect_livelocks(spark, d)
+    assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+    assert spark.read.parquet(out).count() > 0
