@@ -60,30 +60,22 @@ def detect_deadlocks(telemetry: DataFrame, window_s: int = 20, slide_s: int = 10
 
 # ---------------------------------------------------------------- early warnings
 
-def _crosses(rule):
-    # higher-order lambdas must take exactly one argument, so the rule is bound by a closure
-    return lambda x: F.coalesce(
-        (clean(x[rule.channel]) > rule.soft) if rule.upper else (clean(x[rule.channel]) < rule.soft), F.lit(False)
-    )
-
-
-def _field(name):
-    return lambda x: x[name]
-
-
 def crossings_per_instant(telemetry: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Per robot key and instant: crossing counts and the value furthest past each soft
-    limit, exact repeats counted once."""
-    rows = F.collect_set(F.struct(*TELEMETRY_COLUMNS)).alias("_rows")
-    g = telemetry.filter(F.col("ts").isNotNull()).groupBy(*ROBOT_KEY, "ts").agg(rows)
-    out = g
+    limit, exact repeats counted once.
+
+    Repeats are dropped first, so the counts are plain conditional aggregates that stay in
+    generated code and combine partially before the shuffle.
+    """
+    rows = telemetry.filter(F.col("ts").isNotNull()).dropDuplicates(list(TELEMETRY_COLUMNS))
+    aggs = []
     for r in rules:
-        crossing = F.filter("_rows", _crosses(r))
-        vals = F.transform(crossing, _field(r.channel))
-        out = out.withColumn(f"_cnt_{r.channel}", F.size(crossing)).withColumn(
-            f"_best_{r.channel}", F.array_max(vals) if r.upper else F.array_min(vals)
-        )
-    return out.drop("_rows")
+        v = clean(r.channel)
+        cross = F.coalesce((v > r.soft) if r.upper else (v < r.soft), F.lit(False))
+        aggs.append(F.count_if(cross).cast("int").alias(f"_cnt_{r.channel}"))
+        best = F.max(F.when(cross, v)) if r.upper else F.min(F.when(cross, v))
+        aggs.append(best.alias(f"_best_{r.channel}"))
+    return rows.groupBy(*ROBOT_KEY, "ts").agg(*aggs)
 
 
 def warning_counts(
