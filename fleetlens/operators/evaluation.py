@@ -166,3 +166,43 @@ def update_index(index: DataFrame | None, entries: DataFrame) -> DataFrame:
     allx = entries if index is None else index.unionByName(entries)
     newest = allx.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in allx.columns if c != "run_id"]), "timestamp").alias("_e"))
     return newest.select(F.col("_e.run_type").alias("run_type"), "run_id", "_e.timestamp", "_e.summary")
+
+
+def answer_rows(question_id: str, answer: DataFrame) -> DataFrame:
+    """An answer table as (question_id, row_no, values): each row's values as text."""
+    vals = F.array(*[F.col(c).cast("string") for c in answer.columns])
+    return answer.select(F.lit(question_id).alias("question_id"), vals.alias("values")).withColumn(
+        "row_no", F.monotonically_increasing_id()
+    )
+
+
+def answers_match(expected: DataFrame, actual: DataFrame, tol: float = 0.5) -> DataFrame:
+    """Per question, whether every expected row has an actual row holding all its values in
+    any of its columns: numbers within ``tol``, other values equal as text. Extra actual
+    rows are allowed and a question with no expected rows matches."""
+    e = expected.select("question_id", F.col("row_no").alias("_erow"), F.col("values").alias("_ev"))
+    a = actual.select(F.col("question_id").alias("_q"), F.col("values").alias("_av"))
+
+    def holds(ev):
+        return F.exists(
+            "_av",
+            lambda av: F.coalesce(
+                F.abs(av.try_cast("double") - ev.try_cast("double")) <= tol,
+                F.lit(False),
+            ) | (av == ev),
+        )
+
+    pairs = e.join(a, e["question_id"] == a["_q"], "left").withColumn(
+        "_ok", F.coalesce(F.forall("_ev", holds), F.lit(False)) & F.col("_av").isNotNull()
+    )
+    per_row = pairs.groupBy("question_id", "_erow").agg(F.max(F.col("_ok").cast("int")).alias("_hit"))
+    per_q = per_row.groupBy("question_id").agg((F.min("_hit") == 1).alias("matched"))
+    asked = expected.select("question_id").union(actual.select("question_id")).distinct()
+    return asked.join(per_q, "question_id", "left").select("question_id", F.coalesce("matched", F.lit(True)).alias("matched"))
+
+
+def accuracy(matches: DataFrame) -> DataFrame:
+    return matches.agg(
+        F.count("*").alias("questions"), F.count_if("matched").alias("matched"),
+        F.try_divide(F.count_if("matched").cast("double"), F.count("*")).alias("accuracy"),
+    )
