@@ -80,28 +80,26 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has none, as in
-    local tests, a private temporary folder is created and registered as the checkpoint
-    folder. Each call returns a new sub-folder, so runs never overwrite each other.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A name for a new folder under the shared checkpoint folder; runs never share one."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write to the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that all executors share for intermediate data, set up for ``checkpoint()``.
+
+    It is ``spark.checkpoint.dir``, else what the session gave to ``setCheckpointDir``. A
+    local session without either gets a temporary folder; on a cluster that would be a
+    different disk for every executor, so there it is an error.
+    """
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or (current.get() if current.isDefined() else None)
     if not base:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
+    if "://" not in base:
+        base = f"file://{os.path.abspath(base)}" if context.master.startswith("local") else base
     if not current.isDefined():
-        sc.setCheckpointDir(base if "://" in base else os.path.abspath(base))
+        context.setCheckpointDir(base)
     return base
