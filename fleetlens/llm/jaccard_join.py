@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import component_ids, slices
 from fleetlens.llm.shingles import mixed, shingle_sets
 
-GROUPS = 64
+GROUPS = 256
 CELLS, ORDERS_A_CELL = 30, 3
 LEAF = 32
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 62, CELLS * ORDERS_A_CELL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,7 +55,7 @@ def profiles(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(batch.column("text"))
             full = [s for s in sets if len(s)]
             names = iter(cells_of(full).tolist() if full else ())
-            counts = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4") for s in sets]
+            counts = [np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=GROUPS).astype("<i4") for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -96,7 +96,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
-def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of the points that may link across ``groups``, by an R-tree packed in order of size.
 
     A shared part of 80 % of the joint set is 4/9 of the two sizes together.
@@ -115,12 +115,16 @@ def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Ite
             may &= groups[leaf][:, None] != groups[other][None]
             if i == j:
                 may = np.triu(may)
-            for x, y in zip(*np.nonzero(may)):
+            x, y = np.nonzero(may)
+            if len(x):
                 yield leaf[x], other[y]
 
 
 def pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify among ``members`` (cell, doc_id, group, n_shingles, counts)."""
+    """Pairs (a, b) to verify among ``members`` (cell, doc_id, group, n_shingles, counts, cells).
+
+    A pair that shares several cells comes from the first of them alone.
+    """
 
     def run(batches):
         rest = None
@@ -138,18 +142,19 @@ def pairs_across_groups(members: DataFrame) -> DataFrame:
             return
         cell, ids, groups, sizes = (table.column(c).to_numpy() for c in ("cell", "doc_id", "group", "n_shingles"))
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4").reshape(-1, GROUPS)
+        cells = pc.list_flatten(table.column("cells")).to_numpy().reshape(-1, CELLS)
         cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
-        found = [
-            (ids[a + x], ids[a + y])
-            for a, b in zip(cuts, cuts[1:])
-            for x, y in tree_pairs(sizes[a:b], groups[a:b], counts[a:b])
-        ]
-        if found:
-            a, b = np.array(found).T
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        for start, end in zip(cuts, cuts[1:]):
+            here = slice(start, end)
+            for x, y in tree_pairs(sizes[here], groups[here], counts[here]):
+                x, y = x + start, y + start
+                first = (cells[x] == cells[y]).argmax(axis=1)
+                own = cells[x, first] == cell[start]
+                a, b = ids[x[own]], ids[y[own]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    ordered = members.select("cell", "doc_id", "group", "n_shingles", "counts").repartition("cell").sortWithinPartitions("cell")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    columns = ["cell", "doc_id", "group", "n_shingles", "counts", "cells"]
+    return members.select(columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -188,7 +193,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
         .withColumn("group", F.coalesce("component", "doc_id"))
         .withColumn("mixed", F.min("group").over(in_cell) != F.max("group").over(in_cell))
         .where("mixed")
-        .join(firsts.select("doc_id", "counts"), "doc_id")
+        .join(firsts.select("doc_id", "counts", "cells"), "doc_id")
     )
     verified(pairs_across_groups(members), docs).write.parquet(f"{folder}/links/step=2")
     groups = component_ids(spark.read.parquet(f"{folder}/links").select("a", "b"))
