@@ -18,14 +18,14 @@ WINDOW_WORDS = 8
 BLANKS, BLANK_CHARS = r"[\x20\x09-\x0D]", " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: rule: (is it failed?); the position in this table is the bit, so new rules go to the end
+#: rule: when is it failed? The position in this table is the bit, so new rules go to the end
 RULES = {
-    "few_words": F.expr("n_words < 20"),
-    "repeated_words": F.expr("100 * n_repeat_words > 30 * n_words"),
-    "many_symbols": F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": F.expr("2 * n_dup_lines > n_lines"),
-    "shouting": F.expr("2 * n_upper > word_chars"),
-    "odd_word_length": F.expr("word_chars < 2 * n_words or word_chars > 15 * n_words"),
+    "few_words": "n_words < 20",
+    "repeated_words": "100 * n_repeat_words > 30 * n_words",
+    "many_symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
+    "shouting": "2 * n_upper > word_chars",
+    "odd_word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
 }
 BASE = ("few_words", "repeated_words")
 #: versioned policies: the rules a document must pass
@@ -115,7 +115,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     rows and null ids are kept. Columns of ``docs`` named like a measurement are replaced.
     """
     measured = measure(docs)
-    bits = [F.when(fails, F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
+    bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(RULES.values())]
     return measured.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long")).drop("text")
 
 
