@@ -178,7 +178,7 @@ def answer_rows(question_id: str, answer: DataFrame) -> DataFrame:
 
 def answers_match(expected: DataFrame, actual: DataFrame, tol: float = 0.5) -> DataFrame:
     """Per question, whether every expected row has an actual row holding all its values in
-    any of its columns: numbers within ``tol``, other values equal as text. Extra actual
+    any of its columns: numbers within ``tol``, other values equal as text, null equal to null. Extra actual
     rows are allowed and a question with no expected rows matches."""
     e = expected.select("question_id", F.col("row_no").alias("_erow"), F.col("values").alias("_ev"))
     a = actual.select(F.col("question_id").alias("_q"), F.col("values").alias("_av"))
@@ -189,7 +189,7 @@ def answers_match(expected: DataFrame, actual: DataFrame, tol: float = 0.5) -> D
             lambda av: F.coalesce(
                 F.abs(av.try_cast("double") - ev.try_cast("double")) <= tol,
                 F.lit(False),
-            ) | (av == ev),
+            ) | av.eqNullSafe(ev),
         )
 
     pairs = e.join(a, e["question_id"] == a["_q"], "left").withColumn(

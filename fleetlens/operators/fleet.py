@@ -73,8 +73,9 @@ def fleet_snapshot(
     """The fleet at an instant: each robot's latest tick, hiding robots silent for over
     ``ttl_s`` and robots whose last operator action was a decommission."""
     as_of = F.lit(as_of_ms) if as_of_ms is not None else telemetry.select(F.max("ts")).scalar()
-    latest = latest_per_robot(telemetry, as_of)
-    live = latest.filter(F.col("ts") >= as_of - F.lit(int(ttl_s * 1000)))
+    # older ticks can't be a live robot's latest, so the scan may skip them
+    recent = telemetry.filter(F.col("ts") >= as_of - F.lit(int(ttl_s * 1000)))
+    live = latest_per_robot(recent, as_of)
     last = latest_action(actions, as_of)
     out = live.join(last, key_match(live, last), "left").filter(
         F.coalesce(last["last_action"] != "decommission", F.lit(True))

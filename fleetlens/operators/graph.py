@@ -124,7 +124,7 @@ def _per_source(nodes: DataFrame, adj: DataFrame, targets: DataFrame | None) ->
 
 
 def frontier_distances(
-    nodes: DataFrame, edges: DataFrame, targets: DataFrame | None = None, hops: int = 4, max_rounds: int = 10_000
+    nodes: DataFrame, edges: DataFrame, targets: DataFrame | None = None, hops: int = 4
 ) -> DataFrame:
     """Shortest distances by DataFrame relaxation to a fixpoint, for maps of any size.
 
@@ -139,7 +139,7 @@ def frontier_distances(
     # improvements of each round are checkpointed; the current best is their union, so
     # the plan grows by one leaf per round and a lost executor replays at most one round
     parts = [frontier]
-    for _ in range(max_rounds):
+    while True:
         best = _union_min(parts).withColumnRenamed("dist", "old")
         cand = (
             frontier.join(adj, frontier["dst"] == adj["u"])

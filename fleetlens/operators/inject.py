@@ -1,9 +1,8 @@
 """Fault injection: replay a fault schedule onto recorded telemetry, and label what happened.
 
 The schedule is tiny next to the ticks. It is grouped into one sorted array of faults per
-robot key and joined to the ticks on that key; the array is broadcast when its row count
-is under ``BROADCAST_MAX_FAULTS`` (checked with a count first), otherwise Spark shuffles
-both sides and AQE splits a hot robot's partitions. Each tick then applies its active
+robot key and joined to the ticks on that key; Spark broadcasts the array when it is small,
+otherwise it shuffles both sides and AQE splits a hot robot's partitions. Each tick then applies its active
 faults in schedule order with ``aggregate`` over the array, entirely inside generated
 code. Nothing pairs ticks with faults row by row, and a tick stays one row however many
 faults overlap it.
@@ -22,7 +21,6 @@ from pyspark.sql.window import Window
 from fleetlens.functions.columns import ROBOT_KEY, clean
 from fleetlens.functions.scans import keyed_previous, keyed_running
 
-BROADCAST_MAX_FAULTS = 1_000_000
 
 # Default parameters of each fault type, used where a schedule leaves a parameter null.
 DEFAULT_PARAMS = {
@@ -105,8 +103,6 @@ def attach_faults(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
     per_robot = faults.groupBy(*[F.col(k).alias(f"_f_{k}") for k in ROBOT_KEY]).agg(
         F.array_sort(F.collect_list("f")).alias("_faults")
     )
-    if per_robot.count() <= BROADCAST_MAX_FAULTS:
-        per_robot = F.broadcast(per_robot)
     cond = telemetry["run_id"].eqNullSafe(per_robot["_f_run_id"]) & (telemetry["robot_id"] == per_robot["_f_robot_id"])
     j = telemetry.join(per_robot, cond, "left").drop("_f_run_id", "_f_robot_id")
     faults_col = F.coalesce(F.col("_faults"), F.array_sort(F.array()).cast(j.schema["_faults"].dataType))
@@ -346,7 +342,10 @@ def fault_ground_truth(faults: DataFrame, telemetry: DataFrame, chunk_ms: int =
     s = s.withColumn("_lo", F.col("run_start") + 1000.0 * F.col("start_time_s")).withColumn(
         "_hi", F.col("run_start") + 1000.0 * F.col("end_time_s")
     )
-    ticks = telemetry.select(*ROBOT_KEY, "ts").join(starts, "run_id").withColumn("_chunk", F.floor(F.col("ts") / chunk_ms))
+    # a null run_id is a run of its own
+    starts = starts.withColumnRenamed("run_id", "_start_run")
+    ticks = telemetry.select(*ROBOT_KEY, "ts").join(starts, F.col("run_id").eqNullSafe(F.col("_start_run"))).drop("_start_run")
+    ticks = ticks.withColumn("_chunk", F.floor(F.col("ts") / chunk_ms))
     ticks = ticks.withColumn("_sec", (F.col("ts") - F.col("run_start")) / 1000.0)
     first = _first_tick(s, ticks, "_lo", lambda t: t("_sec") >= F.col("start_time_s"), chunk_ms, "start_ts")
     first = first.filter(F.col("start_ts").isNotNull() & ((F.col("start_ts") - F.col("run_start")) / 1000.0 <= F.col("end_time_s")))
@@ -360,11 +359,15 @@ def fault_ground_truth(faults: DataFrame, telemetry: DataFrame, chunk_ms: int =
     )
 
 
+#: What tells the rows of a planned schedule apart.
+FAULT_KEY = ("run_id", "robot_id", "fault_id", "fault_type", "start_time_s", "end_time_s")
+
+
 def _first_tick(s: DataFrame, ticks: DataFrame, bound: str, pred, chunk_ms: int, name: str) -> DataFrame:
     """Add ``name``: the robot key's first tick meeting ``pred`` at or after time ``bound``.
 
     ``pred`` receives a function mapping a tick column name to the renamed tick column."""
-    sc = s.withColumn("_bchunk", F.floor(F.col(bound) / chunk_ms)).withColumn("_sid", F.monotonically_increasing_id())
+    sc = s.withColumn("_bchunk", F.floor(F.col(bound) / chunk_ms)).withColumn("_sid", F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in FAULT_KEY]))
     t = ticks.select(*[F.col(c).alias(f"_t_{c}") for c in ticks.columns])
     cond = (
         F.col("run_id").eqNullSafe(F.col("_t_run_id")) & (F.col("robot_id") == F.col("_t_robot_id"))

@@ -113,15 +113,17 @@ def forecast_failures(
     now_ms: int | None = None,
     run_id: str | None = None,
     out_path: str | None = None,
+    explicit_run: bool = False,
 ) -> DataFrame:
     """One forecast pass over the telemetry history.
 
-    ``now_ms`` defaults to the newest tick and ``run_id`` to that tick's run. With
+    ``now_ms`` defaults to the newest tick and ``run_id`` to that tick's run; with
+    ``explicit_run`` a ``run_id`` of None means the ticks without a run. With
     ``out_path`` the pass is appended to the predictions table there; an empty pass
     writes nothing. Passes can be repeated as the history grows.
     """
     telemetry = Tables(spark, tables_dir).telemetry
-    return forecast_pass(telemetry, now_ms, run_id, out_path, explicit_run=now_ms is not None)
+    return forecast_pass(telemetry, now_ms, run_id, out_path, explicit_run=explicit_run)
 
 
 def forecast_pass(

@@ -197,9 +197,10 @@ DEFAULT_QUESTION = (
 
 
 def query_history(
-    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_QUESTION, limit: int = 500
+    spark: SparkSession, tables_dir: str, sql: str = DEFAULT_QUESTION, limit: int | None = 500
 ) -> DataFrame:
-    """Run one trusted caller's SELECT over the four history tables, capped at ``limit`` rows.
+    """Run one trusted caller's SELECT over the four history tables, capped at ``limit`` rows
+    (None: all).
 
     The views are refreshed on every call so newly archived files are seen. The row cap is
     part of the service: it bounds what a caller can pull back to the Spark driver.
@@ -207,4 +208,5 @@ def query_history(
     t = Tables(spark, tables_dir)
     for name in HISTORY_VIEWS:
         t.read(name).createOrReplaceTempView(name)
-    return spark.sql(sql).limit(limit)
+    answer = spark.sql(sql)
+    return answer if limit is None else answer.limit(limit)

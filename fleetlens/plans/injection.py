@@ -90,6 +90,9 @@ def fault_injection_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame
     # checkpoint folder instead of replaying the injection in every branch
     injected = IN.apply_schedule(telemetry, faults).drop("active", "fault_ids").checkpoint()
     alerts = all_anomalies(injected, t.road_nodes, t.road_edges).checkpoint()
+    # a deadlock alert names its robots in a list
+    names = F.when(F.col("robot_id").isNull(), F.col("robots")).otherwise(F.array("robot_id"))
+    alerts = alerts.withColumn("robot_id", F.explode_outer(names))
     labels = IN.fault_ground_truth(faults, telemetry)
     outcomes = None
     for kind in ("health", "early_warning", "livelock", "deadlock"):

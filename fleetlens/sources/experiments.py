@@ -46,9 +46,9 @@ def read_documents(spark: SparkSession, path: str, one_per_file: bool = True) ->
 
 
 def roster(docs: DataFrame) -> DataFrame:
-    """Roster rows; ``seq`` is the robot's position in the document's fleet list."""
+    """Roster rows; ``seq`` is the robot's position in the document's fleet list, from 1."""
     return docs.select("run_id", F.posexplode("fleet").alias("seq", "r")).select(
-        "run_id", "r.robot_id", "r.model", "r.start_node", F.col("seq").cast("int").alias("seq")
+        "run_id", "r.robot_id", "r.model", "r.start_node", (F.col("seq") + 1).cast("int").alias("seq")
     )
 
 

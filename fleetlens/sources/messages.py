@@ -23,8 +23,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parsed(value: Column) -> Column:
-    """The value as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The value as a VARIANT, or null when it is not one JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. As the first item
+    of a list that must end with a zero, a value with anything behind it shows.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def json_kind(v: Column, field: str) -> Column:
@@ -50,12 +56,9 @@ def typed_field(v: Column, field: str, kind: str) -> Column:
     return F.when(has_kind(json_kind(v, field), kind), F.try_variant_get(v, f"$.{field}", target))
 
 
-def is_object(v: Column, text: Column | None = None) -> Column:
-    """True for a JSON object; with ``text``, also demand that nothing trails the object."""
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    if text is not None:
-        ok = ok & F.coalesce(F.rtrim(text).endswith("}"), F.lit(False))
-    return ok
+def is_object(v: Column) -> Column:
+    """True for a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -63,8 +66,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
     event time (``ts``, or ``start_ts`` for fault labels) when they are integers."""
     v = parsed(F.col("value"))
     d = records.select("topic", "partition", "offset", v.alias("_v"), F.col("value"))
-    empty = F.col("value").isNull() | (F.trim(F.col("value")) == "")
-    obj = is_object(F.col("_v"), F.col("value"))
+    empty = F.col("value").isNull() | (F.btrim(F.col("value"), F.lit(" \t\n\r\f\v")) == "")
+    obj = is_object(F.col("_v"))
     rid = typed_field(F.col("_v"), "robot_id", "string")
     status = (
         F.when(empty, "empty").when(~obj, "malformed").when(rid.isNull(), "missing_id").otherwise("ok")
@@ -91,7 +94,7 @@ def decode_ticks(records: DataFrame, topic: str = "telemetry") -> tuple[DataFram
         "topic", "partition", "offset", "key", "value", "broker_ts", v.alias("_v")
     )
     cols = [typed_field(F.col("_v"), name, kind).alias(name) for name, kind in TICK_FIELDS]
-    typed = d.select("topic", "partition", "offset", "key", "value", "broker_ts", is_object(F.col("_v"), F.col("value")).alias("_obj"), *cols)
+    typed = d.select("topic", "partition", "offset", "key", "value", "broker_ts", is_object(F.col("_v")).alias("_obj"), *cols)
     good = F.col("_obj") & F.col("ts").isNotNull() & F.col("robot_id").isNotNull()
     ticks = typed.filter(good).select("partition", "offset", *[n for n, _ in TICK_FIELDS])
     bad = typed.filter(~good).select("topic", "partition", "offset", "key", "value", "broker_ts")
@@ -121,7 +124,7 @@ def recent_per_topic(records: DataFrame, k: int = 50) -> DataFrame:
 def check_contract(records: DataFrame, telemetry: DataFrame, faults: DataFrame) -> DataFrame:
     """Counts of contract violations, one row per (dataset, check), zeros included."""
     v = parsed(F.col("value"))
-    msgs = records.filter(F.col("topic") == "telemetry").select(v.alias("_v"), "value").filter(is_object(F.col("_v"), F.col("value")))
+    msgs = records.filter(F.col("topic") == "telemetry").select(v.alias("_v"), "value").filter(is_object(F.col("_v")))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind in TICK_FIELDS:

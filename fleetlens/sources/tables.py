@@ -54,15 +54,16 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     Files written by different versions of a job may carry different columns, so the
     schemas are merged and the result is projected onto ``schema`` (missing columns
     become null). A folder without data files gives an empty table of ``schema``.
-    Zero-byte or damaged files are skipped rather than failing the read; they are never
-    removed.
+    Zero-byte files, which a writer leaves when it dies before its first row, are passed
+    over; any other damaged file fails the read.
     """
     try:
-        df = (
-            spark.read.option("mergeSchema", "true")
-            .option("ignoreCorruptFiles", "true")
-            .parquet(path)
-        )
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        # this reader leaves out files without a byte
+        paths = [row["path"] for row in listed.load(path).select("path").collect()]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        df = spark.read.options(mergeSchema="true", basePath=path).parquet(*paths)
     except Exception as exc:  # the folder is missing or holds no Parquet files
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)

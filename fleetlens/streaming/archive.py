@@ -43,9 +43,7 @@ def archive_topics(
             rows = batch.filter(F.col("topic") == topic).select(
                 "partition", "offset", F.from_json("value", schema).alias("_r")
             ).filter(F.col("_r").isNotNull()).select("partition", "offset", "_r.*")
-            rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", *extra).parquet(
-                f"{archive_path}/{topic}/_b{batch_id}"
-            )
+            rows.write.mode("overwrite").partitionBy(*extra).parquet(f"{archive_path}/{topic}/batch={batch_id}")
 
     q = (
         tick_stream(spark, t.path("topic_records"), files_per_trigger).writeStream.foreachBatch(handle)

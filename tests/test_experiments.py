@@ -16,7 +16,7 @@ def test_document_round_trip(spark, tmp_path):
     }
     (tmp_path / "exp.json").write_text(json.dumps(doc, indent=2))
     docs = EX.read_documents(spark, str(tmp_path))
-    assert [tuple(r) for r in EX.roster(docs).collect()] == [("run-a", "R1", "m", "A", 0), ("run-a", "R4", "m", "RESERVE-1", 1)]
+    assert [tuple(r) for r in EX.roster(docs).collect()] == [("run-a", "R1", "m", "A", 1), ("run-a", "R4", "m", "RESERVE-1", 2)]
     m = EX.missions(docs).first()
     assert (m.robot_id, m.start_time_s, m.goal_sequence) == ("R1", 5.0, ["B", "C"])
     f = EX.fault_schedule(docs).first()

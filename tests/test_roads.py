@@ -60,17 +60,19 @@ def test_shortest_distances_match_dijkstra(spark):
 def test_small_graph_known_distances(spark):
     from fleetlens.operators.graph import shortest_distances
 
-    # the default warehouse map: aisle A-D, storage above and below, one long edge G-J
+    # a made-up map: a ring of four nodes with one slow side, and a spur of two nodes
     nodes = spark.createDataFrame(
-        [(n, 0.0, 0.0, "junction", i) for i, n in enumerate("ABCDEFGHIJ")], "id string, x double, y double, kind string, seq long"
+        [(n, 0.0, 0.0, "junction", i) for i, n in enumerate(("north", "east", "south", "west", "gate", "yard"))],
+        "id string, x double, y double, kind string, seq long",
     )
-    pairs = ["AB", "BC", "CD", "BI", "BE", "EF", "FG", "HJ", "CF", "CH"]
+    roads = [("north", "east", 3.0), ("east", "south", 4.0), ("south", "west", 5.0), ("west", "north", 20.0), ("south", "gate", 1.5), ("gate", "yard", 2.5)]
     edges = spark.createDataFrame(
-        [(p, p[0], p[1], 1, 10.0, i) for i, p in enumerate(pairs)] + [("GJ", "G", "J", 1, 20.0, 99)],
+        [(f"road{i}", a, b, 1, length, i) for i, (a, b, length) in enumerate(roads)],
         "id string, `from` string, `to` string, capacity int, length double, seq long",
     )
     d = {(r["src"], r["dst"]): r["dist"] for r in shortest_distances(nodes, edges).collect()}
-    assert d[("A", "H")] == 30 and d[("A", "J")] == 40 and d[("E", "J")] == 40 and d[("D", "I")] == 30
+    # the slow side is never worth taking: 3 + 4 + 5 beats 20
+    assert d[("north", "west")] == 12 and d[("north", "yard")] == 11 and d[("yard", "west")] == 9 and d[("east", "gate")] == 5.5
 
 
 @pytest.mark.parametrize("method", ["per_source", "frontier"])
