@@ -12,7 +12,7 @@ decided together in one ``applyInPandas`` group.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -28,11 +28,16 @@ RELEASING_ACTIONS = ("return_to_service", "decommission")
 FRESH_MS = 15_000
 
 
-def actionable(anomalies: DataFrame) -> DataFrame:
-    """Alerts that call for a command: hard breaches (freeze) and early warnings (repair)."""
+def command_of_alert() -> Column:
+    """What an alert calls for: hard breaches freeze the robot, early warnings send it to
+    repair, others call for nothing (null)."""
     hard = (F.col("type") == "health") & F.coalesce(F.size("threshold_reasons") > 0, F.lit(False))
-    warn = F.col("type") == "early_warning"
-    cmd = F.when(hard, "freeze").when(warn, "go_to_repair")
+    return F.when(hard, "freeze").when(F.col("type") == "early_warning", "go_to_repair")
+
+
+def actionable(anomalies: DataFrame) -> DataFrame:
+    """Alerts of physical robots that call for a command."""
+    cmd = command_of_alert()
     return anomalies.filter(is_physical(F.col("robot_id")) & F.col("ts").isNotNull() & cmd.isNotNull()).select(
         *ROBOT_KEY, "ts", cmd.alias("command")
     )

@@ -6,14 +6,15 @@ not pushed below it), writes its results to a Parquet sink with a checkpoint, an
 with ``availableNow`` so a call processes what has arrived and stops; a later call with the
 same checkpoint resumes where the last one ended.
 
-Results still held in state when the input ends count as emitted: after the stream stops,
-the windows the watermark has not yet closed are computed from the same ticks in one batch
-step and added to the sink's rows.
+Results still held in state when the input ends count as emitted. After the stream stops they
+are completed from what it saved: per-robot jobs run their own state function over the state
+store, deadlocks read the ticks of the windows that the watermark has not closed. The sink and
+the checkpoint stay as they are, so a later call goes on from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import detect as D
@@ -45,9 +46,48 @@ def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "appen
         .start(out_path)
     )
     q.awaitTermination()
-    progress = q.lastProgress or {}
-    wm = (progress.get("eventTime") or {}).get("watermark")
-    return wm
+
+
+def _watermark_ms(spark: SparkSession, checkpoint: str) -> int:
+    """The watermark of the last micro-batch that the checkpoint records."""
+    marks = spark.read.text(f"{checkpoint}/offsets").select(
+        F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms")
+    )
+    return marks.agg(F.max("ms")).first()[0] or 0
+
+
+class _SavedState:
+    """A robot's saved state as its state function sees it once the input has ended: the
+    watermark has passed every row, and nothing is stored any more."""
+
+    exists, hasTimedOut = True, False
+
+    def __init__(self, saved: str):
+        self.get = (saved,)
+
+    def getCurrentWatermarkMs(self) -> int:
+        return 1 << 62
+
+    def update(self, _) -> None:
+        pass
+
+    def setTimeoutTimestamp(self, _) -> None:
+        pass
+
+
+def _with_pending(spark: SparkSession, out_path: str, checkpoint: str, fn, schema: str) -> DataFrame:
+    """The sink's rows and those that ``fn`` still makes of the rows buffered in state."""
+
+    def finish(batches):
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                yield from fn((r.run_id, r.robot_id), [], _SavedState(r.saved))
+
+    held = spark.read.format("statestore").load(checkpoint).select(
+        "key.run_id", "key.robot_id", F.col("value.groupState.state").alias("saved")
+    )
+    pending = held.where("saved is not null").mapInPandas(finish, schema)
+    return spark.read.schema(schema).parquet(out_path).unionByName(pending)
 
 
 def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -79,13 +119,35 @@ def stream_deadlocks(
         F.array_sort(F.collect_set(F.when(blocked, F.col("robot_id")))).alias("robots")
     )
     alerts = D.finish_deadlocks(groups)
-    wm = _run(alerts, out_path, checkpoint)
-    emitted = _read_sink(spark, out_path, alerts)
-    batch = D.detect_deadlocks(spark.read.parquet(path), window_s, slide_s)
-    if wm is None:
-        return batch
-    pending = batch.filter(F.col("window_end") > F.to_timestamp(F.lit(wm)))
-    return emitted.unionByName(pending)
+    _run(alerts, out_path, checkpoint)
+    closed = _watermark_ms(spark, checkpoint)
+    tail = spark.read.parquet(path).filter(F.col("ts") >= closed - 1000 * window_s)
+    pending = D.detect_deadlocks(tail, window_s, slide_s).filter(F.col("window_end") > F.timestamp_millis(F.lit(closed)))
+    return _read_sink(spark, out_path, alerts).unionByName(pending)
+
+
+ARRIVAL_CHUNK_ROWS = 100_000
+
+
+def on_time(rows: DataFrame, arrival: Column, seen_ms: int | None, delay_ms: int) -> DataFrame:
+    """Rows at most ``delay_ms`` behind the greatest ts that arrived before them.
+
+    ``arrival`` is a struct (file time, file path, row number). The running maximum is taken
+    within chunks of a file; one row per chunk carries it on to the next.
+    """
+    rows = rows.withColumn("_a", arrival)
+    chunk = F.struct("_a.file_time", "_a.file_path", F.floor(F.col("_a.row") / ARRIVAL_CHUNK_ROWS).alias("n"))
+    rows = rows.withColumn("_chunk", chunk)
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_chunk").agg(F.max("ts").alias("_top")).select(
+        "_chunk", F.greatest(F.max("_top").over(earlier), F.lit(seen_ms).cast("long")).alias("_carried")
+    )
+    within = Window.partitionBy("_chunk").orderBy("_a.row").rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.greatest(F.col("_carried"), F.max("ts").over(within))
+    marked = rows.join(carried, "_chunk").withColumn("_newest", newest)
+    return marked.filter(F.col("ts").isNull() | (F.col("ts") >= F.col("_newest") - delay_ms)).drop(
+        "_a", "_chunk", "_carried", "_newest"
+    )
 
 
 def drop_late_ticks(
@@ -96,7 +158,8 @@ def drop_late_ticks(
     delay_s: int = 30,
 ) -> DataFrame:
     """Ticks of the stream minus those more than ``delay_s`` behind the greatest event time
-    of earlier micro-batches; every other tick, repeats included, is kept.
+    that arrived before them, in file and row order; every other tick, repeats and ticks
+    without a time included, is kept.
 
     Each micro-batch is written under its batch id with overwrite, together with its own
     greatest ts, so a batch replayed after a failure rewrites the same files.
@@ -106,22 +169,22 @@ def drop_late_ticks(
     checkpoint = checkpoint or scratch_dir(spark, "on-time-checkpoint")
     rows_dir, marks_dir = f"{out_path}/rows", f"{out_path}/marks"
     like = spark.read.parquet(path)
+    marks_like = spark.createDataFrame([], "max_ts long, batch long")
+    arrival = F.struct(
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.row_index").alias("row"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ses = batch.sparkSession
-        try:
-            marks = ses.read.parquet(marks_dir).filter(F.col("batch") < batch_id)
-            seen = marks.agg(F.max("max_ts")).first()[0]
-        except Exception as exc:  # no earlier batch
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            seen = None
-        kept = batch if seen is None else batch.filter(F.col("ts").isNull() | (F.col("ts") >= F.lit(seen - 1000 * delay_s)))
+        marks = _read_sink(batch.sparkSession, marks_dir, marks_like)
+        seen = marks.filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+        kept = on_time(batch, F.col("_arrival"), seen, 1000 * delay_s).drop("_arrival")
         kept.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
         batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks_dir}/batch={batch_id}")
 
     q = (
-        tick_stream(spark, path).writeStream.foreachBatch(handle)
+        tick_stream(spark, path).select("*", arrival.alias("_arrival")).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     q.awaitTermination()
@@ -223,20 +286,16 @@ def stream_early_warnings(
         "run_id", "robot_id", "ts", "_et", *[r.channel for r in rules],
         F.xxhash64(*TELEMETRY_COLUMNS).alias("row_hash"),
     )
+    fn = _warning_state_fn(rules, min_crossings, window_ms, D.GAP_MS)
     alerts = rows.groupBy("run_id", "robot_id").applyInPandasWithState(
-        _warning_state_fn(rules, min_crossings, window_ms, D.GAP_MS),
+        fn,
         outputStructType=_WARN_OUT,
         stateStructType="state string",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    wm = _run(alerts, out_path, checkpoint)
-    emitted = spark.read.schema(_WARN_OUT).parquet(out_path) if wm is not None else None
-    batch = D.detect_early_warnings(spark.read.parquet(path), rules, min_crossings, window_ms)
-    if wm is None:
-        return batch
-    pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
-    return emitted.unionByName(pending)
+    _run(alerts, out_path, checkpoint)
+    return _with_pending(spark, out_path, checkpoint, fn, _WARN_OUT)
 
 
 _CMD_OUT = "run_id string, robot_id string, ts long, command string, target_node string"
@@ -299,26 +358,22 @@ def stream_remediation(
     t = Tables(spark, tables_dir)
     out_path = out_path or scratch_dir(spark, "remediation-commands")
     checkpoint = checkpoint or scratch_dir(spark, "remediation-checkpoint")
-    alerts = RE.actionable(tick_stream(spark, t.path("anomalies"))).select(
-        "run_id", "robot_id", "ts", F.col("command").alias("event")
-    )
-    releases = (
-        tick_stream(spark, t.path("operator_actions"))
-        .filter(F.col("action").isin(*RE.RELEASING_ACTIONS) & is_physical(F.col("robot_id")) & F.col("ts").isNotNull())
-        .select("run_id", "robot_id", "ts", F.lit("release").alias("event"))
+    keys = ["run_id", "robot_id", "ts"]
+    alerts = tick_stream(spark, t.path("anomalies")).select(*keys, RE.command_of_alert().alias("event"))
+    releases = tick_stream(spark, t.path("operator_actions")).select(
+        *keys, F.when(F.col("action").isin(*RE.RELEASING_ACTIONS), "release").alias("event")
     )
     events = _event_time(alerts.unionByName(releases), delay_s)
+    # a condition on the event time stays above the watermark, which every row must advance
+    relevant = F.col("event").isNotNull() & is_physical(F.col("robot_id"))
+    events = events.filter(F.when(relevant, F.col("_et")) == F.col("_et"))
+    fn = _latch_state_fn()
     cmds = events.groupBy("run_id", "robot_id").applyInPandasWithState(
-        _latch_state_fn(), outputStructType=_CMD_OUT, stateStructType="state string",
+        fn, outputStructType=_CMD_OUT, stateStructType="state string",
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    wm = _run(cmds, out_path, checkpoint)
-    batch = RE.remediation_commands(t.anomalies, t.operator_actions)
-    if wm is None:
-        return batch
-    emitted = spark.read.schema(_CMD_OUT).parquet(out_path)
-    pending = batch.filter(F.col("ts") > F.unix_millis(F.to_timestamp(F.lit(wm))))
-    return emitted.unionByName(pending)
+    _run(cmds, out_path, checkpoint)
+    return _with_pending(spark, out_path, checkpoint, fn, _CMD_OUT)
 
 
 _LIVELOCK_OUT = (
@@ -415,18 +470,13 @@ def stream_livelocks(
     dist = G.shortest_distances(nodes, edges, targets=nodes.select("id")).checkpoint()
     ticks = _event_time(tick_stream(spark, t.path("telemetry")), delay_s)
     d = G.distance_to_goal(ticks, nodes, edges, dist, keep=["ts", "robot_id", "run_id", "task_state", "goal_node", "_et"])
-    rows = d.filter(F.col("dist_to_goal").isNotNull()).select(
+    rows = d.filter(F.when(F.col("dist_to_goal").isNotNull(), F.col("_et")) == F.col("_et")).select(
         "run_id", "robot_id", "ts", "_et", F.col("dist_to_goal").alias("d"), "task_state", "goal_node"
     )
+    fn = _livelock_state_fn(D.CHECK_MS, D.MIN_PROGRESS_M, D.CONFIRM_MS, D.GAP_MS)
     alerts = rows.groupBy("run_id", "robot_id").applyInPandasWithState(
-        _livelock_state_fn(D.CHECK_MS, D.MIN_PROGRESS_M, D.CONFIRM_MS, D.GAP_MS),
-        outputStructType=_LIVELOCK_OUT, stateStructType="state string",
+        fn, outputStructType=_LIVELOCK_OUT, stateStructType="state string",
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    wm = _run(alerts, out_path, checkpoint)
-    batch = D.detect_livelocks(t.telemetry, nodes, edges)
-    if wm is None:
-        return batch
-    emitted = spark.read.schema(_LIVELOCK_OUT).parquet(out_path)
-    pending = batch.filter(F.col("window_end") > F.to_timestamp(F.lit(wm)))
-    return emitted.unionByName(pending)
+    _run(alerts, out_path, checkpoint)
+    return _with_pending(spark, out_path, checkpoint, fn, _LIVELOCK_OUT)
