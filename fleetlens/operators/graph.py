@@ -1,21 +1,25 @@
 """Road-graph operators: routable adjacency, shortest distances, map matching, missions.
 
 The road map is a fixed dimension: it does not grow with the telemetry. Nearest-node and
-nearest-edge lookups therefore scan the map's nodes or segments inside each row, as an
-array expression built once from the (size-checked) map, so ticks never shuffle for them.
-Shortest distances are computed with DataFrame joins to a fixpoint and cut lineage
-with reliable checkpoints.
+nearest-edge lookups join ticks with map cells that list the nodes or segments around them,
+first in small cells and, for ticks far from everything, in ever wider ones. Shortest
+distances are searched per source, or by DataFrame joins to a fixpoint on very large maps.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import clean
 from fleetlens.sources.tables import ensure_checkpoint_dir
 
-MAX_INLINE_MAP = 20_000  # largest node or edge list scanned inside each row
+# entries of a cell table (about 100 bytes each) that is sent to every task; larger ones are shuffled
+BROADCAST_ENTRIES = 500_000
+# how much wider the cells of each further search are
+WIDER = 32
 
 
 def usable_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -169,41 +173,6 @@ def _union_min(parts: list[DataFrame]) -> DataFrame:
     return u.groupBy("src", "dst").agg(F.min("dist").alias("dist"))
 
 
-def _inline(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_INLINE_MAP + 1).collect()
-    if len(rows) > MAX_INLINE_MAP:
-        raise ValueError(f"{what} has more than {MAX_INLINE_MAP} rows to scan per row")
-    return rows
-
-
-def _sql_value(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, str):
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(v, float):
-        return f"CAST({v!r} AS DOUBLE)"
-    return f"CAST({v} AS BIGINT)"
-
-
-def _array_literal(rows: list, fields: list[str]) -> Column:
-    """One SQL array literal for the whole list: a single expression, folded to a constant."""
-    items = ", ".join(
-        "named_struct(" + ", ".join(f"'{f}', {_sql_value(r[f])}" for f in fields) + ")" for r in rows
-    )
-    return F.expr(f"array({items})")
-
-
-def node_array(nodes: DataFrame) -> Column:
-    rows = _inline(nodes.select("x", "y", "seq", "id"), "road_nodes")
-    return _array_literal(rows, ["x", "y", "seq", "id"])
-
-
-def segment_array(nodes: DataFrame, edges: DataFrame) -> Column:
-    rows = _inline(usable_edges(nodes, edges).select("ax", "ay", "bx", "by", "seq", "id"), "road_edges")
-    return _array_literal(rows, ["ax", "ay", "bx", "by", "seq", "id"])
-
-
 def nearest_node(x: Column, y: Column, nodes_arr: Column) -> Column:
     """Struct (dist, seq, id) of the nearest node; ties to the smallest seq."""
     return F.array_min(
@@ -270,7 +239,7 @@ def node_cells(nodes: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
 
 
 def segment_cells(nodes: DataFrame, edges: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
-    """Per map cell, the segments whose bounding box meets its 3 x 3 block."""
+    """Per map cell, the segments within ``cell_m`` of it, and few others."""
     e = usable_edges(nodes, edges)
     x0, x1 = _cell(F.least("ax", "bx"), cell_m), _cell(F.greatest("ax", "bx"), cell_m)
     y0, y1 = _cell(F.least("ay", "by"), cell_m), _cell(F.greatest("ay", "by"), cell_m)
@@ -278,42 +247,68 @@ def segment_cells(nodes: DataFrame, edges: DataFrame, cell_m: float = DEFAULT_CE
     covered = e.select(
         seg, F.explode(F.sequence(x0 - 1, x1 + 1)).alias("_cx"), F.sequence(y0 - 1, y1 + 1).alias("_ys")
     ).select("seg", "_cx", F.explode("_ys").alias("_cy"))
+    if math.isfinite(cell_m):
+        # a diagonal road's bounding box holds many cells that the road doesn't come near
+        x, y = (F.col("_cx") + 0.5) * cell_m, (F.col("_cy") + 0.5) * cell_m
+        a = [F.col(f"seg.{end}") for end in ("ax", "ay", "bx", "by")]
+        t = projection(x, y, *a)
+        away = F.hypot(x - a[0] - t * (a[2] - a[0]), y - a[1] - t * (a[3] - a[1]))
+        covered = covered.filter(away <= 1.71 * cell_m)  # half a cell's diagonal and cell_m
     return covered.groupBy("_cx", "_cy").agg(F.collect_list("seg").alias("_cand"))
 
 
-def _with_candidates(points: DataFrame, cells: DataFrame, x: Column, y: Column, cell_m: float) -> DataFrame:
-    # the cell table is bounded by the map's area, so Spark broadcasts it and ticks stay put
-    p = points.withColumn("_pcx", _cell(x, cell_m)).withColumn("_pcy", _cell(y, cell_m))
-    return p.join(F.broadcast(cells), (p["_pcx"] == cells["_cx"]) & (p["_pcy"] == cells["_cy"]), "left")
+def _nearest_on_map(
+    points: DataFrame, x: Column, y: Column, nodes: DataFrame, cells_of, nearest, cell_m: float, wanted: Column | None = None
+) -> DataFrame:
+    """``points`` with ``_near``, the result of ``nearest`` over the whole map.
+
+    ``cells_of(size)`` lists per cell what may lie within ``size`` of a point in it. A result
+    no farther than that is final; other points go on to wider cells, and the last cell is
+    the whole plane. Points for which ``wanted`` isn't true get null.
+    """
+    wanted = F.lit(True) if wanted is None else F.coalesce(wanted, F.lit(False))
+    width = max((w or 0.0 for w in nodes.agg(F.max("x") - F.min("x"), F.max("y") - F.min("y")).first()), default=0.0)
+    sizes = [cell_m]
+    while sizes[-1] * WIDER < width:
+        sizes.append(sizes[-1] * WIDER)
+    # wider cells have fewer entries, so the first table's size is a bound for all
+    entries = cells_of(cell_m).agg(F.sum(F.size("_cand"))).first()[0] or 0
+    for i, size in enumerate([*sizes, float("inf")]):
+        cells = cells_of(size)
+        todo = wanted if i == 0 else wanted & F.col("_near").isNull()
+        # points that are done get keys of no cell, spread so that a shuffle stays even
+        keyed = points.withColumn("_pcx", F.when(todo, _cell(x, size)).otherwise(F.xxhash64(x, y, "ts")))
+        keyed = keyed.withColumn("_pcy", _cell(y, size))
+        met = keyed.join(
+            F.broadcast(cells) if entries <= BROADCAST_ENTRIES else cells,
+            (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")),
+            "left",
+        )
+        met = met.withColumn("_found", F.when(todo & F.col("_cand").isNotNull(), nearest(x, y, F.col("_cand"))))
+        final = F.when(F.col("_found.dist") <= size, F.col("_found"))
+        points = met.withColumn("_near", final if i == 0 else F.coalesce("_near", final)).drop(
+            "_pcx", "_pcy", "_cx", "_cy", "_cand", "_found"
+        )
+    return points
 
 
 def snap_to_node(telemetry: DataFrame, nodes: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
     x, y = clean("x"), clean("y")
-    pts = telemetry.filter(x.isNotNull() & y.isNotNull())
-    j = _with_candidates(pts, node_cells(nodes, cell_m), x, y, cell_m)
-    best = _nearest_node_cells(x, y, nodes, cell_m)
-    return j.select("ts", "robot_id", "run_id", "x", "y", best.alias("_n")).select(
-        "ts", "robot_id", "run_id", "x", "y", F.col("_n.id").alias("node_id"), F.col("_n.dist").alias("dist")
+    pts = telemetry.select("ts", "robot_id", "run_id", "x", "y").filter(x.isNotNull() & y.isNotNull())
+    near = _nearest_on_map(pts, x, y, nodes, lambda size: node_cells(nodes, size), nearest_node, cell_m)
+    return near.select(
+        "ts", "robot_id", "run_id", "x", "y", F.col("_near.id").alias("node_id"), F.col("_near.dist").alias("dist")
     )
 
 
-def _nearest_node_cells(x: Column, y: Column, nodes: DataFrame, cell_m: float) -> Column:
-    """Nearest node from the cell's candidates; exact when within ``cell_m``, else the
-    whole map is scanned for that row."""
-    local = nearest_node(x, y, F.coalesce(F.col("_cand"), F.array().cast("array<struct<x:double,y:double,seq:bigint,id:string>>")))
-    return F.when(local["dist"] <= cell_m, local).otherwise(nearest_node(x, y, node_array(nodes)))
-
-
 def snap_to_edge(telemetry: DataFrame, nodes: DataFrame, edges: DataFrame, cell_m: float = EDGE_CELL_M) -> DataFrame:
     x, y = F.col("_x"), F.col("_y")
-    pts = telemetry.withColumn("_x", clean("x")).withColumn("_y", clean("y")).filter(x.isNotNull() & y.isNotNull())
-    j = _with_candidates(pts, segment_cells(nodes, edges, cell_m), x, y, cell_m)
-    empty = "array<struct<ax:double,ay:double,bx:double,by:double,seq:bigint,id:string>>"
-    # the local scan is materialised once; only rows farther than a cell scan the whole map
-    local = j.withColumn("_local", nearest_segment(x, y, F.coalesce(F.col("_cand"), F.array().cast(empty))))
-    best = F.when(F.col("_local.dist") <= cell_m, F.col("_local")).otherwise(nearest_segment(x, y, segment_array(nodes, edges)))
-    return local.select("ts", "robot_id", "run_id", best.alias("_s")).select(
-        "ts", "robot_id", "run_id", F.col("_s.id").alias("edge_id"), F.col("_s.t").alias("t"), F.col("_s.dist").alias("dist")
+    pts = telemetry.select("ts", "robot_id", "run_id", clean("x").alias("_x"), clean("y").alias("_y"))
+    pts = pts.filter(x.isNotNull() & y.isNotNull())
+    near = _nearest_on_map(pts, x, y, nodes, lambda size: segment_cells(nodes, edges, size), nearest_segment, cell_m)
+    return near.select(
+        "ts", "robot_id", "run_id",
+        F.col("_near.id").alias("edge_id"), F.col("_near.t").alias("t"), F.col("_near.dist").alias("dist"),
     )
 
 
@@ -345,13 +340,12 @@ def distance_to_goal(
     t = telemetry.select(*keep, "x", "y", "goal_node", "current_edge")
     t = t.join(node_ids, t["goal_node"] == node_ids["_goal_known"], "left")
     t = t.join(e, t["current_edge"] == e["_edge"], "left")
-    cells = node_cells(nodes)
-    t = t.withColumn("_pcx", _cell(x, DEFAULT_CELL_M)).withColumn("_pcy", _cell(y, DEFAULT_CELL_M))
-    t = t.join(F.broadcast(cells), (t["_pcx"] == cells["_cx"]) & (t["_pcy"] == cells["_cy"]), "left")
-    near = _nearest_node_cells(x, y, nodes, DEFAULT_CELL_M)
     on_edge = F.col("_edge").isNotNull()
+    t = _nearest_on_map(
+        t, x, y, nodes, lambda size: node_cells(nodes, size), nearest_node, DEFAULT_CELL_M, wanted=~on_edge
+    )
     t = t.withColumn("_t", F.when(on_edge, projection(x, y, F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))))
-    t = t.withColumn("_a", F.when(on_edge, F.col("_u")).otherwise(near["id"]))
+    t = t.withColumn("_a", F.when(on_edge, F.col("_u")).otherwise(F.col("_near.id")))
     t = t.withColumn("_b", F.when(on_edge, F.col("_v")))
     da = dist.select(F.col("src").alias("_a"), F.col("dst").alias("goal_node"), F.col("dist").alias("_da"))
     db = dist.select(F.col("src").alias("_b"), F.col("dst").alias("goal_node"), F.col("dist").alias("_db"))

@@ -1,16 +1,16 @@
 """Isolation-forest outlier model over tick features, trained and applied on Spark.
 
-* Sampling: each tree needs its own sample of min(256, n) nominal rows. Rows are sampled
-  with a seeded fraction sized for the forest, copied to as many trees as needed when the
-  history is small, and ranked per tree by a seeded hash; the first 256 of each tree are
-  kept. The sample is at most trees x 256 rows whatever the history size.
+* Sampling: each tree needs its own sample of min(256, n) nominal rows. A hash of the row
+  decides for how many trees it is a candidate, twice as many as needed in all; the first 256
+  of each tree in hash order are kept. The sample is at most trees x 256 rows whatever the
+  history size, and the same under any partitioning.
 * Growing: one ``applyInPandas`` group per tree holds at most 256 rows. Nodes come out as
   rows (tree, node, feature, split, left, right, size), which is the stored model table.
 * Scoring: the node table (at most trees x 511 rows by construction) is shipped to the
   tasks and every Arrow batch walks all trees at once with numpy. A score depends only on a
   row's features, so equal rows get equal flags under any partitioning.
-* Threshold: the 98th percentile of training scores, from ``percentile_approx`` with a
-  rank error far below the width of the 1.5-2.5% band.
+* Threshold: the 98th percentile of training scores, found by counting scores per bin and
+  then again within the bin that holds it.
 """
 
 from __future__ import annotations
@@ -80,23 +80,22 @@ def c_factor(m):
 
 def training_sample(rows: DataFrame, n: int, trees: int = N_TREES, psi: int = SAMPLE, seed: int = SEED) -> DataFrame:
     """Up to ``psi`` rows per tree, drawn without replacement within each tree."""
-    need = trees * psi
-    copies = max(1, min(trees, math.ceil(2.0 * need / max(n, 1))))
-    frac = min(1.0, 2.0 * need / max(n, 1) / copies) if copies == 1 else 1.0
-    base = rows if frac >= 1.0 else rows.sample(False, frac, seed)
-    h = F.xxhash64(F.lit(seed), *[F.col(f"_x_{f}") for f in FEATURES], F.col("ts"), F.col("robot_id"))
-    base = base.withColumn("_h", h)
-    trees_of = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda j: F.pmod(F.col("_h") + j, F.lit(trees)).cast("int"))
+    h = F.xxhash64(F.lit(seed), *[F.col(f"_x_{f}") for f in FEATURES], "ts", "robot_id", "run_id")
+    part = F.pmod(F.xxhash64(F.lit(seed), h), F.lit(1 << 20)) / float(1 << 20)
+    copies = F.least(F.floor(F.lit(2.0 * trees * psi / max(n, 1)) + part), F.lit(trees)).cast("int")
+    base = rows.withColumn("_h", h).withColumn("_copies", copies).filter("_copies > 0")
+    trees_of = F.transform(F.sequence(F.lit(1), F.col("_copies")), lambda j: F.pmod(F.col("_h") + j, F.lit(trees)).cast("int"))
     ex = base.select("*", F.explode(trees_of).alias("tree"))
-    pri = F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col("_h"), F.monotonically_increasing_id())
+    pri = F.xxhash64(F.lit(seed + 1), F.col("tree"), F.col("_h"))
     w = Window.partitionBy("tree").orderBy(pri)
-    return ex.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", "_h")
+    return ex.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", "_h", "_copies")
 
 
 def _grow(seed: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
         x = pdf[[f"_x_{f}" for f in FEATURES]].to_numpy(dtype=float)
+        x = x[np.lexsort(x.T)]  # rows arrive in any order
         psi = len(x)
         max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
         rng = np.random.default_rng([seed, tree])
@@ -207,5 +206,20 @@ def with_scores(df: DataFrame, forest: Forest) -> DataFrame:
     return x.withColumn("score", F.when(usable(x), score_column(forest))).drop(*[f"_x_{f}" for f in FEATURES])
 
 
-def threshold_of(scored_training: DataFrame, quantile: float = QUANTILE) -> float:
-    return scored_training.agg(F.percentile_approx("score", quantile, 1_000_000)).first()[0]
+def threshold_of(scored_training: DataFrame, quantile: float = QUANTILE, bins: int = 4096) -> float:
+    """The smallest training score that ``quantile`` of all scores don't exceed, to within
+    1 / ``bins`` ** 2. Scores lie between 0 and 1."""
+    rank = math.ceil(quantile * scored_training.count())
+    low, width, below, top = 0.0, 1.0, 0, 0.0
+    for _ in range(2):
+        width /= bins
+        at = F.floor((F.col("score") - low) / width)
+        counts = scored_training.groupBy(at.alias("bin")).agg(F.count("*").alias("n"), F.max("score").alias("top"))
+        inside = counts.filter(F.col("bin").between(0, bins)).orderBy("bin").collect()
+        for row in inside:
+            top = row["top"]
+            if below + row["n"] >= rank:
+                low += row["bin"] * width
+                break
+            below += row["n"]
+    return top

@@ -1,14 +1,15 @@
-"""Outlier-model jobs: train and store the forest, score ticks, and monitor health with it."""
+"""Outlier-model jobs: train and store the forest, and score ticks with it."""
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.rules import DEFAULT_RULES, threshold_reasons
 from fleetlens.operators import faults as FA
 from fleetlens.operators import outliers as OU
-from fleetlens.sources.tables import Tables, scratch_dir
+from fleetlens.sources.tables import Tables, ensure_checkpoint_dir, scratch_dir
 
 
 def load_model(spark: SparkSession, model_path: str):
@@ -30,33 +31,33 @@ def _training_rows(t: Tables) -> DataFrame:
     return FA.nominal_history(t.telemetry, t.injected_faults)
 
 
-def fit(spark: SparkSession, tables_dir: str, model_path: str | None = None):
-    """Load the model stored at ``model_path``; train and store it there when absent.
+def fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> tuple[OU.Forest, float]:
+    """The forest and threshold stored at ``model_path``; trained and stored there when absent.
 
-    Returns (forest, threshold, scored training rows or None when loaded)."""
-    model_path = model_path or scratch_dir(spark, "outlier-model")
+    By default each folder of tables has one model under the session's checkpoint folder, so
+    later jobs use the one that an earlier job trained.
+    """
+    if model_path is None:
+        model_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/outlier-model-{zlib.crc32(tables_dir.encode()):08x}"
     got = load_model(spark, model_path)
     if got is not None:
-        return got[0], got[1], None, model_path
-    t = Tables(spark, tables_dir)
-    nominal = _training_rows(t)
-    nodes = OU.train(nominal).cache()
+        return got
+    nominal = _training_rows(Tables(spark, tables_dir))
+    # written once and read back, so that the stored forest is the one that scored
+    grown = scratch_dir(spark, "outlier-trees")
+    OU.train(nominal).write.parquet(grown)
+    nodes = spark.read.parquet(grown)
     forest = OU.Forest(nodes.toPandas())
-    scored = OU.with_scores(nominal.select("run_id", "robot_id", "ts", *OU.FEATURES), forest)
-    scored = scored.filter(F.col("score").isNotNull()).cache()
-    threshold = OU.threshold_of(scored)
+    threshold = OU.threshold_of(OU.with_scores(nominal, forest).select("score").filter("score is not null").checkpoint())
     nodes.withColumn("threshold", F.lit(threshold)).coalesce(1).write.mode("errorifexists").parquet(model_path)
-    nodes.unpersist()
-    return forest, threshold, scored, model_path
+    return forest, threshold
 
 
 def train_outlier_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score and flag every training (nominal) tick with the stored or newly trained model."""
-    forest, threshold, scored, _ = fit(spark, tables_dir, model_path)
-    if scored is None:
-        t = Tables(spark, tables_dir)
-        scored = OU.with_scores(_training_rows(t).select("run_id", "robot_id", "ts", *OU.FEATURES), forest)
-        scored = scored.filter(F.col("score").isNotNull())
+    forest, threshold = fit(spark, tables_dir, model_path)
+    nominal = _training_rows(Tables(spark, tables_dir)).select("run_id", "robot_id", "ts", *OU.FEATURES)
+    scored = OU.with_scores(nominal, forest).filter(F.col("score").isNotNull())
     return scored.select("run_id", "robot_id", "ts", "score", (F.col("score") > F.lit(threshold)).alias("flagged"))
 
 
@@ -68,21 +69,6 @@ def if_anomaly(forest, threshold: float):
 
 def score_outliers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """if_anomaly for every tick, from the stored model (trained first when absent)."""
-    forest, threshold, _, _ = fit(spark, tables_dir, model_path)
+    forest, threshold = fit(spark, tables_dir, model_path)
     tel = Tables(spark, tables_dir).telemetry
     return if_anomaly(forest, threshold)(tel).select("ts", "robot_id", "run_id", "if_anomaly")
-
-
-def health_with_model(ticks: DataFrame, forest, threshold: float, rules=DEFAULT_RULES) -> DataFrame:
-    """Health alerts of ticks past a hard limit or flagged by the outlier model."""
-    scored = if_anomaly(forest, threshold)(ticks.withColumn("threshold_reasons", threshold_reasons(rules)))
-    return scored.filter((F.size("threshold_reasons") > 0) | (F.col("if_anomaly") == 1)).select(
-        F.lit("health").alias("type"), "ts", "robot_id", "run_id", "threshold_reasons",
-        "motor_temp", "motor_current", "battery_pct", "if_anomaly",
-    )
-
-
-def monitor_health(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Health alerts over the stored ticks, from hard limits and the outlier model."""
-    forest, threshold, _, _ = fit(spark, tables_dir, model_path)
-    return health_with_model(Tables(spark, tables_dir).telemetry, forest, threshold)

@@ -90,7 +90,7 @@ def _with_pending(spark: SparkSession, out_path: str, checkpoint: str, fn, schem
     return spark.read.schema(schema).parquet(out_path).unionByName(pending)
 
 
-def _read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     try:
         return spark.read.schema(like.schema).parquet(path)
     except Exception as exc:  # the sink holds no files yet
@@ -123,7 +123,7 @@ def stream_deadlocks(
     closed = _watermark_ms(spark, checkpoint)
     tail = spark.read.parquet(path).filter(F.col("ts") >= closed - 1000 * window_s)
     pending = D.detect_deadlocks(tail, window_s, slide_s).filter(F.col("window_end") > F.timestamp_millis(F.lit(closed)))
-    return _read_sink(spark, out_path, alerts).unionByName(pending)
+    return read_sink(spark, out_path, alerts).unionByName(pending)
 
 
 ARRIVAL_CHUNK_ROWS = 100_000
@@ -177,7 +177,7 @@ def drop_late_ticks(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marks = _read_sink(batch.sparkSession, marks_dir, marks_like)
+        marks = read_sink(batch.sparkSession, marks_dir, marks_like)
         seen = marks.filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
         kept = on_time(batch, F.col("_arrival"), seen, 1000 * delay_s).drop("_arrival")
         kept.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
@@ -188,7 +188,7 @@ def drop_late_ticks(
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return _read_sink(spark, rows_dir, like).select(*like.columns)
+    return read_sink(spark, rows_dir, like).select(*like.columns)
 
 
 _WARN_OUT = (

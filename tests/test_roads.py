@@ -3,6 +3,7 @@ import math
 
 import pytest
 
+from fleetlens.operators import graph as G
 from fleetlens.plans import roads as R
 from tests.conftest import assert_same, data_root, duck
 
@@ -93,3 +94,24 @@ def test_both_methods_handle_odd_edges(spark, method):
     d = {(r["src"], r["dst"]): r["dist"] for r in shortest_distances(nodes, edges, method=method).collect()}
     assert d[("A", "B")] == 3.0 and d[("A", "C2")] == 5.0 and d[("C2", "C")] == 0.0
     assert d[("Z", "Z")] == 0.0 and ("A", "Z") not in d and len(d) == 17
+
+
+def test_nearest_on_a_map_of_many_nodes_from_near_and_far(spark):
+    # a made-up grid of 25,600 nodes 3 m apart, with a road from each to the next in its row
+    nodes = spark.range(160 * 160).selectExpr(
+        "concat('N', id) as id", "double(id % 160) * 3 as x", "double(id div 160) * 3 as y", "id as seq", "'lane' as kind"
+    )
+    edges = spark.range(160 * 160).where("id % 160 < 159").selectExpr(
+        "concat('E', id) as id", "concat('N', id) as `from`", "concat('N', id + 1) as `to`", "3.0D as length", "id as seq"
+    )
+    places = [(4.0, 3.2), (-40.0, 6.1), (3000.0, -5000.0), (240.0, 1e7)]
+    ticks = spark.createDataFrame(
+        [(i, "R1", "r", x, y) for i, (x, y) in enumerate(places)], "ts long, robot_id string, run_id string, x double, y double"
+    )
+    found = [r.node_id for r in G.snap_to_node(ticks, nodes).orderBy("ts").collect()]
+    assert found == ["N161", "N320", "N159", f"N{159 * 160 + 80}"]
+    roads = [(r.edge_id, round(r.dist, 3)) for r in G.snap_to_edge(ticks, nodes, edges).orderBy("ts").collect()]
+    assert roads[0] == ("E161", 0.2)
+    assert roads[1] == ("E320", round((40**2 + 0.1**2) ** 0.5, 3))
+    assert roads[2] == ("E158", round((2523**2 + 5000**2) ** 0.5, 3))
+    assert roads[3][1] == 1e7 - 477

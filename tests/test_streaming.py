@@ -96,3 +96,33 @@ def test_livelock_stream_equals_batch(spark, tmp_path):
     s, b = S.stream_livelocks(spark, d, out, str(tmp_path / "ck")), detection.detect_livelocks(spark, d)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_late_tick_behind_a_newer_one_in_the_same_file(spark, tmp_path):
+    # made-up arrival order within one file: 60 s is late once 100 s has been seen, 75 s is not
+    folder = tmp_path / "tables"
+    ticks = [(t * 1000, "R1", "r") for t in (10, 100, 60, 75, 110)]
+    spark.createDataFrame(ticks, "ts long, robot_id string, run_id string").coalesce(1).write.parquet(str(folder / "telemetry.parquet"))
+    kept = sorted(r.ts // 1000 for r in S.drop_late_ticks(spark, str(folder)).collect())
+    assert kept == [10, 75, 100, 110]
+
+
+def test_second_call_without_new_data_returns_the_stored_alerts(spark, tmp_path):
+    # made-up ticks: R1 and R2 block edge E1 for 15 s, and nothing arrives afterwards
+    folder, out, checkpoint = tmp_path / "tables", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    ticks = [(t * 1000, r, "r", "blocked", "E1") for t in range(100, 115) for r in ("R1", "R2")]
+    columns = "ts long, robot_id string, run_id string, task_state string, current_edge string"
+    spark.createDataFrame(ticks, columns).coalesce(1).write.parquet(str(folder / "telemetry.parquet"))
+    for _ in range(2):
+        found = S.stream_deadlocks(spark, str(folder), out, checkpoint).collect()
+        assert sorted(r.window_start.second + 60 * r.window_start.minute for r in found) == [90, 100, 110]
+        assert all(r.robots == ["R1", "R2"] for r in found)
+
+
+def test_alerts_that_need_no_command_advance_the_watermark(spark, sf0001, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+    S.stream_remediation(spark, sf0001, str(tmp_path / "out"), checkpoint)
+    newest = max(
+        spark.read.parquet(f"{sf0001}/{name}.parquet").selectExpr("max(ts)").first()[0] for name in ("anomalies", "operator_actions")
+    )
+    assert S._watermark_ms(spark, checkpoint) == newest - 30_000
