@@ -257,6 +257,12 @@ def segment_cells(nodes: DataFrame, edges: DataFrame, cell_m: float = DEFAULT_CE
     return covered.groupBy("_cx", "_cy").agg(F.collect_list("seg").alias("_cand"))
 
 
+def _with_candidates(points: DataFrame, cells: DataFrame, x: Column, y: Column, cell_m: float) -> DataFrame:
+    """``points`` with the candidates of their cell; Spark chooses how to join."""
+    p = points.withColumn("_pcx", _cell(x, cell_m)).withColumn("_pcy", _cell(y, cell_m))
+    return p.join(cells, (p["_pcx"] == cells["_cx"]) & (p["_pcy"] == cells["_cy"]), "left")
+
+
 def _nearest_on_map(
     points: DataFrame, x: Column, y: Column, nodes: DataFrame, cells_of, nearest, cell_m: float, wanted: Column | None = None
 ) -> DataFrame:
