@@ -68,7 +68,8 @@ def search_shard(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, quer
         # the first few vectors, in full, give a score to beat
         sample = shard[others[:first]] @ query
         bar = int(np.partition(sample, -k)[-k]) if len(sample) >= k else -(1 << 62)
-        essential = max(1, int(np.searchsorted(-still, base - bar, side="right")))
+        # a bar that zero contributions reach leaves no term out
+        essential = min(len(terms), max(1, int(np.searchsorted(-still, base - bar, side="right"))))
         at = others
         terms_now = terms[:essential]
         scores = base + (shard[at][:, terms_now] - origin[terms_now]) @ query[terms_now]

@@ -181,6 +181,18 @@ def test_top_k_equals_brute_force(spark):
     assert [(r.query_id, r.rank, r.id, r.score) for r in got] == want
 
 
+@pytest.mark.parametrize("n", [1, 2, 4, 40])
+@pytest.mark.parametrize("equal", [False, True])
+def test_search_of_small_and_uniform_shards(n, equal):
+    rng = np.random.default_rng(n)
+    shard = np.ones((n, 6), np.int64) if equal else rng.integers(-40, 40, (n, 6))
+    ids = np.arange(n)
+    queries = np.array([shard[0], np.zeros(6, np.int64), -shard[0]])
+    for (_, found, scores), query_id, query in zip(top_k_search.search_shard(ids, shard, np.array([0, 90, 91]), queries, 5), (0, 90, 91), queries):
+        want = sorted((-int(v @ query), i) for i, v in enumerate(shard) if i != query_id)[:5]
+        assert list(zip((-scores).tolist(), found.tolist())) == want
+
+
 def test_main_text_of_unseen_layouts(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav><a href=x>Home</a></nav>"
