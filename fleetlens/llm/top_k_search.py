@@ -94,14 +94,15 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have (id, vector), vectors being arrays of long; rows with a null id or vector
     take no part, and vectors of other lengths than the query's don't match it. Returns
     query_id, rank (from 1), id and score; ties go to the smaller id. A candidate with the
-    query's own id is left out. Repeated rows count once.
+    query's own id is left out. Rows that repeat both id and vector count once; they go before
+    the search, where they would take the places of others.
 
     Queries travel in blocks and meet every shard of candidates; each meeting returns ``k``
     rows a query, and those are merged per query.
     """
     usable = "id is not null and vector is not null and size(vector) > 0"
-    shards = blocks(candidates.where(usable), SHARD_VECTORS)
-    asked = blocks(queries.where(usable), BLOCK_QUERIES).select(
+    shards = blocks(candidates.where(usable).select("id", "vector").distinct(), SHARD_VECTORS)
+    asked = blocks(queries.where(usable).select("id", "vector").distinct(), BLOCK_QUERIES).select(
         "length", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries")
     )
 
@@ -120,6 +121,6 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     ["query_id", "id", "score"],
                 )
 
-    best = shards.join(asked, "length").mapInArrow(run, "query_id long, id long, score long").distinct()
+    best = shards.join(asked, "length").mapInArrow(run, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

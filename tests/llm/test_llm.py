@@ -181,6 +181,13 @@ def test_top_k_equals_brute_force(spark):
     assert [(r.query_id, r.rank, r.id, r.score) for r in got] == want
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1, 1])] * 2 + [(1, [9, 9])] * 5 + [(i, [10 - i, 1]) for i in range(2, 9)]
+    df = spark.createDataFrame(rows, "id long, vector array<long>").coalesce(1)
+    got = top_k_search.top_k(df, df.where("id = 0"), 5).orderBy("rank").collect()
+    assert [(r.rank, r.id, r.score) for r in got] == [(1, 1, 18), (2, 2, 9), (3, 3, 8), (4, 4, 7), (5, 5, 6)]
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 40])
 @pytest.mark.parametrize("equal", [False, True])
 def test_search_of_small_and_uniform_shards(n, equal):
