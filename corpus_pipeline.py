@@ -27,10 +27,21 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = jaccard_join.near_duplicate_groups(spark, docs, scratch_dir(spark, "near-duplicates"))
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest doc_id.
+
+    A doc_id may repeat or be null, so rows are told apart by a key of their own. It is written
+    with them, as a repeated task could number them anew.
+    """
+    folder = scratch_dir(spark, "near-duplicates")
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
+    keyed.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    groups = jaccard_join.near_duplicate_groups(spark, texts, folder).select(F.col("doc_id").alias("key"), "component_id")
+    ids = rows.select("key", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    kept = ids.join(groups, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
