@@ -12,7 +12,9 @@ all cells with a chance of 5 in 10 billion.
 
 Within a cell the first document is compared with all others, which joins most groups with few
 comparisons and none of all copies with all. Only cells that then still hold several groups are
-searched through their tree. All survivors are verified on the whole sets.
+searched through their tree, large ones in parts of bounded size. Two groups are first tried on
+their most similar members; only if those don't link, more of them follow in the next round.
+All survivors are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from fleetlens.llm.shingles import mixed, shingle_sets
 GROUPS = 256
 CELLS, ORDERS_A_CELL = 30, 3
 LEAF = 32
+#: Members (about) of a block; a cell with more is searched as pairs of blocks.
+BLOCK_MEMBERS = 1024
+#: By how much the pairs tried for two groups grow from round to round.
+MORE_PAIRS = 64
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 62, CELLS * ORDERS_A_CELL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -96,8 +102,9 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
 
 
-def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of the points that may link across ``groups``, by an R-tree packed in order of size.
+def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places of the points that may link across ``groups``, by an R-tree packed in order of size,
+    and what part of their sizes they may share.
 
     A shared part of 80 % of the joint set is 4/9 of the two sizes together.
     """
@@ -111,28 +118,63 @@ def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Ite
         for j in np.flatnonzero(reach) + i:
             other = leaves[j]
             shared = np.minimum(counts[leaf][:, None], counts[other][None]).sum(axis=2)
-            may = 9 * shared >= 4 * (sizes[leaf][:, None] + sizes[other][None])
+            together = sizes[leaf][:, None] + sizes[other][None]
+            may = 9 * shared >= 4 * together
             may &= groups[leaf][:, None] != groups[other][None]
             if i == j:
                 may = np.triu(may)
             x, y = np.nonzero(may)
             if len(x):
-                yield leaf[x], other[y]
+                yield leaf[x], other[y], (shared / together)[x, y]
 
 
-def pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to verify among ``members`` (cell, doc_id, group, n_shingles, counts, cells).
+def parts_of_cells(members: DataFrame) -> DataFrame:
+    """``members`` (cell, n_in_cell, doc_id, group, n_shingles) with the part and block they are searched in.
 
-    A pair that shares several cells comes from the first of them alone.
+    A small cell is one part. A large one is cut into blocks of like size, groups that fill
+    blocks apart from the rest, and every two blocks that may hold a link make a part; so a
+    member may stand in several parts.
+    """
+    columns = ["part", "block", "cell", "doc_id", "group", "n_shingles"]
+    small = members.where(F.col("n_in_cell") <= BLOCK_MEMBERS).withColumns({"part": F.col("cell"), "block": F.col("cell")})
+    large = members.where(F.col("n_in_cell") > BLOCK_MEMBERS)
+    if large.isEmpty():
+        return small.select(columns)
+    large = large.withColumn("band", F.floor(F.log(1.25, "n_shingles")))
+    filling = large.groupBy("cell", "band", "group").agg(F.count("*").alias("n_alike")).where(F.col("n_alike") >= BLOCK_MEMBERS)
+    large = large.join(filling, ["cell", "band", "group"], "left").withColumn("alone", F.col("n_alike").isNotNull())
+    others = large.where("not alone").groupBy("cell", "band").agg(F.count("*").alias("n_others"))
+    n_blocks = F.ceil(F.coalesce("n_alike", "n_others") / BLOCK_MEMBERS)
+    only = F.when(F.col("alone"), F.col("group"))
+    large = (
+        large.join(others, ["cell", "band"], "left")
+        .withColumn("only", only)
+        .withColumn("block", F.xxhash64("cell", "band", "alone", "only", F.pmod(F.xxhash64("doc_id"), n_blocks)))
+    )
+    blocks = large.groupBy("cell", "block", "only").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    may_link = "x.cell = y.cell and x.block <= y.block and 4 * x.low <= 5 * y.high and 4 * y.low <= 5 * x.high"
+    pairs = x.join(y, F.expr(f"{may_link} and coalesce(x.only != y.only, true)"))
+    parts = pairs.select(
+        F.xxhash64("x.block", "y.block").alias("part"), F.explode(F.array_distinct(F.array("x.block", "y.block"))).alias("block")
+    )
+    return small.select(columns).unionByName(large.join(parts, "block").select(columns))
+
+
+def pairs_across_groups(members: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) to verify among ``members`` (part, block, cell, doc_id, group, n_shingles, counts, cells).
+
+    A part gives two groups' ``most`` similar pairs at most; where it holds more, ``unfinished``
+    names its cell. A pair that shares several cells comes from the first of them alone.
     """
 
     def run(batches):
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            cell = table.column("cell").to_numpy()
-            last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
-            rest = table.slice(last)  # the last cell may go on in the next batch
+            part = table.column("part").to_numpy()
+            last = int(np.searchsorted(part, part[-1])) if len(part) else 0
+            rest = table.slice(last)  # the last part may go on in the next batch
             yield from pairs_of(table.slice(0, last))
         if rest is not None:
             yield from pairs_of(rest)
@@ -140,21 +182,42 @@ def pairs_across_groups(members: DataFrame) -> DataFrame:
     def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        cell, ids, groups, sizes = (table.column(c).to_numpy() for c in ("cell", "doc_id", "group", "n_shingles"))
+        names = ("part", "block", "cell", "doc_id", "group", "n_shingles")
+        part, block, cell, ids, groups, sizes = (table.column(c).to_numpy() for c in names)
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4").reshape(-1, GROUPS)
         cells = pc.list_flatten(table.column("cells")).to_numpy().reshape(-1, CELLS)
-        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in zip(cuts, cuts[1:]):
             here = slice(start, end)
-            for x, y in tree_pairs(sizes[here], groups[here], counts[here]):
+            two_blocks = (block[here] != block[start]).any()
+            found = []
+            for x, y, alike in tree_pairs(sizes[here], groups[here], counts[here]):
                 x, y = x + start, y + start
                 first = (cells[x] == cells[y]).argmax(axis=1)
                 own = cells[x, first] == cell[start]
-                a, b = ids[x[own]], ids[y[own]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                if two_blocks:  # pairs within a block have a part of their own
+                    own &= block[x] != block[y]
+                found.append((x[own], y[own], alike[own]))
+            if not found:
+                continue
+            x, y, alike = map(np.concatenate, zip(*found))
+            if not len(x):
+                continue
+            low, high = np.minimum(groups[x], groups[y]), np.maximum(groups[x], groups[y])
+            order = np.lexsort((-alike, high, low))
+            low, high = low[order], high[order]
+            new = np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])]
+            rank = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+            chosen = order[rank < most]
+            a, b = ids[x[chosen]], ids[y[chosen]]
+            unfinished = pa.array([int(cell[start]) if len(chosen) < len(order) else None] * len(chosen), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), unfinished], ["a", "b", "unfinished"]
+            )
 
-    columns = ["cell", "doc_id", "group", "n_shingles", "counts", "cells"]
-    return members.select(columns).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+    columns = ["part", "block", "cell", "doc_id", "group", "n_shingles", "counts", "cells"]
+    in_parts = members.select(columns).repartition("part").sortWithinPartitions("part")
+    return in_parts.mapInArrow(run, "a long, b long, unfinished long")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -185,20 +248,33 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
     stars = shared.where(f"doc_id != leader.doc_id and {near_in_size}")
     links = verified(stars.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), docs)
     links.write.parquet(f"{folder}/links/step=1")
-    groups = component_ids(spark.read.parquet(f"{folder}/links/step=1")).withColumnRenamed("node", "doc_id")
-
-    members = (
-        shared.select("cell", "doc_id", "n_shingles")
-        .join(groups, "doc_id", "left")
-        .withColumn("group", F.coalesce("component", "doc_id"))
-        .withColumn("mixed", F.min("group").over(in_cell) != F.max("group").over(in_cell))
-        .where("mixed")
-        .join(firsts.select("doc_id", "counts", "cells"), "doc_id")
-    )
-    verified(pairs_across_groups(members), docs).write.parquet(f"{folder}/links/step=2")
-    groups = component_ids(spark.read.parquet(f"{folder}/links").select("a", "b"))
-
-    to_group = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+    step, most = 1, 1
+    while True:
+        groups = component_ids(spark.read.parquet(f"{folder}/links").select("a", "b")).withColumnRenamed("node", "doc_id")
+        if shared is None:
+            break
+        step += 1
+        members = (
+            shared.select("cell", "doc_id", "n_shingles")
+            .join(groups, "doc_id", "left")
+            .withColumn("group", F.coalesce("component", "doc_id"))
+            .withColumn("mixed", F.min("group").over(in_cell) != F.max("group").over(in_cell))
+            .withColumn("n_in_cell", F.count("*").over(in_cell))
+            .where("mixed")
+            .select("cell", "n_in_cell", "doc_id", "group", "n_shingles")
+        )
+        members.write.parquet(f"{folder}/members/step={step}")
+        members = parts_of_cells(spark.read.parquet(f"{folder}/members/step={step}"))
+        pairs = pairs_across_groups(members.join(firsts.select("doc_id", "counts", "cells"), "doc_id"), most)
+        pairs.write.parquet(f"{folder}/pairs/step={step}")
+        pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
+        verified(pairs.select("a", "b").distinct(), docs).write.parquet(f"{folder}/links/step={step}")
+        unfinished = pairs.where("unfinished is not null").select(F.col("unfinished").alias("cell")).distinct()
+        shared = None if unfinished.isEmpty() else shared.join(unfinished, "cell", "left_semi")
+        most *= MORE_PAIRS
+    groups = groups.withColumnRenamed("doc_id", "first_id")
+
+    to_group = classes.join(groups, "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id")
     )
     of_text = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("digest"))

@@ -130,7 +130,9 @@ def test_archives_round_trip_in_any_range(spark):
             assert r.refers_to is not None or bytes(r.payload) == payload
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block_members", [jaccard_join.BLOCK_MEMBERS, 8])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_members):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", block_members)
     rng = random.Random(4)
     texts = ODD_TEXTS + ["A b C", "a B c"]
     passage = made_up(rng, 60)
@@ -160,6 +162,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(i, len(s), component[i]) for i, s in enumerate(sets)]
 
 
+def test_large_cells_are_searched_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 20)
+    rng = random.Random(9)
+    rows = [(1, 1000, i, 0 if i < 700 else i, rng.choice((50, 60, 90, 200))) for i in range(1000)] + [(2, 2, 1, 0, 50), (2, 2, 999, 999, 50)]
+    members = spark.createDataFrame(rows, "cell long, n_in_cell long, doc_id long, group long, n_shingles long")
+    together, held = set(), {}
+    for r in jaccard_join.parts_of_cells(members).collect():
+        held.setdefault(r.part, []).append(r)
+    assert max(map(len, held.values())) < 100
+    for part in held.values():
+        one_block = len({r.block for r in part}) == 1
+        pairs = [(a.cell, a.doc_id, b.doc_id) for a in part for b in part if a.doc_id < b.doc_id and (one_block or a.block != b.block)]
+        assert together.isdisjoint(pairs)
+        together.update(pairs)
+    for i, a in enumerate(rows):
+        for b in rows[i + 1 :]:
+            if a[0] == b[0] and a[3] != b[3] and 4 * max(a[4], b[4]) <= 5 * min(a[4], b[4]):
+                assert (a[0], a[2], b[2]) in together
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501), (501, 500), (7, 7)], "a long, b long")
     common_ids = {r.node: r.component for r in common.component_ids(links).collect()}
