@@ -28,7 +28,7 @@ from fleetlens.llm.common import extended, slices
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|math|select)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|annotation-xml|annotation|select)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?][^>]*>
     |(?P<text>[^<]+|<)""",
@@ -42,6 +42,13 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small"
     " span strike strong sub sup time tt u var wbr".split()
 )
+#: Formulas are read as part of the text around them.
+MATH = frozenset(
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt"
+    " mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+#: The tag of text that stands directly in the body; it is an element of its own, like a paragraph.
+BARE_TEXT = "#text"
 #: An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words of tags, classes, ids and roles that speak for and against an article.
@@ -75,24 +82,36 @@ class Element:
 
 
 def parse(page: str) -> Element:
-    """The tree of a page's block elements with their text."""
+    """The tree of a page's block elements with their text; bare text in the body counts as one."""
     root = Element("html", 0, 0)
     open_elements = [root]
     line: list[str] = []
-    links = link_chars = 0
+    links = link_chars = inline_tags = 0
+
+    def add_child(tag: str) -> Element:
+        parent = open_elements[-1]
+        new = Element(tag, parent.depth + 1, len(parent.children))
+        new.in_good = parent.in_good + (parent.good_words > 0)
+        new.in_other = parent.in_other + (parent.other_words > 0)
+        parent.children.append(new)
+        parent.parts.append(new)
+        return new
 
     def end_block() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, inline_tags
+        here = open_elements[-1]
         if line:
             if text := " ".join(html.unescape("".join(line)).split()):
-                here = open_elements[-1]
+                if here is root:
+                    here = add_child(BARE_TEXT)
                 here.parts.append(text)
                 here.chars += len(text)
                 here.link_chars += min(link_chars, len(text))
                 here.words += text.count(" ") + 1
                 here.stops += sum(map(text.count, ".!?"))
             line.clear()
-        link_chars = 0
+        here.tags += inline_tags
+        link_chars = inline_tags = 0
 
     for m in MARKUP.finditer(page):
         if text := m["text"]:
@@ -102,8 +121,10 @@ def parse(page: str) -> Element:
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if tag in MATH:
+            continue
         if tag in INLINE:
-            open_elements[-1].tags += 1
+            inline_tags += 1
             if tag == "a":
                 links = 0 if m["close"] else 1
             elif tag == "br":
@@ -124,15 +145,10 @@ def parse(page: str) -> Element:
                 open_elements.pop()
         if tag in VOID or tag in ("html", "body", "head"):
             continue
-        parent = open_elements[-1]
-        new = Element(tag, parent.depth + 1, len(parent.children))
+        new = add_child(tag)
         words = [w.lower() for value in ATTRIBUTE.findall(m["attributes"]) for w in TOKEN.findall(value)] + [tag]
         new.good_words = sum(w in ARTICLE_WORDS for w in words)
         new.other_words = sum(w in OTHER_WORDS for w in words)
-        new.in_good = parent.in_good + (parent.good_words > 0)
-        new.in_other = parent.in_other + (parent.other_words > 0)
-        parent.children.append(new)
-        parent.parts.append(new)
         open_elements.append(new)
     end_block()
     return root
@@ -172,7 +188,7 @@ def features(nodes: list[Element]) -> np.ndarray:
                 siblings.get(id(e), 1),
                 e.chars / (around.get(id(e), e.chars) + 1),
                 e.tag in HEADINGS,
-                e.tag == "p",
+                e.tag in ("p", BARE_TEXT),
             )
             for e in nodes
         ],
@@ -192,7 +208,7 @@ def choose(nodes: list[Element], log_odds: np.ndarray) -> set[int]:
     return kept
 
 
-def text_blocks(root: Element, kept: set[int], with_root: bool) -> list[str]:
+def text_blocks(root: Element, kept: set[int]) -> list[str]:
     out: list[str] = []
     ahead: list[str | Element] = [root]
     while ahead:
@@ -200,25 +216,28 @@ def text_blocks(root: Element, kept: set[int], with_root: bool) -> list[str]:
         if isinstance(part, str):
             out.append(part)
         elif id(part) in kept:
-            ahead.extend(p for p in reversed(part.parts) if part is not root or with_root or not isinstance(p, str))
+            ahead.extend(reversed(part.parts))
     return out
 
 
 def extract(pages: list[str], model: BoostedTrees) -> list[str]:
     """Each page's article: its blocks in page order with a blank line between them.
 
-    Text that no element encloses counts only on pages without any element.
+    A page of bare text alone is all article.
     """
     trees = [elements(parse(page)) for page in pages]
     ends = np.cumsum([len(nodes) for nodes in trees])
     log_odds = np.split(model.log_odds(np.vstack([features(nodes) for nodes in trees])), ends[:-1])
-    return [
-        "\n\n".join(text_blocks(nodes[0], choose(nodes, odds), len(nodes) == 1)) for nodes, odds in zip(trees, log_odds)
-    ]
+    texts = []
+    for nodes, odds in zip(trees, log_odds):
+        bare = all(e.tag == BARE_TEXT for e in nodes[1:])
+        texts.append("\n\n".join(text_blocks(nodes[0], set(map(id, nodes)) if bare else choose(nodes, odds))))
+    return texts
 
 
 #: Layouts to learn from. ``+`` marks elements of the article, ``-`` all others; {p} stands for
-#: a few paragraphs, {s} for a short line and {m} for a list of links.
+#: a few paragraphs, {s} for a short line, {m} for a list of links and {l} for a line of them.
+#: Paragraphs outside all other elements stand for bare text, too.
 LAYOUTS = (
     "<nav ->{m}</nav><div - class='ad'>{s}</div><article +><h1 +>{s}</h1>{p}</article><footer ->{s}</footer>",
     "<header - class='site-header'><div - class='logo'>{s}</div>{m}</header><main +><h1 +>{s}</h1>{p}</main><aside - class='sidebar'><h3 ->{s}</h3>{m}</aside><footer ->{s}{m}</footer>",
@@ -229,6 +248,9 @@ LAYOUTS = (
     "<article +>{p}<ul +><li +>{s}</li><li +>{s}</li></ul><blockquote +><p +>{s}</p></blockquote><form - id='reply'><p ->{s}</p></form></article>",
     "<article +><header +><h1 +>{s}</h1></header>{p}<footer - class='tags'>{m}</footer></article><section - class='comments'><article - class='comment'><p ->{s}</p>{q}</article></section>",
     "<main +><table +><tr +><td +>{s}</td><td +>{s}</td></tr></table>{p}</main><div - role='dialog'><p ->{s}</p></div>",
+    "<p ->{l}</p><article +><h1 +>{s}</h1>{p}</article><p ->{s}</p>",
+    "<p ->{l}</p><h1 +>{s}</h1>{p}<div - class='footer'>{s}</div>",
+    "<div - class='nav'>{m}</div><h2 +>{s}</h2>{p}<p ->{l}</p>",
 )
 
 
@@ -246,6 +268,8 @@ def training_pages(n: int = 240, seed: int = 7) -> list[str]:
             if rng.random() < 0.3:
                 return f"<div ->{' '.join(links)}</div>"
             return "<ul ->" + "".join(f"<li ->{link}</li>" for link in links) + "</ul>"
+        if m[1] == "l":
+            return " | ".join(f"<a>{line(3)}</a>" for _ in range(rng.randint(2, 8)))
         if m[1] == "s":
             return line(12)
         sign = "+" if m[1] == "p" else "-"

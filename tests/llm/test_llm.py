@@ -235,6 +235,16 @@ def test_main_text_of_unseen_layouts(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_main_text_keeps_bare_text_and_formulas():
+    line = "The first part goes on for a while. It has two sentences."
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    pages = [
+        "<body><h1>T</h1>First part<br>more<div class=footer>(c)</div></body>",
+        f"<body><a href=a>Home</a> | <a href=b>News</a><article><h1>T</h1><p>{line}</p><p>Let {formula} be.</p></article></body>",
+    ]
+    assert main_text.extract(pages, main_text.load_model()) == ["T\n\nFirst part more", f"T\n\n{line}\n\nLet x=2 be."]
+
+
 def test_rule_measures_equal_brute_force(spark):
     rng = random.Random(6)
     texts = ODD_TEXTS + ["\n".join(made_up(rng, 12) for _ in range(3)) * rng.randint(1, 3) + "\n#$ x\n#$ x" for _ in range(40)]
