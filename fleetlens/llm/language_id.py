@@ -102,26 +102,34 @@ def words_of(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), NOT_LETTERS, " "), " ")
 
 
-def learn(docs: DataFrame) -> tuple[tuple[str, str], ...]:
-    """Sample text for each language in ``docs`` (doc_id, text, lang), sorted by language.
+def sample(docs: DataFrame) -> DataFrame:
+    """Excerpts (lang, key, text) of about ``SAMPLE_DOCS`` documents of each language.
 
-    Rows held out or without text or language are not used. Languages are counted first; then
-    a hash of the id picks about ``SAMPLE_DOCS`` rows of each in one more scan, so the sample's
-    size depends on the number of languages alone.
+    Languages are counted first; then a hash of the id picks the documents in one more scan.
+    A document without id goes by its text. Each counts once and gives one excerpt however
+    often it is repeated, so the sample's size depends on the number of languages alone.
     """
     usable = docs.where(~held_out(F.col("doc_id")) & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = usable.groupBy("lang").agg(F.count("*").alias("_n"))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    usable = usable.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "lang", "text")
+    counts = usable.groupBy("lang").agg(F.count_distinct("key").alias("_n"))
+    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     room = F.greatest(F.char_length("text") - EXCERPT_CHARS, F.lit(0)) + 1
-    start = (F.pmod(F.xxhash64("doc_id", F.lit(1)), room) + 1).cast("int")
-    rows = (
-        usable.select("doc_id", "lang", "text")
-        .join(F.broadcast(counts), "lang")
+    start = (F.pmod(F.xxhash64("key", F.lit(1)), room) + 1).cast("int")
+    return (
+        usable.join(F.broadcast(counts), "lang")
         .where(chance * F.col("_n") < SAMPLE_DOCS)
-        .select("lang", "doc_id", F.substring(F.col("text"), start, F.lit(EXCERPT_CHARS)).alias("text"))
-        .collect()
+        .groupBy("lang", "key")
+        .agg(F.min(F.substring(F.col("text"), start, F.lit(EXCERPT_CHARS))).alias("text"))
     )
-    rows.sort(key=lambda r: (r["lang"], r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
+
+
+def learn(docs: DataFrame) -> tuple[tuple[str, str], ...]:
+    """Sample text for each language in ``docs`` (doc_id, text, lang), sorted by language.
+
+    Rows held out or without text or language are not used.
+    """
+    rows = sample(docs).collect()
+    rows.sort(key=lambda r: (r["lang"], r["key"]))
     samples: dict[str, list[str]] = {}
     for row, words in zip(rows, words_of(pa.array([r["text"] for r in rows], pa.string())).to_pylist()):
         samples.setdefault(row["lang"], []).extend(w for w in words if w)

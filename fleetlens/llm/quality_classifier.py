@@ -103,41 +103,46 @@ def labelled_rows(labels: DataFrame) -> DataFrame:
 
     Rows are taken in the order of a hash of their id; ``use`` is ``excerpt`` or ``curve``, and
     no row serves both. Rows held out, without id or with a quality other than 0 or 1 are not
-    used. Choosing reads the labels only, not the texts.
+    used; an id labelled several times counts once, as bad if any of its labels says so.
+    Choosing reads the labels only, not the texts.
     """
-    order = F.xxhash64("doc_id")
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    usable = usable.select("doc_id", F.col("quality").cast("int").alias("quality"), order.alias("_order"))
+    usable = usable.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
+    usable = usable.withColumn("_order", F.xxhash64("doc_id"))
     for_excerpts = F.col("_order").bitwiseAND(F.lit(1)) == 0
     parts = [
         usable.where(for_excerpts & (F.col("quality") == q)).orderBy("_order", "doc_id").limit(EXCERPTS) for q in (0, 1)
     ]
     curve = usable.where(~for_excerpts).orderBy("_order", "doc_id").limit(CURVE_ROWS)
     chosen = parts[0].union(parts[1]).withColumn("use", F.lit("excerpt")).union(curve.withColumn("use", F.lit("curve")))
-    return chosen.drop("_order").dropDuplicates(["doc_id"])
+    return chosen.drop("_order")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    The driver gets at most 2 x ``EXCERPTS`` excerpts and ``CURVE_ROWS`` rows of measures. If
+    The driver gets at most 2 x ``EXCERPTS`` excerpts and ``CURVE_ROWS`` rows of measures, one
+    for each chosen id however often it is repeated. If
     no label of one kind exists, its dictionary is empty and the curve follows the other kind.
     """
     chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_rows(labels)), "doc_id")
     room = F.greatest(F.char_length("text") - EXCERPT_CHARS, F.lit(0)) + 1
     excerpt = F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), room) + 1).cast("int"), F.lit(EXCERPT_CHARS))
-    rows = chosen.where("use = 'excerpt' and text is not null").select("doc_id", "quality", excerpt.alias("e")).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["e"]))
+    excerpts = chosen.where("use = 'excerpt' and text is not null").groupBy("doc_id", "quality").agg(F.min(excerpt).alias("e"))
+    rows = sorted(excerpts.collect(), key=lambda r: r["doc_id"])
     good, bad = (b"\n".join(r["e"].encode() for r in rows if r["quality"] == q) or b"\n" * 8 for q in (1, 0))
 
     def measures(batches):
         model = SizeDifference(good, bad)
         for batch in slices(batches, "text"):
             x = np.array([model.measure(t) for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), *map(pa.array, x.T)], ["quality", "a", "b", "c"])
+            known = [batch.column("doc_id"), batch.column("quality")]
+            yield pa.RecordBatch.from_arrays([*known, *map(pa.array, x.T)], ["doc_id", "quality", "a", "b", "c"])
 
-    curve = chosen.where("use = 'curve'").select("text", "quality")
-    got = curve.mapInArrow(measures, "quality int, a double, b double, c double").toPandas().sort_values(["a", "b", "c", "quality"])
+    curve = chosen.where("use = 'curve'").select("doc_id", "quality", "text")
+    measured = curve.mapInArrow(measures, extended(curve.drop("text"), a=T.DoubleType(), b=T.DoubleType(), c=T.DoubleType()))
+    once = measured.groupBy("doc_id", "quality").agg(F.min(F.struct("a", "b", "c")).alias("m"))
+    got = once.select("quality", "m.*").toPandas().sort_values(["a", "b", "c", "quality"])
     if got.empty:
         return QualityModel(good, bad, (0.0,) * 3, (1.0,) * 3, (0.0,) * 4)
     centre, scale, weights = fit_curve(got[["a", "b", "c"]].to_numpy(), got["quality"].to_numpy(float))

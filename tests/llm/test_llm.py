@@ -291,6 +291,18 @@ def test_language_is_learned(spark):
     assert {r.lang_pred for r in language_id.identify(docs, ()).collect()} == {"und"}
 
 
+def test_repeated_and_missing_ids_keep_samples_small(spark):
+    rng = random.Random(10)
+    docs = documents(spark, [made_up(rng, 30) for _ in range(2000)], lang=["xa", "xb"] * 1000)
+    often = docs.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5)))).drop("n")
+    assert language_id.learn(often) == language_id.learn(docs)
+    without_ids = often.withColumn("doc_id", F.lit(None).cast("long"))
+    per_language = language_id.sample(without_ids).groupBy("lang").count().collect()
+    assert len(per_language) == 2 and all(r["count"] < 2 * language_id.SAMPLE_DOCS for r in per_language)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    assert quality_classifier.fit(often, labels.union(labels)) == quality_classifier.fit(docs, labels)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
