@@ -15,12 +15,15 @@ from fleetlens.llm import (
     byte_bpe,
     jaccard_join,
     language_id,
+    lexical_search,
     main_text,
     packing,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     token_records,
     top_k_search,
+    toxicity,
     warc,
 )
 from fleetlens.llm.common import held_out
@@ -118,3 +121,29 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str, policy: str = "v2"
         quality_rules.passes(quality_rules.POLICIES[policy]).alias("kept"),
         "failed",
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones not set apart."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        toxicity.set_apart(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.BAR).cast("int").alias("predicted"),
+    )
+
+
+def map_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of all openings of the conversations."""
+    folder = scratch_dir(spark, "openings")
+    conversations = table(spark, tables_dir, "conversations")
+    turns = prefix_trie.numbered_turns(conversations)
+    return prefix_trie.tree(spark, turns, turns.select("conv_id").distinct(), folder)
+
+
+def search_documents(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that answer each benchmark item best."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, table(spark, tables_dir, "benchmark"), k)
