@@ -10,11 +10,12 @@ tree is therefore a set of cells: each document enters ``CELLS`` of them, each n
 smallest of its shingle hashes in three orders. Documents at the threshold miss each other in
 all cells with a chance of 5 in 10 billion.
 
-Within a cell the first document is compared with all others, which joins most groups with few
-comparisons and none of all copies with all. Only cells that then still hold several groups are
-searched through their tree, large ones in parts of bounded size. Two groups are first tried on
-their most similar members; only if those don't link, more of them follow in the next round.
-All survivors are verified on the whole sets.
+The first search takes the first few cells only. There the tree gives every centre, a document
+that no earlier centre reached, all others within the bound, so a group of a thousand copies is a
+thousand pairs and not half a million. Then only cells that still hold several groups are
+searched, large ones in parts of bounded size: two groups are first tried on their most similar
+members, and only if those don't link, more of them follow in the next round. All pairs are
+verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import component_ids, slices
@@ -34,8 +35,12 @@ from fleetlens.llm.shingles import mixed, shingle_sets
 GROUPS = 256
 CELLS, ORDERS_A_CELL = 30, 3
 LEAF = 32
+#: Cells of the first search.
+FIRST_CELLS = 3
 #: Members (about) of a block; a cell with more is searched as pairs of blocks.
 BLOCK_MEMBERS = 1024
+#: Pairs (about) whose common document travels with them once.
+HUB_PAIRS = 512
 #: By how much the pairs tried for two groups grow from round to round.
 MORE_PAIRS = 64
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 62, CELLS * ORDERS_A_CELL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,30 +81,114 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of doc_ids whose whole sets link: 100 * shared >= 80 * joint size."""
+def verified(spark: SparkSession, pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """The ``pairs`` (a, b) of doc_ids whose whole sets link: 100 * shared >= 80 * joint size.
+
+    The pairs are written under ``folder`` first: Spark then knows how few they are, and only texts
+    that some pair names leave the task that reads them. A text in many pairs is sent once for
+    about ``HUB_PAIRS`` of them.
+    """
+    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_PAIRS).alias("n"))
+    share = F.pmod(F.xxhash64("b"), F.col("n")).alias("share")
+    pairs.join(sizes, "a").select("a", "b", share).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    both = pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b").join(
-        texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a"
-    )
+    hubs = pairs.select("a", "share", F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id")).distinct()
+    sent = hubs.unionByName(pairs.withColumn("doc_id", F.col("b"))).join(texts, "doc_id").select("a", "share", "b", "text")
 
     def run(batches):
-        # slices bound one column, so the pair's texts go into bounded pieces one after the other
-        for part in slices(batches, "text_b"):
-            for batch in slices([part], "text_a"):
-                sets = {}
-                for side in ("a", "b"):
-                    # a text in many pairs is taken apart once
-                    coded = pc.fill_null(batch.column(f"text_{side}"), "").dictionary_encode()
-                    once = shingle_sets(coded.dictionary)
-                    sets[side] = [once[i] for i in coded.indices.to_pylist()]
-                linked = []
-                for x, y in zip(sets["a"], sets["b"]):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(shared > 0 and 100 * shared >= 80 * (len(x) + len(y) - shared))
-                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long").distinct()
+        hub, known = None, []
+        for batch in slices(batches, "text"):
+            coded = pc.fill_null(batch.column("text"), "").dictionary_encode()
+            once = shingle_sets(coded.dictionary)
+            linked = []
+            columns = (batch.column(c).to_pylist() for c in ("a", "share", "b"))
+            for a, part, b, text in zip(*columns, coded.indices.to_pylist()):
+                here = once[text]
+                if b is None:  # the common document; rows that share its id follow each other
+                    hub, known = (a, part), [*known, here] if hub == (a, part) else [here]
+                    linked.append(False)
+                else:
+                    linked.append(any(links(here, other) for other in known))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    def links(x: np.ndarray, y: np.ndarray) -> bool:
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return shared > 0 and 100 * shared >= 80 * (len(x) + len(y) - shared)
+
+    together = sent.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
+    return together.mapInArrow(run, "a long, b long").distinct()
+
+
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``part``, regrouped so that no part is divided."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+        part = table.column("part").to_numpy()
+        last = int(np.searchsorted(part, part[-1])) if len(part) else 0
+        rest = table.slice(last)  # the last part may go on in the next batch
+        if last:
+            yield table.slice(0, last)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def points_of(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4").reshape(-1, GROUPS)
+
+
+def cuts_of(part: np.ndarray) -> list[int]:
+    return [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+
+
+class PointTree:
+    """An R-tree of two levels over points, packed in order of size."""
+
+    def __init__(self, sizes: np.ndarray, counts: np.ndarray):
+        self.sizes, self.counts = sizes, counts
+        order = np.argsort(sizes, kind="stable")
+        self.leaves = [order[i : i + LEAF] for i in range(0, len(order), LEAF)]
+        self.corners = np.array([counts[leaf].max(axis=0) for leaf in self.leaves])
+        self.smallest = np.array([sizes[leaf[0]] for leaf in self.leaves])
+        self.largest = np.array([sizes[leaf[-1]] for leaf in self.leaves])
+
+    def near(self, point: int) -> np.ndarray:
+        """All points that may link with ``point``, itself included."""
+        size, count = self.sizes[point], self.counts[point]
+        reach = 9 * np.minimum(self.corners, count).sum(axis=1) >= 4 * (self.smallest + size)
+        reach &= (4 * self.smallest <= 5 * size) & (4 * size <= 5 * self.largest)
+        inside = np.concatenate([self.leaves[i] for i in np.flatnonzero(reach)])
+        shared = np.minimum(self.counts[inside], count).sum(axis=1)
+        return inside[9 * shared >= 4 * (self.sizes[inside] + size)]
+
+
+def pairs_with_centres(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) among ``members`` (part, doc_id, n_shingles, counts), a being a centre.
+
+    The smallest doc_id of a part is its first centre; the next is the smallest that no centre
+    reached so far.
+    """
+
+    def run(batches):
+        for table in whole_parts(batches):
+            ids, sizes, counts = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy(), points_of(table)
+            a, b = [], []
+            cuts = cuts_of(table.column("part").to_numpy())
+            for start, end in zip(cuts, cuts[1:]):
+                tree = PointTree(sizes[start:end], counts[start:end])
+                free = np.ones(end - start, bool)
+                for centre in np.argsort(ids[start:end], kind="stable"):
+                    if free[centre]:
+                        near = tree.near(centre)
+                        near = near[free[near] & (near != centre)]
+                        free[near] = free[centre] = False
+                        a.append(np.full(len(near), ids[start + centre]))
+                        b.append(ids[start + near])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], ["a", "b"])
+
+    in_parts = members.select("part", "doc_id", "n_shingles", "counts").repartition("part").sortWithinPartitions("part")
+    return in_parts.mapInArrow(run, "a long, b long").distinct()
 
 
 def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -108,10 +197,8 @@ def tree_pairs(sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray) -> Ite
 
     A shared part of 80 % of the joint set is 4/9 of the two sizes together.
     """
-    order = np.argsort(sizes, kind="stable")
-    leaves = [order[i : i + LEAF] for i in range(0, len(order), LEAF)]
-    corners = np.array([counts[leaf].max(axis=0) for leaf in leaves])
-    smallest = np.array([sizes[leaf[0]] for leaf in leaves])
+    tree = PointTree(sizes, counts)
+    leaves, corners, smallest = tree.leaves, tree.corners, tree.smallest
     for i, leaf in enumerate(leaves):
         reach = 9 * np.minimum(corners[i], corners[i:]).sum(axis=1) >= 4 * (smallest[i] + smallest[i:])
         reach &= 4 * smallest[i:] <= 5 * sizes[leaf[-1]]
@@ -169,24 +256,15 @@ def pairs_across_groups(members: DataFrame, most: int) -> DataFrame:
     """
 
     def run(batches):
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-            part = table.column("part").to_numpy()
-            last = int(np.searchsorted(part, part[-1])) if len(part) else 0
-            rest = table.slice(last)  # the last part may go on in the next batch
-            yield from pairs_of(table.slice(0, last))
-        if rest is not None:
-            yield from pairs_of(rest)
+        for table in whole_parts(batches):
+            yield from pairs_of(table)
 
     def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not table.num_rows:
-            return
         names = ("part", "block", "cell", "doc_id", "group", "n_shingles")
         part, block, cell, ids, groups, sizes = (table.column(c).to_numpy() for c in names)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<i4").reshape(-1, GROUPS)
+        counts = points_of(table)
         cells = pc.list_flatten(table.column("cells")).to_numpy().reshape(-1, CELLS)
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        cuts = cuts_of(part)
         for start, end in zip(cuts, cuts[1:]):
             here = slice(start, end)
             two_blocks = (block[here] != block[start]).any()
@@ -235,40 +313,34 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = usable.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
 
-    in_cell = Window.partitionBy("cell")
-    shared = (
-        firsts.select(F.explode("cells").alias("cell"), "doc_id", "n_shingles")
-        .withColumns({"leader": F.min(F.struct("doc_id", "n_shingles")).over(in_cell), "n": F.count("*").over(in_cell)})
-        .where("n > 1")
-        .drop("n")
-    )
-    shared.write.parquet(f"{folder}/cells")
+    entered = firsts.select(F.posexplode("cells").alias("order", "cell"), "doc_id", "n_shingles")
+    several = entered.groupBy("cell").agg(F.count("*").alias("n_in_cell"), F.min("doc_id").alias("leader")).where("n_in_cell > 1")
+    entered.join(several, "cell").write.parquet(f"{folder}/cells")
     shared = spark.read.parquet(f"{folder}/cells")
-    near_in_size = "5 * least(n_shingles, leader.n_shingles) >= 4 * greatest(n_shingles, leader.n_shingles)"
-    stars = shared.where(f"doc_id != leader.doc_id and {near_in_size}")
-    links = verified(stars.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), docs)
-    links.write.parquet(f"{folder}/links/step=1")
+
+    # a large cell is searched in parts, each with the cell's smallest doc_id as first centre
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_in_cell") / BLOCK_MEMBERS))
+    parts = shared.where(F.col("order") < FIRST_CELLS).select(F.xxhash64("cell", block).alias("part"), "doc_id", "leader")
+    parts = parts.select("part", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    stars = pairs_with_centres(parts.join(firsts.select("doc_id", "n_shingles", "counts"), "doc_id"))
+    verified(spark, stars, docs, f"{folder}/pairs/step=1").write.parquet(f"{folder}/links/step=1")
     step, most = 1, 1
     while True:
         groups = component_ids(spark.read.parquet(f"{folder}/links").select("a", "b")).withColumnRenamed("node", "doc_id")
         if shared is None:
             break
         step += 1
-        members = (
-            shared.select("cell", "doc_id", "n_shingles")
-            .join(groups, "doc_id", "left")
-            .withColumn("group", F.coalesce("component", "doc_id"))
-            .withColumn("mixed", F.min("group").over(in_cell) != F.max("group").over(in_cell))
-            .withColumn("n_in_cell", F.count("*").over(in_cell))
-            .where("mixed")
-            .select("cell", "n_in_cell", "doc_id", "group", "n_shingles")
-        )
+        members = shared.select("cell", "n_in_cell", "doc_id", "n_shingles").join(groups, "doc_id", "left")
+        members = members.select("cell", "n_in_cell", "doc_id", F.coalesce("component", "doc_id").alias("group"), "n_shingles")
+        mixed = members.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        members = members.join(mixed.select("cell"), "cell", "left_semi")
         members.write.parquet(f"{folder}/members/step={step}")
         members = parts_of_cells(spark.read.parquet(f"{folder}/members/step={step}"))
         pairs = pairs_across_groups(members.join(firsts.select("doc_id", "counts", "cells"), "doc_id"), most)
-        pairs.write.parquet(f"{folder}/pairs/step={step}")
-        pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
-        verified(pairs.select("a", "b").distinct(), docs).write.parquet(f"{folder}/links/step={step}")
+        pairs.write.parquet(f"{folder}/found/step={step}")
+        pairs = spark.read.parquet(f"{folder}/found/step={step}")
+        linked = verified(spark, pairs.select("a", "b").distinct(), docs, f"{folder}/pairs/step={step}")
+        linked.write.parquet(f"{folder}/links/step={step}")
         unfinished = pairs.where("unfinished is not null").select(F.col("unfinished").alias("cell")).distinct()
         shared = None if unfinished.isEmpty() else shared.join(unfinished, "cell", "left_semi")
         most *= MORE_PAIRS
