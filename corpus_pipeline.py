@@ -7,6 +7,7 @@ lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,22 +27,34 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.where(quality_rules.passes(quality_rules.POLICIES["v2"])).select("row.*")
 
 
+def in_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` as rows of files, each with a place of its own; written to ``folder`` if they aren't yet."""
+    try:
+        docs.select("_metadata.row_index")
+        return docs
+    except AnalysisException:
+        docs.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest doc_id.
 
-    A doc_id may repeat or be null, so rows are told apart by a key of their own. It is written
-    with them, as a repeated task could number them anew.
+    A doc_id may repeat or be null, so rows are told apart by a hash of their place in the files.
     """
     folder = scratch_dir(spark, "near-duplicates")
-    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
-    keyed.write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
+    docs = in_files(spark, docs, f"{folder}/rows")
+    key = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    texts = docs.select(key.alias("doc_id"), "text")
     groups = jaccard_join.near_duplicate_groups(spark, texts, folder).select(F.col("doc_id").alias("key"), "component_id")
-    ids = rows.select("key", F.col("row.doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
-    kept = ids.join(groups, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    ids = docs.select(key.alias("key"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    grouped = ids.join(groups, "key").withColumn("order", order)
+    first = grouped.groupBy("component_id").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # the rows to drop are the fewer ones; written, they can be sent to the texts and not the texts to them
+    grouped.join(first, "component_id").where("order != first").select("key").write.parquet(f"{folder}/dropped")
+    dropped = spark.read.parquet(f"{folder}/dropped")
+    return docs.withColumn("_key", key).join(dropped, F.col("_key") == F.col("key"), "left_anti").drop("_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
