@@ -35,6 +35,8 @@ from fleetlens.llm.shingles import mixed, shingle_sets
 GROUPS = 256
 CELLS, ORDERS_A_CELL = 30, 3
 LEAF = 32
+#: Text taken apart at a time; its hashes and their sums take ten times as much.
+SLICE_BYTES = 2_000_000
 #: Cells of the first search.
 FIRST_CELLS = 3
 #: Members (about) of a block; a cell with more is searched as pairs of blocks.
@@ -62,7 +64,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest binary, counts binary, cells array<bigint>"
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"))
             full = [s for s in sets if len(s)]
             names = iter(cells_of(full).tolist() if full else ())
@@ -98,7 +100,7 @@ def verified(spark: SparkSession, pairs: DataFrame, docs: DataFrame, folder: str
 
     def run(batches):
         hub, known = None, []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             coded = pc.fill_null(batch.column("text"), "").dictionary_encode()
             once = shingle_sets(coded.dictionary)
             linked = []
