@@ -19,18 +19,33 @@ TICK_FIELDS = (
     ("task_state", "string"), ("current_edge", "string"), ("goal_node", "string"),
 )
 
+# Fields of an alert message; each kind of alert fills its own.
+ALERT_FIELDS = (
+    ("type", "string"), ("ts", "integer"), ("robot_id", "string"), ("run_id", "string"), ("threshold_reasons", "strings"),
+    ("if_anomaly", "small integer"), ("motor_temp", "number"), ("motor_current", "number"), ("battery_pct", "number"),
+    ("window_start", "string"), ("window_end", "string"), ("min_dist", "number"), ("max_dist", "number"),
+    ("stall_duration_s", "number"), ("n_msgs", "integer"), ("current_edge", "string"), ("robots", "strings"),
+    ("channel", "string"), ("current_value", "number"), ("critical_threshold", "number"), ("lead_time_s", "number"),
+    ("n_crossings", "small integer"),
+)
+RECORD_COLUMNS = ("topic", "partition", "offset", "key", "value", "broker_ts")
+_COLUMN_TYPES = {"integer": "bigint", "small integer": "int", "number": "double", "string": "string", "strings": "array<string>"}
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parsed(value: Column) -> Column:
     """The value as a VARIANT, or null when it is not one JSON value.
 
-    The parser stops at the end of the first value and ignores what follows. As the first item
-    of a list that must end with a zero, a value with anything behind it shows.
+    The parser stops at the end of the first value and ignores what follows. So the value is put
+    into a list twice, before a zero and behind one: text that closes the list by itself loses the
+    zero behind it or shows a third item.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
-    alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.try_variant_get(items, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+    before = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    behind = F.try_parse_json(F.concat(F.lit("[0,"), value, F.lit("]")))
+    alone = (F.try_variant_get(before, "$[1]", "int") == 0) & F.try_variant_get(before, "$[2]", "variant").isNull()
+    alone = alone & behind.isNotNull() & F.try_variant_get(behind, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(before, "$[0]", "variant"))
 
 
 def json_kind(v: Column, field: str) -> Column:
@@ -41,19 +56,22 @@ def json_kind(v: Column, field: str) -> Column:
 
 
 def has_kind(kind_col: Column, kind: str) -> Column:
-    if kind == "integer":
+    if kind in ("integer", "small integer"):
         return kind_col.isin(*_INTEGER_TYPES)
     if kind == "number":
         return kind_col.isin(*_INTEGER_TYPES) | kind_col.startswith("DECIMAL") | kind_col.isin("DOUBLE", "FLOAT")
     if kind == "string":
         return kind_col == "STRING"
+    if kind == "strings":
+        return kind_col.isin("ARRAY<STRING>", "ARRAY<VOID>")
     raise ValueError(kind)
 
 
 def typed_field(v: Column, field: str, kind: str) -> Column:
-    """The field cast to its column type when its JSON type is right, else null."""
-    target = {"integer": "bigint", "number": "double", "string": "string"}[kind]
-    return F.when(has_kind(json_kind(v, field), kind), F.try_variant_get(v, f"$.{field}", target))
+    """The field cast to its column type when its JSON type is right and it fits, else null."""
+    value = F.when(has_kind(json_kind(v, field), kind), F.try_variant_get(v, f"$.{field}", _COLUMN_TYPES[kind]))
+    # the type of a list says nothing about nulls in it
+    return F.when(~F.exists(value, lambda item: item.isNull()), value) if kind == "strings" else value
 
 
 def is_object(v: Column) -> Column:
@@ -82,23 +100,36 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_ticks(records: DataFrame, topic: str = "telemetry") -> tuple[DataFrame, DataFrame]:
-    """Typed ticks of one topic and the quarantined records that could not be decoded.
+def with_fields(records: DataFrame, fields: tuple[tuple[str, str], ...], required: tuple[str, ...]) -> DataFrame:
+    """``records`` as ``record`` with typed ``fields`` and ``ok``: the value is a JSON object that
+    has all ``required`` fields. Every other field takes the JSON value of the same name when its
+    type is right (integers are accepted for doubles), else null."""
+    d = records.select(F.struct(*RECORD_COLUMNS).alias("record"), parsed(F.col("value")).alias("_v"))
+    d = d.select("record", is_object(F.col("_v")).alias("_object"), *[typed_field(F.col("_v"), *f).alias(f[0]) for f in fields])
+    ok = F.col("_object")
+    for name in required:
+        ok = ok & F.col(name).isNotNull()
+    return d.withColumn("ok", ok).drop("_object")
 
-    A record is a tick when its value is a JSON object with an integer ``ts`` and a text
-    ``robot_id``. Every other field takes the JSON value of the same name when its type is
-    right (integers are accepted for doubles), else null.
-    """
-    v = parsed(F.col("value"))
-    d = records.filter(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "key", "value", "broker_ts", v.alias("_v")
-    )
-    cols = [typed_field(F.col("_v"), name, kind).alias(name) for name, kind in TICK_FIELDS]
-    typed = d.select("topic", "partition", "offset", "key", "value", "broker_ts", is_object(F.col("_v")).alias("_obj"), *cols)
-    good = F.col("_obj") & F.col("ts").isNotNull() & F.col("robot_id").isNotNull()
-    ticks = typed.filter(good).select("partition", "offset", *[n for n, _ in TICK_FIELDS])
-    bad = typed.filter(~good).select("topic", "partition", "offset", "key", "value", "broker_ts")
-    return ticks, bad
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good rows with their partition and offset, and the records of the others."""
+    fields = [c for c in decoded.columns if c not in ("record", "ok")]
+    return decoded.where("ok").select("record.partition", "record.offset", *fields), decoded.where("not ok").select("record.*")
+
+
+def decoded_ticks(records: DataFrame, topic: str = "telemetry") -> DataFrame:
+    return with_fields(records.filter(F.col("topic") == topic), TICK_FIELDS, ("ts", "robot_id"))
+
+
+def decoded_alerts(records: DataFrame, topic: str = "anomalies") -> DataFrame:
+    return with_fields(records.filter(F.col("topic") == topic), ALERT_FIELDS, ("type",))
+
+
+def decode_ticks(records: DataFrame, topic: str = "telemetry") -> tuple[DataFrame, DataFrame]:
+    """Typed ticks of one topic and the records of it that are none: a tick is a JSON object with
+    an integer ``ts`` and a text ``robot_id``."""
+    return split_decoded(decoded_ticks(records, topic))
 
 
 def encode_messages(df: DataFrame, key: str | None = "robot_id") -> DataFrame:

@@ -48,7 +48,7 @@ def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "appen
     q.awaitTermination()
 
 
-def _watermark_ms(spark: SparkSession, checkpoint: str) -> int:
+def watermark_ms(spark: SparkSession, checkpoint: str) -> int:
     """The watermark of the last micro-batch that the checkpoint records."""
     marks = spark.read.text(f"{checkpoint}/offsets").select(
         F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("ms")
@@ -56,7 +56,7 @@ def _watermark_ms(spark: SparkSession, checkpoint: str) -> int:
     return marks.agg(F.max("ms")).first()[0] or 0
 
 
-class _SavedState:
+class SavedState:
     """A robot's saved state as its state function sees it once the input has ended: the
     watermark has passed every row, and nothing is stored any more."""
 
@@ -74,6 +74,9 @@ class _SavedState:
     def setTimeoutTimestamp(self, _) -> None:
         pass
 
+    def remove(self) -> None:
+        pass
+
 
 def _with_pending(spark: SparkSession, out_path: str, checkpoint: str, fn, schema: str) -> DataFrame:
     """The sink's rows and those that ``fn`` still makes of the rows buffered in state."""
@@ -81,7 +84,7 @@ def _with_pending(spark: SparkSession, out_path: str, checkpoint: str, fn, schem
     def finish(batches):
         for pdf in batches:
             for r in pdf.itertuples(index=False):
-                yield from fn((r.run_id, r.robot_id), [], _SavedState(r.saved))
+                yield from fn((r.run_id, r.robot_id), [], SavedState(r.saved))
 
     held = spark.read.format("statestore").load(checkpoint).select(
         "key.run_id", "key.robot_id", F.col("value.groupState.state").alias("saved")
@@ -120,7 +123,7 @@ def stream_deadlocks(
     )
     alerts = D.finish_deadlocks(groups)
     _run(alerts, out_path, checkpoint)
-    closed = _watermark_ms(spark, checkpoint)
+    closed = watermark_ms(spark, checkpoint)
     tail = spark.read.parquet(path).filter(F.col("ts") >= closed - 1000 * window_s)
     pending = D.detect_deadlocks(tail, window_s, slide_s).filter(F.col("window_end") > F.timestamp_millis(F.lit(closed)))
     return read_sink(spark, out_path, alerts).unionByName(pending)

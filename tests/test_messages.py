@@ -14,6 +14,7 @@ VALUES = {
     '{"robot_id": "R1"},{"robot_id": "R2"}': "malformed",
     '{"robot_id": "R1"}],[{"robot_id": "R2"}': "malformed",
     '{"robot_id": "R1"}junk}': "malformed",
+    '{"robot_id": "R1"},0]junk': "malformed",
     '{"robot_id": "R1"': "malformed",
     "[1]": "malformed",
     "\t\n": "empty",

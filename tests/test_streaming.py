@@ -125,4 +125,4 @@ def test_alerts_that_need_no_command_advance_the_watermark(spark, sf0001, tmp_pa
     newest = max(
         spark.read.parquet(f"{sf0001}/{name}.parquet").selectExpr("max(ts)").first()[0] for name in ("anomalies", "operator_actions")
     )
-    assert S._watermark_ms(spark, checkpoint) == newest - 30_000
+    assert S.watermark_ms(spark, checkpoint) == newest - 30_000
