@@ -170,6 +170,7 @@ def update_index(index: DataFrame | None, entries: DataFrame) -> DataFrame:
 
 def answer_rows(question_id: str, answer: DataFrame) -> DataFrame:
     """An answer table as (question_id, row_no, values): each row's values as text."""
+    answer = answer.toDF(*[f"c{i}" for i in range(len(answer.columns))])  # names may repeat
     vals = F.array(*[F.col(c).cast("string") for c in answer.columns])
     return answer.select(F.lit(question_id).alias("question_id"), vals.alias("values")).withColumn(
         "row_no", F.monotonically_increasing_id()
@@ -206,3 +207,20 @@ def accuracy(matches: DataFrame) -> DataFrame:
         F.count("*").alias("questions"), F.count_if("matched").alias("matched"),
         F.try_divide(F.count_if("matched").cast("double"), F.count("*")).alias("accuracy"),
     )
+
+
+def detection_under_load(trials: DataFrame, telemetry: DataFrame, anomalies: DataFrame, faults: DataFrame) -> DataFrame:
+    """Per load trial: the rate of its ticks, and its robots by whether they had a labelled fault
+    and whether a health alert named them."""
+    robots = telemetry.join(trials.select("run_id"), "run_id", "left_semi").groupBy("run_id", "robot_id").agg(F.count("*").alias("ticks"))
+    faulty = faults.select("run_id", "robot_id").distinct().withColumn("faulty", F.lit(True))
+    flagged = anomalies.where("type = 'health'").select("run_id", "robot_id").distinct().withColumn("flagged", F.lit(True))
+    keys = ["run_id", "robot_id"]
+    judged = robots.join(faulty, keys, "left").join(flagged, keys, "left").fillna(False, ["faulty", "flagged"])
+    counts = {"tp": "faulty and flagged", "fp": "flagged and not faulty", "fn": "faulty and not flagged", "tn": "not faulty and not flagged"}
+    per_run = judged.groupBy("run_id").agg(F.sum("ticks").alias("ticks"), *[F.count_if(F.expr(c)).alias(name) for name, c in counts.items()])
+    out = trials.join(per_run, "run_id", "left").fillna(0, ["ticks", *counts])
+    return out.select(
+        "run_id", "level", "robots", "target_rate", F.try_divide("ticks", "duration_s").alias("achieved_rate"), *counts,
+        F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"), F.try_divide("tp", F.col("tp") + F.col("fn")).alias("recall"),
+    )

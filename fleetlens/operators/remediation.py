@@ -182,3 +182,40 @@ def assign_reserves(
         *ROBOT_KEY, "ts", "reserve_robot_id",
         F.when(F.col("reserve_robot_id").isNotNull(), F.col("goal_sequence")).alias("goal_sequence"),
     )
+
+
+def remediation_report(
+    commands: DataFrame, actions: DataFrame, handed_over: DataFrame, telemetry: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Every command with its release, the departure for repair, the reserve that took over
+    (``handed_over``, from ``assign_reserves``) and the time out of service.
+
+    Both following events are running maxima backwards in time, so they are found however many
+    readings lie between and however many a robot has.
+    """
+    keys = list(ROBOT_KEY)
+    repair = nodes.where("kind = 'repair'").select(F.col("id").alias("goal_node"))
+    heading = telemetry.where("ts is not null").join(repair, "goal_node", "left_semi").select(*keys, "ts").distinct()
+    # among actions of one instant, decommission counts
+    released = actions.groupBy(*keys, "ts").agg(F.max_by("action", F.struct(F.col("action") == "decommission", "action")).alias("action"))
+    events = (
+        commands.select(*keys, "ts", "command")
+        .unionByName(released.withColumn("release", F.struct((-F.col("ts")).alias("back"), "action")), allowMissingColumns=True)
+        .unionByName(heading.withColumn("heading", -F.col("ts")), allowMissingColumns=True)
+        .withColumns({"back": -F.col("ts"), "is_command": F.col("command").isNotNull().cast("int")})
+    )
+    # the nearest event is the last one met, as times only fall
+    nearest = {"next_release": ("max", F.col("release")), "next_heading": ("max", F.col("heading"))}
+    rows = keyed_running(events, keys, ["back", "is_command"], nearest, peers=True).where("is_command = 1")
+    released_ts, heading_ts = -F.col("next_release.back"), -F.col("next_heading")
+    left = (F.col("command") == "go_to_repair") & (heading_ts <= F.coalesce(released_ts, heading_ts))
+    rows = rows.select(
+        *keys, "ts", "command", F.when(left, heading_ts).alias("repair_ts"), released_ts.alias("released_ts"),
+        F.col("next_release.action").alias("released_by"),
+    )
+    taken = handed_over.select(*[F.col(c).alias(f"_{c}") for c in (*keys, "ts")], "reserve_robot_id").distinct()
+    same = F.col("run_id").eqNullSafe(F.col("_run_id")) & (F.col("robot_id") == F.col("_robot_id")) & (F.col("ts") == F.col("_ts"))
+    return rows.join(taken, same, "left").select(
+        *keys, "ts", "command", "repair_ts", "reserve_robot_id", "released_ts", "released_by",
+        ((F.col("released_ts") - F.col("ts")) / 1000.0).alias("out_of_service_s"),
+    )

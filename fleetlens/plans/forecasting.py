@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import backtest as BT
 from fleetlens.operators import forecast as FC
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, scratch_dir
 
 _CHANNEL_ROWS = """
 cr AS (SELECT run_id, robot_id, ts, 'motor_temp' AS channel, motor_temp AS value FROM telemetry
@@ -152,3 +153,14 @@ def append_nonempty(df: DataFrame, path: str) -> None:
     if not df.isEmpty():
         df.write.mode("append").parquet(path)
     df.unpersist()
+
+
+def backtest_forecasts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every forecast that the history of each run would have given, and when the channel really
+    became critical. The rows and the errors per channel (CSV) are stored under ``out_path``."""
+    out_path = out_path or scratch_dir(spark, "backtest")
+    tested = BT.backtest(spark, Tables(spark, tables_dir).telemetry, scratch_dir(spark, "backtest-sums"))
+    tested.write.parquet(f"{out_path}/forecasts")
+    tested = spark.read.parquet(f"{out_path}/forecasts")
+    BT.errors_by_channel(tested).coalesce(1).write.option("header", True).csv(f"{out_path}/errors")
+    return tested

@@ -6,10 +6,13 @@ plain SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.operators import evaluation as EV
 from fleetlens.operators import history as H
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, read_sink, scratch_dir
 
 _CLEAN_TEMP = "CASE WHEN isnan(motor_temp) THEN NULL ELSE motor_temp END"
 _CLEAN_CURRENT = "CASE WHEN isnan(motor_current) THEN NULL ELSE motor_current END"
@@ -199,14 +202,64 @@ DEFAULT_QUESTION = (
 def query_history(
     spark: SparkSession, tables_dir: str, sql: str = DEFAULT_QUESTION, limit: int | None = 500
 ) -> DataFrame:
-    """Run one trusted caller's SELECT over the four history tables, capped at ``limit`` rows
-    (None: all).
+    """Run one query over the four history tables, capped at ``limit`` rows (None: all).
 
-    The views are refreshed on every call so newly archived files are seen. The row cap is
-    part of the service: it bounds what a caller can pull back to the Spark driver.
+    The text is read as a subquery, where only a query can stand: a statement that would create or
+    change anything fails before it runs. The views are refreshed on every call so newly archived
+    files are seen. The row cap is part of the service: it bounds what a caller can pull back to the
+    Spark driver.
     """
     t = Tables(spark, tables_dir)
     for name in HISTORY_VIEWS:
         t.read(name).createOrReplaceTempView(name)
-    answer = spark.sql(sql)
+    answer = spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)")
     return answer if limit is None else answer.limit(limit)
+
+
+#: The questions that stored answers are about, each with the job that answers it.
+QUESTIONS = {
+    job.__name__: job
+    for job in (
+        message_count, robot_count, avg_temp_by_robot, anomalies_by_type, health_alert_count, unhealthy_robot_count,
+        faults_by_type, faults_by_robot, avg_fault_duration, most_urgent_prediction, predicted_robot_count,
+        avg_value_by_channel, livelock_count, deadlock_count, busiest_robot, top_fault_type, temp_breach_count,
+        current_breach_count, imminent_prediction_count, faults_with_avg_temp, fleet_avg_current, fault_type_count,
+        low_battery_readings, breaches_by_robot, thermal_fault_params, deadlocks_on_edge, prediction_sample,
+    )
+}
+
+
+def answer_verdicts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Per row of ``generated_sql``: whether the text's result holds the rows of the job that answers
+    the question, and why it gave none: (answer_id, question_id, matched, error).
+
+    Each different text runs once. Its rows are written under ``folder``, so one that fails while it
+    runs costs only its own answer.
+    """
+    answers = Tables(spark, tables_dir).generated_sql
+    texts = answers.where("sql is not null").select("question_id", "sql").distinct().collect()  # one row per text, a fixed set
+    errors = []
+    for question in sorted({r["question_id"] for r in texts} & set(QUESTIONS)):
+        EV.answer_rows(question, QUESTIONS[question](spark, tables_dir)).write.mode("append").parquet(f"{folder}/expected")
+    for number, (question, sql) in enumerate(sorted(texts)):
+        key = f"{question}/{number}"
+        try:
+            EV.answer_rows(key, query_history(spark, tables_dir, sql, limit=None)).write.parquet(f"{folder}/given/answer={number}")
+            errors.append((question, sql, key, None))
+        except PySparkException as exc:
+            errors.append((question, sql, key, exc.getCondition() or "failed"))
+    outcome = spark.createDataFrame(errors, "question_id string, sql string, key string, error string")
+    row = "question_id string, values array<string>, row_no long"
+    expected, given = (read_sink(spark, f"{folder}/{side}", spark.createDataFrame([], row)) for side in ("expected", "given"))
+    asked = outcome.where("error is null").select("key", "question_id").join(expected, "question_id").drop("question_id")
+    matches = EV.answers_match(asked.withColumnRenamed("key", "question_id"), given.drop("answer")).withColumnRenamed("question_id", "key")
+    judged = outcome.join(matches, "key", "left")
+    return answers.select("answer_id", "question_id", "sql").join(judged, ["question_id", "sql"], "left").select(
+        "answer_id", "question_id", F.coalesce(F.col("error").isNull() & F.col("matched"), F.lit(False)).alias("matched"),
+        F.when(F.col("sql").isNull(), "no answer").otherwise(F.col("error")).alias("error"),
+    )
+
+
+def question_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of stored answers that match: questions asked, matched, accuracy."""
+    return EV.accuracy(answer_verdicts(spark, tables_dir, scratch_dir(spark, "answers")))

@@ -51,3 +51,11 @@ def assign_reserves(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     commands = RE.remediation_commands(t.anomalies, t.operator_actions)
     return RE.assign_reserves(commands, t.operator_actions, t.fleet_roster, t.missions, t.telemetry)
+
+
+def remediation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every remediation from its command to the robot's release."""
+    t = Tables(spark, tables_dir)
+    commands = RE.remediation_commands(t.anomalies, t.operator_actions)
+    handed_over = RE.assign_reserves(commands, t.operator_actions, t.fleet_roster, t.missions, t.telemetry)
+    return RE.remediation_report(commands, t.operator_actions, handed_over, t.telemetry, t.road_nodes)

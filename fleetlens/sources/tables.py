@@ -26,6 +26,8 @@ TABLE_NAMES = (
     "load_trials",
     "road_nodes",
     "road_edges",
+    "power_feed",
+    "generated_sql",
 )
 
 
@@ -80,6 +82,16 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df.select(*cols)
 
 
+def read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """What a job has written to ``path`` so far, with the columns of ``like``; maybe nothing."""
+    try:
+        return spark.read.schema(like.schema).parquet(path)
+    except Exception as exc:  # the sink holds no files yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], like.schema)
+        raise
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A name for a new folder under the shared checkpoint folder; runs never share one."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import fleet as FL
 from fleetlens.sources import messages as MS
-from fleetlens.sources.tables import Tables, scratch_dir
-from fleetlens.streaming.detectors import read_sink, tick_stream, watermark_ms
+from fleetlens.sources.tables import Tables, read_sink, scratch_dir
+from fleetlens.streaming.detectors import tick_stream, watermark_ms
 
 
 def archive_topics(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import detect as D
-from fleetlens.sources.tables import Tables, scratch_dir
+from fleetlens.sources.tables import Tables, read_sink, scratch_dir
 
 
 def tick_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -93,15 +93,6 @@ def _with_pending(spark: SparkSession, out_path: str, checkpoint: str, fn, schem
     return spark.read.schema(schema).parquet(out_path).unionByName(pending)
 
 
-def read_sink(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except Exception as exc:  # the sink holds no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], like.schema)
-        raise
-
-
 def stream_deadlocks(
     spark: SparkSession,
     tables_dir: str,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.rules import threshold_reasons
 from fleetlens.operators.health import FEED_COLUMNS, HEALTH_COLUMNS
 from fleetlens.plans import outliers
-from fleetlens.sources.tables import Tables, scratch_dir
-from fleetlens.streaming.detectors import read_sink, tick_stream
+from fleetlens.sources.tables import Tables, read_sink, scratch_dir
+from fleetlens.streaming.detectors import tick_stream
 
 
 def monitor_health(

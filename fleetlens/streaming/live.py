@@ -21,7 +21,7 @@ from fleetlens.operators import graph as G
 from fleetlens.operators import health as HE
 from fleetlens.plans.detection import ANOMALY_COLUMNS, unify_anomalies
 from fleetlens.sources import messages as MS
-from fleetlens.sources.tables import Tables, ensure_checkpoint_dir, scratch_dir
+from fleetlens.sources.tables import Tables, ensure_checkpoint_dir, read_sink, scratch_dir
 from fleetlens.streaming import detectors as S
 
 TICK_COLUMNS = [name for name, _ in MS.TICK_FIELDS]
@@ -215,4 +215,4 @@ def live_detection(
     held = spark.read.format("statestore").load(checkpoint).select("key.*", F.col("value.groupState.state").alias("saved"))
     pending = unify_anomalies(to_timestamps(held.where("saved is not null").mapInPandas(finish, ALERT_OUT)))
     like = spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in ANOMALY_COLUMNS))
-    return S.read_sink(spark, f"{out_path}/alerts", like).select(*like.columns).unionByName(pending)
+    return read_sink(spark, f"{out_path}/alerts", like).select(*like.columns).unionByName(pending)

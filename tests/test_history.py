@@ -1,6 +1,8 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetlens.plans import history as P
+from fleetlens.sources.tables import scratch_dir
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -51,3 +53,19 @@ def test_history_on_odd_rows(spark):
 def test_query_history_caps_rows(spark, sf001):
     df = P.query_history(spark, sf001, "SELECT * FROM telemetry")
     assert df.count() == 500
+
+
+def test_only_queries_run(spark, sf0001):
+    assert P.query_history(spark, sf0001, "WITH t AS (SELECT 1 AS a) SELECT a, a FROM t -- note\n;").collect() == [(1, 1)]
+    for text in ("CREATE OR REPLACE TEMP VIEW telemetry AS SELECT 1", "DROP TABLE telemetry", "SET x = 1", "INSERT INTO telemetry SELECT 1"):
+        with pytest.raises(PySparkException):
+            P.query_history(spark, sf0001, text)
+
+
+def test_every_stored_answer_is_judged(spark, sf0001):
+    verdicts = P.answer_verdicts(spark, sf0001, scratch_dir(spark, "test")).collect()
+    answers = {r.answer_id: r for r in spark.read.parquet(f"{sf0001}/generated_sql.parquet").collect()}
+    assert sorted(v.answer_id for v in verdicts) == sorted(answers)
+    matched = {answers[v.answer_id].sql for v in verdicts if v.matched}
+    assert "SELECT COUNT(*) AS n FROM telemetry" in matched and len(matched) > 10
+    assert all(not v.matched for v in verdicts if v.error)
