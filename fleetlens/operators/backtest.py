@@ -87,9 +87,10 @@ def passes(buckets: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     rows = rows.withColumns(
         {"before": F.lag(point).over(in_time), "behind": F.lead(point).over(in_time), "seen_from": seen_from, "seen_until": seen_until}
     )
+    rows = rows.withColumn("next_from", F.lead("seen_from").over(in_time))
     low = F.greatest("seen_from", origin, F.col("start") + PASS_MS)
     high = F.least(
-        F.lead("seen_from").over(in_time) - 1, origin + chunk_ms - 1, "end",
+        F.col("next_from") - 1, origin + chunk_ms - 1, "end",
         F.col("bucket") + F.col("cut") + LOOKBACK_MS - (MIN_BUCKETS - 1) * BUCKET_MS,
     )
     k_low, k_high = F.ceil((low - F.col("start")) / PASS_MS), F.floor((high - F.col("start")) / PASS_MS)
@@ -129,14 +130,15 @@ def forecasts(found: DataFrame) -> DataFrame:
     # seconds since the first bucket are 0, 5, 10, ...
     x_sum = STEP_S * F.col("n") * (F.col("n") - 1) / 2
     xx_sum = STEP_S**2 * F.col("n") * (F.col("n") - 1) * (2 * F.col("n") - 1) / 6
-    slope = (F.col("n") * F.col("xy_sum") - x_sum * F.col("y_sum")) / (F.col("n") * xx_sum - x_sum * x_sum)
+    # Spark may divide before it leaves out too short series, hence try_divide
+    slope = F.try_divide(F.col("n") * F.col("xy_sum") - x_sum * F.col("y_sum"), F.col("n") * xx_sum - x_sum * x_sum)
     rows = rows.withColumn("slope", slope).withColumn("intercept", (F.col("y_sum") - F.col("slope") * x_sum) / F.col("n"))
 
     critical = _by_channel({c: v[0] for c, v in CRITICAL.items()})
     gate = _by_channel({c: v[2] for c, v in CRITICAL.items()})
-    per_minute = (b - a) / ((last["bucket"] - first["bucket"]) / 60_000)
+    per_minute = F.try_divide(b - a, (last["bucket"] - first["bucket"]) / 60_000)
     trending = F.when(gate > 0, (per_minute >= gate) & (F.col("slope") > 0)).otherwise((per_minute <= gate) & (F.col("slope") < 0))
-    rows = rows.where(trending).withColumn("t", (critical - F.col("intercept")) / F.col("slope")).where(F.col("t").between(0, HORIZON_S))
+    rows = rows.where(trending).withColumn("t", F.try_divide(critical - F.col("intercept"), F.col("slope"))).where(F.col("t").between(0, HORIZON_S))
     crossing = first["bucket"] + F.round(F.col("t") * 1000, 6).cast("long")
     return rows.select(*SERIES, F.col("now").alias("predicted_at_ts"), crossing.alias("predicted_crossing_ts")).withColumn(
         "lead_time_s", (F.col("predicted_crossing_ts") - F.col("predicted_at_ts")) / 1000.0
