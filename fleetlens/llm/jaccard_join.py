@@ -326,13 +326,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
     parts = parts.select("part", F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     stars = pairs_with_centres(parts.join(firsts.select("doc_id", "n_shingles", "counts"), "doc_id"))
     verified(spark, stars, docs, f"{folder}/pairs/step=1").write.parquet(f"{folder}/links/step=1")
+    groups = component_ids(spark.read.parquet(f"{folder}/links/step=1"))
     step, most = 1, 1
-    while True:
-        groups = component_ids(spark.read.parquet(f"{folder}/links").select("a", "b")).withColumnRenamed("node", "doc_id")
-        if shared is None:
-            break
+    while shared is not None:
         step += 1
-        members = shared.select("cell", "n_in_cell", "doc_id", "n_shingles").join(groups, "doc_id", "left")
+        of_doc = groups.withColumnRenamed("node", "doc_id")
+        members = shared.select("cell", "n_in_cell", "doc_id", "n_shingles").join(of_doc, "doc_id", "left")
         members = members.select("cell", "n_in_cell", "doc_id", F.coalesce("component", "doc_id").alias("group"), "n_shingles")
         mixed = members.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
         members = members.join(mixed.select("cell"), "cell", "left_semi")
@@ -343,10 +342,13 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
         pairs = spark.read.parquet(f"{folder}/found/step={step}")
         linked = verified(spark, pairs.select("a", "b").distinct(), docs, f"{folder}/pairs/step={step}")
         linked.write.parquet(f"{folder}/links/step={step}")
+        linked = spark.read.parquet(f"{folder}/links/step={step}")
+        if not linked.isEmpty():  # the groups so far stand for the links that made them
+            groups = component_ids(groups.toDF("a", "b").unionByName(linked))
         unfinished = pairs.where("unfinished is not null").select(F.col("unfinished").alias("cell")).distinct()
         shared = None if unfinished.isEmpty() else shared.join(unfinished, "cell", "left_semi")
         most *= MORE_PAIRS
-    groups = groups.withColumnRenamed("doc_id", "first_id")
+    groups = groups.withColumnRenamed("node", "first_id")
 
     to_group = classes.join(groups, "first_id", "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id")

@@ -22,6 +22,8 @@ from fleetlens.llm.common import slices
 from fleetlens.llm.token_codec import load_codec
 
 GROUP_TOKENS = 4_000_000
+#: Text encoded at a time.
+SLICE_BYTES = 4_000_000
 
 
 def sequence_sizes(total: int, capacity: int) -> list[int]:
@@ -115,7 +117,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             new = [x + end for x in codec.encode(batch.column("text"))]
             keys += batch.column("doc_id").to_pylist()
             ids += new
