@@ -162,7 +162,9 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame
                 best = totals.argmin(axis=1)
                 least = totals.min(axis=1)
                 second = np.partition(totals, 1, axis=1)[:, 1] if len(parser.langs) > 1 else np.full(len(totals), np.inf)
-                has_letters = least > 0
+                # combining marks alone, as in some emoji, are no words of a language
+                lettered = pc.match_substring_regex(batch.column("text"), r"\p{L}")
+                has_letters = (least > 0) & pc.fill_null(lettered, False).to_numpy(zero_copy_only=False)
                 score = np.where(has_letters, 1 - least / np.maximum(second, 1), 0.0)
                 best = np.where(has_letters, best, len(parser.langs))
             else:

@@ -321,3 +321,10 @@ def test_empty_tables(spark):
         language_id.identify(docs, language_id.learn(docs.withColumn("lang", F.lit("xa")))),
     ):
         assert out.count() == 0
+
+
+def test_marks_without_letters_have_no_language(spark):
+    samples = (("aa", "one two three four"), ("bb", "eins zwei drei vier"))
+    texts = ["12 \u2764\ufe0f", "1\ufe0f\u20e3", None, "two e\u0301"]
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(documents(spark, texts), samples).collect()}
+    assert found == {0: "und", 1: "und", 2: "und", 3: "aa"}
