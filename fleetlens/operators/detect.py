@@ -1,14 +1,16 @@
 """Batch detectors: deadlocks, early warnings and livelocks over archived ticks.
 
 None of them partitions by robot alone, since one robot may hold a large share of all
-ticks. Early warnings and livelocks split each robot into hour chunks whose windows see
-the last 90 s of the chunk before (``with_halo``), and episode or run numbers are running
-counts carried across chunks (``keyed_running``).
+ticks. Early warnings and livelocks split each robot into hour chunks that also see the
+last ticks of the chunk before (``with_halo``). What goes on across chunks is carried
+through one short row for each chunk.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,99 +142,150 @@ CHECK_MS = 10_000
 MIN_PROGRESS_M = 0.5
 CONFIRM_MS = 60_000
 
-_CHECKPOINT_SCHEMA = (
-    "run_id string, robot_id string, ts long, kind string, d double, stalled boolean, anchor_ts long"
-)
+_CHUNK = ["_run", "robot_id", "_chunk"]
 
 
-def progress_rows(dist_to_goal: DataFrame) -> DataFrame:
-    """One row per robot key and instant with its distance to goal ``d``, state and goal:
-    null distances dropped, the smallest distance kept per instant."""
-    d = dist_to_goal.filter(F.col("d").isNotNull())
-    return d.groupBy(*ROBOT_KEY, "ts").agg(F.min(F.struct("d", "task_state", "goal_node")).alias("_m")).select(
-        *ROBOT_KEY, "ts", F.col("_m.d").alias("d"), F.col("_m.task_state").alias("task_state"),
-        F.col("_m.goal_node").alias("goal_node"),
-    )
+def _ranks(column: pa.ChunkedArray) -> np.ndarray:
+    """Each value's place among the column's sorted distinct values; -1 for null."""
+    codes = column.combine_chunks().dictionary_encode()
+    places = np.argsort(pc.sort_indices(codes.dictionary).to_numpy())
+    at = pc.fill_null(codes.indices, -1).to_numpy(zero_copy_only=False)
+    return np.append(places, -1)[at]
 
 
-def segments(progress: DataFrame, gap_ms: int = GAP_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    """Mark where the anchor chain restarts: the first row, a goal change, a gap.
+class AnchorChain:
+    """One robot's ticks of one time chunk, led by the last ``GAP_MS + CHECK_MS`` before it.
 
-    From such a row on, the checkpoint chain no longer depends on earlier rows, so each
-    segment can be walked on its own. ``seg_start`` is a running maximum of restart times.
+    A tick that becomes the anchor has a fixed follower: the first tick ``CHECK_MS`` later, or
+    an earlier one where the chain starts anew (a goal change, a gap). So what happened before
+    the chunk matters only through the last anchor before it, and that one is among the leading
+    ticks unless the chunk starts anew anyway.
     """
-    h = with_halo(progress, "ts", chunk_ms, gap_ms)
-    w = Window.partitionBy(*ROBOT_KEY, "_chunk").orderBy("ts")
-    h = h.withColumn("_prev_ts", F.lag("ts").over(w)).withColumn("_prev_goal", F.lag("goal_node").over(w)).filter("_own")
-    gap = F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > gap_ms)
-    restart = gap | ~F.col("goal_node").eqNullSafe(F.col("_prev_goal"))
-    h = h.withColumn("gap_start", gap).withColumn("restart", restart).drop("_chunk", "_own", "_prev_ts", "_prev_goal")
-    return keyed_running(h, list(ROBOT_KEY), ["ts"], {"seg_start": ("max", F.when(F.col("restart"), F.col("ts")))}, chunk_ms)
-
 
-def walk_segment(pdf: pd.DataFrame, check_ms: int = CHECK_MS, min_progress: float = MIN_PROGRESS_M) -> pd.DataFrame:
-    """Walk one segment's anchor chain and return its checkpoints plus a start marker.
-
-    The first row is the anchor. A row at least ``check_ms`` after the anchor is a
-    checkpoint and becomes the anchor; it is stalled when its state is 'moving' and it got
-    less than ``min_progress`` closer than the anchor.
-    """
-    pdf = pdf.sort_values("ts", kind="stable")
-    ts = pdf["ts"].to_numpy()
-    d = pdf["d"].to_numpy()
-    moving = (pdf["task_state"] == "moving").to_numpy()
-    run_id, robot_id = pdf["run_id"].iloc[0], pdf["robot_id"].iloc[0]
-    first_kind = "reset" if bool(pdf["gap_start"].iloc[0]) else "goal"
-    out_ts, out_kind, out_d, out_stalled, out_anchor = [int(ts[0])], [first_kind], [float(d[0])], [False], [int(ts[0])]
-    a_ts, a_d = ts[0], d[0]
-    for i in range(1, len(ts)):
-        if ts[i] - a_ts < check_ms:
-            continue
-        stalled = bool(moving[i]) and (a_d - d[i] < min_progress)
-        out_ts.append(int(ts[i]))
-        out_kind.append("check")
-        out_d.append(float(d[i]))
-        out_stalled.append(stalled)
-        out_anchor.append(int(a_ts))
-        a_ts, a_d = ts[i], d[i]
-    n = len(out_ts)
-    return pd.DataFrame(
+    def __init__(self, ticks: pa.Table):
+        ts, d, own = (ticks[c].to_numpy() for c in ("ts", "d", "_own"))
+        goal = _ranks(ticks["goal_node"])
+        order = np.lexsort((goal, _ranks(ticks["task_state"]), d, ts))
+        order = order[np.append(True, np.diff(ts[order]) != 0)]  # the smallest row of each instant counts
+        self.ts, self.d, goal = ts[order], d[order], goal[order]
+        self.moving = pc.fill_null(pc.equal(ticks["task_state"], "moving"), False).to_numpy()[order]
+        self.lead = int(np.count_nonzero(~own[order]))
+        self.end = len(order)
+        self.gap = np.append(True, np.diff(self.ts) > GAP_MS)
+        self.anew = self.gap | np.append(True, np.diff(goal) != 0)
+        starts = np.append(np.flatnonzero(self.anew), self.end)
+        anew_next = starts[np.searchsorted(starts, np.arange(self.end), side="right")]
+        self.follower = np.minimum(np.searchsorted(self.ts, self.ts + CHECK_MS), anew_next)
+
+    def exits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Times of the anchors that may lead into the chunk, and of the last anchor each leads to."""
+        last = np.where(self.follower == self.end, np.arange(self.end), self.follower)
+        while (further := last[last]).tolist() != last.tolist():
+            last = further
+        # without leading ticks the chain starts at the chunk's first one
+        entries = np.flatnonzero(self.follower[: self.lead] >= self.lead) if self.lead else np.array([0])
+        return self.ts[entries], self.ts[last[entries]]
+
+    def checkpoints(self, entry_ts: int | None) -> list[tuple[int, float, bool, int]]:
+        """(ts, d, stalled, anchor's ts) of the chunk's checkpoints that can matter to a stall.
+
+        Of checkpoints in a row with progress one is enough, and so are a stall's checkpoints up
+        to the first ``CONFIRM_MS`` after its start in this chunk, since it may have started earlier.
+        """
+        lead_ts = self.ts[: self.lead].tolist()
+        anchor = lead_ts.index(entry_ts) if entry_ts in lead_ts else None
+        at = self.lead if anchor is None else int(self.follower[anchor])
+        out: list[tuple[int, float, bool, int]] = []
+        stall_start = confirmed = None
+        while at < self.end:
+            ts, d = int(self.ts[at]), float(self.d[at])
+            if anchor is None or self.anew[at]:
+                check, stalled = anchor is None or bool(self.gap[at]), False
+            else:
+                check, stalled = True, bool(self.moving[at]) and self.d[anchor] - d < MIN_PROGRESS_M
+            if stalled:
+                if stall_start is None:
+                    stall_start, confirmed = int(self.ts[anchor]), False
+                if not confirmed:
+                    out.append((ts, d, True, int(self.ts[anchor])))
+                confirmed = ts - stall_start >= CONFIRM_MS
+            elif check:
+                if not out or out[-1][2]:
+                    out.append((ts, d, False, ts))
+                stall_start = None
+            anchor, at = at, int(self.follower[at])
+        return out
+
+
+def _chunk_exits(ticks: pa.Table) -> pa.Table:
+    chain = AnchorChain(ticks)
+    key = {c: [ticks[c][0].as_py()] for c in _CHUNK}
+    entries, exits = chain.exits() if chain.lead < chain.end else ([], [])
+    return pa.table(key | {"entries": pa.array([entries], pa.list_(pa.int64())), "exits": pa.array([exits], pa.list_(pa.int64()))})
+
+
+def _chunk_entries(chunks: pa.Table) -> pa.Table:
+    """The last anchor before each of a robot's chunks: follow the exits from chunk to chunk."""
+    chunks = chunks.sort_by("_chunk")
+    anchor, found = None, []
+    for entries, exits in zip(chunks["entries"].to_pylist(), chunks["exits"].to_pylist()):
+        found.append(anchor)
+        if entries:
+            # an anchor that isn't listed lies before a gap, where all entries lead to the same exit
+            anchor = exits[entries.index(anchor) if anchor in entries else 0]
+    return chunks.select(_CHUNK).append_column("entry_ts", pa.array(found, pa.int64()))
+
+
+def _chunk_checkpoints(ticks: pa.Table, entry: pa.Table) -> pa.Table:
+    chain = AnchorChain(ticks)
+    rows = chain.checkpoints(entry["entry_ts"][0].as_py()) if chain.lead < chain.end else []
+    ts, d, stalled, anchor_ts = zip(*rows) if rows else ([], [], [], [])
+    return pa.table(
         {
-            "run_id": [run_id] * n, "robot_id": [robot_id] * n, "ts": out_ts, "kind": out_kind,
-            "d": out_d, "stalled": out_stalled, "anchor_ts": out_anchor,
+            "run_id": pa.array([ticks["run_id"][0].as_py()] * len(rows), pa.string()),
+            "robot_id": pa.array([ticks["robot_id"][0].as_py()] * len(rows), pa.string()),
+            "ts": pa.array(ts, pa.int64()), "d": pa.array(d, pa.float64()),
+            "stalled": pa.array(stalled, pa.bool_()), "anchor_ts": pa.array(anchor_ts, pa.int64()),
         }
     )
 
 
-def checkpoints(progress: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    seg = segments(progress, GAP_MS, chunk_ms).select(*ROBOT_KEY, "seg_start", "ts", "d", "task_state", "gap_start")
-    return seg.groupBy(*ROBOT_KEY, "seg_start").applyInPandas(
-        lambda pdf: walk_segment(pdf.drop(columns=["seg_start"])), _CHECKPOINT_SCHEMA
+def checkpoints(dist_to_goal: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """The checkpoints that decide on stalls: (run_id, robot_id, ts, d, stalled, anchor_ts).
+
+    Every chunk of a robot is first summed up as a map from the anchor that enters it to the
+    one that leaves it. The maps are followed from chunk to chunk, one short row each, and
+    then each chunk is walked from its known anchor. So no task holds more ticks of a robot
+    than one chunk's, however long the history is.
+    """
+    rows = dist_to_goal.filter("d is not null and ts is not null").withColumn(
+        "_run", F.coalesce(F.concat(F.lit("="), "run_id"), F.lit(""))  # a null run is a run of its own
+    )
+    ticks = with_halo(rows, "ts", chunk_ms, GAP_MS + CHECK_MS)
+    key = "_run string, robot_id string, _chunk long"
+    exits = ticks.groupBy(*_CHUNK).applyInArrow(_chunk_exits, f"{key}, entries array<long>, exits array<long>")
+    entries = exits.groupBy("_run", "robot_id").applyInArrow(_chunk_entries, f"{key}, entry_ts long")
+    return (
+        ticks.groupBy(*_CHUNK)
+        .cogroup(entries.groupBy(*_CHUNK))
+        .applyInArrow(_chunk_checkpoints, "run_id string, robot_id string, ts long, d double, stalled boolean, anchor_ts long")
     )
 
 
-def stalls_from_checkpoints(
-    checks: DataFrame, confirm_ms: int = CONFIRM_MS, chunk_ms: int = DEFAULT_CHUNK_MS
-) -> DataFrame:
+def stalls_from_checkpoints(checks: DataFrame, confirm_ms: int = CONFIRM_MS) -> DataFrame:
     """Stitch stalled checkpoints into stalls and emit each once it has lasted ``confirm_ms``.
 
-    A stall is a run of consecutive stalled checkpoints of a robot; any other checkpoint
-    or a gap ends it, a goal change does not. It starts at the anchor before its first
-    stalled checkpoint.
+    A stall is a run of consecutive stalled checkpoints of a robot; any other checkpoint or a
+    gap ends it, a goal change does not. It starts at the anchor before its first stalled
+    checkpoint. A robot has only a few rows here for each chunk and stall.
     """
-    breaker = (F.col("kind") == "reset") | ((F.col("kind") == "check") & ~F.col("stalled"))
-    order = F.when(F.col("kind") == "check", 1).otherwise(0)
-    numbered = keyed_running(
-        checks.withColumn("_o", order), list(ROBOT_KEY), ["ts", "_o"], {"run_no": ("sum", breaker.cast("long"))}, chunk_ms
-    )
-    stalled = numbered.filter((F.col("kind") == "check") & F.col("stalled"))
+    in_order = Window.partitionBy(*ROBOT_KEY).orderBy("ts")
+    numbered = checks.withColumn("run_no", F.count_if(~F.col("stalled")).over(in_order))
     keys = [*ROBOT_KEY, "run_no"]
-    # one window partition per stall: its rows are the stall's own checkpoints
     stall = Window.partitionBy(*keys)
-    first_anchor = F.min_by("anchor_ts", "ts").over(stall)
-    s2 = stalled.withColumn("start", first_anchor)
-    s2 = s2.withColumn("end", F.min(F.when(F.col("ts") - F.col("start") >= confirm_ms, F.col("ts"))).over(stall))
-    upto = s2.filter(F.col("end").isNotNull() & (F.col("ts") <= F.col("end")))
+    stalled = numbered.filter("stalled").withColumn("start", F.min("anchor_ts").over(stall))
+    lasted = F.col("ts") - F.col("start") >= confirm_ms
+    upto = stalled.withColumn("end", F.min(F.when(lasted, F.col("ts"))).over(stall)).filter("ts <= end")
     stats = upto.groupBy(*keys, "start", "end").agg(
         F.min("d").alias("min_dist"), F.max("d").alias("max_dist"), F.count(F.lit(1)).alias("n_msgs")
     )
@@ -254,5 +307,4 @@ def detect_livelocks(
     d = distance_to_goal(
         telemetry, nodes, edges, dist, keep=["ts", "robot_id", "run_id", "task_state", "goal_node"]
     ).withColumnRenamed("dist_to_goal", "d")
-    checks = checkpoints(progress_rows(d), chunk_ms)
-    return stalls_from_checkpoints(checks, CONFIRM_MS, chunk_ms)
+    return stalls_from_checkpoints(checkpoints(d, chunk_ms))

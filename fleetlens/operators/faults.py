@@ -1,18 +1,21 @@
 """Fault intervals: labelling ticks, nominal history, false alarms and limit calibration.
 
-Labels are few next to ticks. They are grouped into one small array of intervals per
-robot key and joined to the ticks on that key alone (null-safe), which Spark can
-broadcast; the interval test then runs on the array inside each row. A tick therefore
-stays one row however many labels overlap it, and no tick-by-label pairs are formed.
+Labels are few next to ticks. Their intervals are cut at hour borders and gathered into one
+small array per robot key and hour, which joins the ticks of that hour alone; the interval
+test then runs on the array inside each row. A tick stays one row however many labels
+overlap it, looks at no labels of other hours, and a busy robot spreads over many join keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ROBOT_KEY, clean
 from fleetlens.functions.rules import DEFAULT_RULES, rules_with
+from fleetlens.functions.scans import DEFAULT_CHUNK_MS, chunk_of
 
 
 def fault_intervals(faults: DataFrame) -> DataFrame:
@@ -24,23 +27,39 @@ def fault_intervals(faults: DataFrame) -> DataFrame:
     return faults.select(*ROBOT_KEY, "fault_id", "fault_type", "start_ts", end.alias("end"), "params")
 
 
-def intervals_by_robot(faults: DataFrame) -> DataFrame:
-    iv = fault_intervals(faults).filter(F.col("start_ts").isNotNull())
-    return iv.groupBy(*[F.col(k).alias(f"_iv_{k}") for k in ROBOT_KEY]).agg(
-        F.collect_set(F.struct(F.col("start_ts").alias("s"), F.col("end").alias("e"), F.col("fault_type").alias("t"))).alias("_ivs")
+def intervals_by_hour(faults: DataFrame, latest: Column) -> DataFrame:
+    """Per robot key and hour, the label intervals that reach into that hour.
+
+    ``latest`` is the last time of interest, so that a label with a far-off end takes no more
+    hours than there is history.
+    """
+    iv = fault_intervals(faults).withColumn("_last", F.least(F.col("end"), latest.cast("double")))
+    hours = F.sequence(hour_of(F.col("start_ts")), hour_of(F.col("_last")))
+    return (
+        iv.filter("start_ts <= _last")
+        .withColumn("_iv_hour", F.explode(hours))
+        .groupBy(*[F.col(k).alias(f"_iv_{k}") for k in ROBOT_KEY], "_iv_hour")
+        .agg(F.collect_set(F.struct(F.col("start_ts").alias("s"), F.col("end").alias("e"), F.col("fault_type").alias("t"))).alias("_ivs"))
     )
 
 
-def with_intervals(df: DataFrame, faults: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Attach ``_hits``: the intervals of the row's robot key that contain its time."""
-    ivs = intervals_by_robot(faults)
-    cond = df["run_id"].eqNullSafe(ivs["_iv_run_id"]) & (df["robot_id"] == ivs["_iv_robot_id"])
+def hour_of(ts: Column) -> Column:
+    return chunk_of(ts, DEFAULT_CHUNK_MS)
+
+
+def with_intervals(df: DataFrame, faults: DataFrame) -> DataFrame:
+    """Attach ``_hits``: the intervals of the row's robot key that contain its ``ts``."""
+    ivs = intervals_by_hour(faults, df.select(F.max("ts")).scalar())
+    cond = (
+        df["run_id"].eqNullSafe(ivs["_iv_run_id"]) & (df["robot_id"] == ivs["_iv_robot_id"])
+        & (hour_of(df["ts"]) == ivs["_iv_hour"])
+    )
     j = df.join(ivs, cond, "left")
     hits = F.filter(
         F.coalesce(F.col("_ivs"), F.array().cast("array<struct<s:bigint,e:double,t:string>>")),
-        lambda iv: (iv["s"] <= F.col(ts_col)) & (F.col(ts_col) <= iv["e"]),
+        lambda iv: (iv["s"] <= F.col("ts")) & (F.col("ts") <= iv["e"]),
     )
-    return j.withColumn("_hits", hits).drop("_ivs", "_iv_run_id", "_iv_robot_id")
+    return j.withColumn("_hits", hits).drop("_ivs", "_iv_run_id", "_iv_robot_id", "_iv_hour")
 
 
 def label_fault_windows(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
@@ -84,79 +103,82 @@ def quantile_probs(rules=DEFAULT_RULES) -> dict[str, float]:
     return {r.channel: 0.995 if r.upper else 0.005 for r in rules}
 
 
-def _probs_column(probs: dict[str, float]) -> Column:
-    out = None
-    for ch, p in probs.items():
-        out = (F.when(F.col("channel") == ch, F.lit(p)) if out is None else out.when(F.col("channel") == ch, F.lit(p)))
-    return out
-
-
-def exact_quantiles(values: DataFrame, probs: dict[str, float], accuracy: int = 1_000_000) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame, probs: dict[str, float], bins: int = 4096, few: int = 100_000
+) -> DataFrame:
     """Exact linear-interpolated quantiles per channel, without sorting or collecting a column.
 
-    Pass one counts each channel. For each channel the two order statistics around
-    p*(n-1) then get a value bracket from a quantile sketch whose rank error is at most
-    n/accuracy, widened by that error. Pass two counts the values below the bracket and
-    the frequency of each value inside it; the order statistics are read off that short
-    cumulative count. All passes are partial aggregations spread over every task; only
-    one row per channel reaches the Spark driver between them.
+    The value at a rank is searched for by histogram: ``bins`` equal parts of the range that
+    holds it are counted, and the part with the rank becomes the next range, until it has at
+    most ``few`` values or is as narrow as doubles allow. The distinct values of that range are
+    then counted, and the two values next to p*(n-1) read off. Every pass is a partial
+    aggregation spread over all tasks; at most ``bins`` counts a channel reach Spark's driver.
     """
+    spark = values.sparkSession
     v = values.filter(F.col("channel").isin(*probs))
-    counts = {r["channel"]: r["count"] for r in v.groupBy("channel").count().collect()}
-    err = 1.0 / accuracy
-    sketches, plan = [], {}
-    for ch, p in probs.items():
-        n = counts.get(ch, 0)
-        if n == 0:
-            continue
-        k1 = int(p * (n - 1))
-        lo = max(0.0, (k1 - 1) / n - 2 * err)
-        hi = min(1.0, (k1 + 3) / n + 2 * err)
-        sketches.append(
-            F.percentile_approx(F.when(F.col("channel") == ch, F.col("value")), F.array(F.lit(lo), F.lit(hi)), accuracy).alias(ch)
+    ranges = {
+        r["channel"]: Range(r["lo"], r["hi"], 0, r["n"], r["n"])
+        for r in v.groupBy("channel").agg(F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n")).collect()
+    }
+    while wide := {c: r for c, r in ranges.items() if r.inside > few and r.splits(bins)}:
+        rank = {c: int(probs[c] * (r.total - 1)) for c, r in wide.items()}
+        part = _by_channel({c: F.least(F.floor((F.col("value") - r.lo) / r.width(bins)), F.lit(bins - 1)) for c, r in wide.items()})
+        counted = (
+            v.filter(_by_channel({c: F.col("value").between(r.lo, r.hi) for c, r in wide.items()}))
+            .groupBy("channel", part.alias("part"))
+            .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+            .collect()
         )
-        plan[ch] = (p, n, k1, lo, hi)
-    spark = values.sparkSession
-    schema = "channel string, p double, quantile double, n long"
-    if not plan:
-        return spark.createDataFrame([], schema)
-    bracket_row = v.agg(*sketches, *[F.min(F.when(F.col("channel") == c, F.col("value"))).alias(f"{c}__min") for c in plan],
-                        *[F.max(F.when(F.col("channel") == c, F.col("value"))).alias(f"{c}__max") for c in plan]).first()
-    brackets = []
-    for ch, (p, n, k1, lo, hi) in plan.items():
-        b_lo = bracket_row[f"{ch}__min"] if lo <= 0.0 else bracket_row[ch][0]
-        b_hi = bracket_row[f"{ch}__max"] if hi >= 1.0 else bracket_row[ch][1]
-        brackets.append((ch, float(p), int(n), int(k1), float(b_lo), float(b_hi)))
-    b = spark.createDataFrame(brackets, "channel string, p double, n long, k1 long, lo double, hi double")
-    j = v.join(F.broadcast(b), "channel")
-    below = j.groupBy("channel").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = (
-        j.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("channel", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        for channel, r in wide.items():
+            below = r.below
+            parts = sorted((p for p in counted if p["channel"] == channel), key=lambda p: p["part"])
+            for i, p in enumerate(parts):
+                if below + p["n"] > rank[channel]:
+                    # the next value up may be the first of the next part
+                    after = parts[i + 1]["lo"] if i + 1 < len(parts) else r.after
+                    ranges[channel] = Range(p["lo"], p["hi"], below, p["n"], r.total, after)
+                    break
+                below += p["n"]
+    counts = v.filter(_by_channel({c: F.col("value").between(r.lo, r.hi) for c, r in ranges.items()}) if ranges else F.lit(False))
+    in_order = Window.partitionBy("channel").orderBy("value")
+    upto = counts.groupBy("channel", "value").count().withColumn("upto", F.sum("count").over(in_order))
+    near = upto.withColumn("next", F.lead("value").over(in_order)).withColumn(
+        "rank", _by_channel({c: F.lit(int(probs[c] * (r.total - 1)) - r.below) for c, r in ranges.items()})
     )
-    # the bracket spans a few ranks plus the sketch error, so each list here is short
-    hist = inside.groupBy("channel").agg(F.array_sort(F.collect_list(F.struct("value", "cnt"))).alias("h"))
-    out = b.join(below, "channel").join(hist, "channel", "left")
-    pos = F.col("p") * (F.col("n") - 1)
-    frac = pos - F.col("k1")
-
-    def order_stat(k: Column) -> Column:
-        # walk the cumulative count, starting from the number of values below the bracket
-        cum = F.aggregate(
-            F.coalesce(F.col("h"), F.array().cast("array<struct<value:double,cnt:bigint>>")),
-            F.struct(F.col("below").alias("c"), F.lit(None).cast("double").alias("v")),
-            lambda acc, x: F.struct(
-                (acc["c"] + x["cnt"]).alias("c"),
-                F.when(acc["v"].isNull() & (acc["c"] + x["cnt"] > k), x["value"]).otherwise(acc["v"]).alias("v"),
-            ),
-        )
-        return cum["v"]
+    rows = []
+    for row in near.filter("upto > rank and upto - count <= rank").collect():
+        r, p = ranges[row["channel"]], probs[row["channel"]]
+        low = row["value"]
+        high = low if row["upto"] > row["rank"] + 1 else next((x for x in (row["next"], r.after) if x is not None), low)
+        place = p * (r.total - 1)
+        rows.append((row["channel"], float(p), low + (high - low) * (place - int(place)), r.total))
+    return spark.createDataFrame(rows, "channel string, p double, quantile double, n long")
+
+
+@dataclass(frozen=True)
+class Range:
+    """Values from ``lo`` to ``hi``: how many lie ``below`` and ``inside``, and the next one ``after``."""
+
+    lo: float
+    hi: float
+    below: int
+    inside: int
+    total: int
+    after: float | None = None
+
+    def width(self, bins: int) -> float:
+        return self.hi / bins - self.lo / bins
+
+    def splits(self, bins: int) -> bool:
+        """Whether equal parts of the range are still told apart by doubles."""
+        return self.lo + self.width(bins) > self.lo and self.hi - self.width(bins) < self.hi
+
 
-    v1 = order_stat(F.col("k1"))
-    v2 = order_stat(F.least(F.col("k1") + 1, F.col("n") - 1))
-    q = v1 + (v2 - v1) * frac
-    return out.select("channel", "p", q.alias("quantile"), "n")
+def _by_channel(choices: dict[str, Column]) -> Column:
+    out = F
+    for channel, choice in choices.items():
+        out = out.when(F.col("channel") == channel, choice)
+    return out if choices else F.lit(None)
 
 
 def nominal_quantiles(nominal: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -171,9 +193,9 @@ def approx_nominal_quantiles(nominal: DataFrame, rules=DEFAULT_RULES, accuracy:
     values = channel_values(nominal, rules)
     probs = quantile_probs(rules)
     grid = sorted(set(probs.values()))
-    idx = _probs_column({c: grid.index(p) for c, p in probs.items()})
+    idx = _by_channel({c: F.lit(grid.index(p)) for c, p in probs.items()})
     got = (
-        values.withColumn("p", _probs_column(probs))
+        values.withColumn("p", _by_channel({c: F.lit(p) for c, p in probs.items()}))
         .groupBy("channel")
         .agg(
             F.first("p").alias("p"),
