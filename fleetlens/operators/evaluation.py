@@ -7,7 +7,11 @@ robot key, using the chunked keyed scan, so no label is paired with every later
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ROBOT_KEY, key_match
@@ -162,10 +166,37 @@ def run_summaries(telemetry: DataFrame, anomalies: DataFrame, faults: DataFrame,
 
 
 def update_index(index: DataFrame | None, entries: DataFrame) -> DataFrame:
-    """Merge new entries into an index: a run id seen again keeps only its newest entry."""
-    allx = entries if index is None else index.unionByName(entries)
-    newest = allx.groupBy("run_id").agg(F.max_by(F.struct(*[c for c in allx.columns if c != "run_id"]), "timestamp").alias("_e"))
-    return newest.select(F.col("_e.run_type").alias("run_type"), "run_id", "_e.timestamp", "_e.summary")
+    """Merge new entries into an index; an entry for a run id that the index has replaces the older one."""
+    if index is None:
+        return entries
+    again = entries.select(F.col("run_id").alias("_again"))
+    return index.join(again, F.col("run_id").eqNullSafe(F.col("_again")), "left_anti").unionByName(entries)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest published version of the run index under ``path``; None if there is none yet."""
+    try:
+        newest = spark.read.parquet(f"{path}/published").agg(F.max_by("version", "number")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(f"{path}/{newest}")
+
+
+def store_index(index: DataFrame, path: str) -> DataFrame:
+    """Write ``index`` as a new version under ``path`` and publish it.
+
+    A version is complete before the one small file that names it appears, so a reader sees
+    the old index or the new one, and a write that fails halfway changes nothing.
+    """
+    spark = index.sparkSession
+    version = f"version-{uuid.uuid4().hex}"
+    index.write.parquet(f"{path}/{version}")
+    spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("number")).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{path}/published")
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def answer_rows(question_id: str, answer: DataFrame) -> DataFrame:

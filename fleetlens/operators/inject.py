@@ -393,7 +393,8 @@ def resolve_fault_schedule(requests: DataFrame, roster: DataFrame, seed: int = 0
     Each request gets fault id ``GEN<request_no>``, a planned interval (start 0 and duration
     60 s when missing) and its type's default parameters. A request naming 'random', no robot
     or a robot missing from the run's roster gets a roster robot picked by a seeded hash of
-    the run and request number, so the choice is stable across reruns.
+    the run and request number, so the choice is stable across reruns. A request for a type of
+    fault that doesn't exist is an error, since nothing would be injected for it.
     """
     known = roster.select("run_id", F.col("robot_id").alias("_known"), F.lit(True).alias("_is_known")).distinct()
     r = requests.join(
@@ -416,7 +417,9 @@ def resolve_fault_schedule(requests: DataFrame, roster: DataFrame, seed: int = 0
         "run_id",
         F.concat(F.lit("GEN"), F.col("request_no").cast("string")).alias("fault_id"),
         F.when(need, F.col("_p_robot")).otherwise(F.col("robot_id")).alias("robot_id"),
-        "fault_type",
+        F.when(F.col("fault_type").isin(*DEFAULT_PARAMS), F.col("fault_type"))
+        .otherwise(F.raise_error(F.concat(F.lit("unknown fault type: "), F.coalesce("fault_type", F.lit("null")))))
+        .alias("fault_type"),
         start.alias("start_time_s"),
         (start + dur).alias("end_time_s"),
         default_params(F.col("fault_type")).alias("params"),

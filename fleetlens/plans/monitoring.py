@@ -126,8 +126,10 @@ def reserve_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.reserve_roster(t.fleet_roster, t.missions)
 
 
-def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FL.active_alerts(Tables(spark, tables_dir).anomalies)
+def active_alerts(spark: SparkSession, tables_dir: str, as_of_ms: int | None = None, ttl_s: float = 8.0) -> DataFrame:
+    """Robots under a lock alert in the ``ttl_s`` seconds up to ``as_of_ms``, by default the latest alert's end."""
+    as_of = None if as_of_ms is None else F.timestamp_millis(F.lit(as_of_ms))
+    return FL.active_alerts(Tables(spark, tables_dir).anomalies, as_of, ttl_s)
 
 
 def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

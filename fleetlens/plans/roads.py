@@ -80,23 +80,3 @@ def distance_to_goal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mission_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return G.mission_legs(t.missions, t.fleet_roster, t.road_nodes)
-
-
-def load_road_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The road map as one edge table with both ends' positions and kinds.
-
-    Edges naming a node that is not on the map keep null positions, so a reader can see
-    them; ``geometric_length`` shows where a declared length differs from the geometry.
-    """
-    t = Tables(spark, tables_dir)
-    n = t.road_nodes
-    a = n.select(F.col("id").alias("from"), F.col("x").alias("from_x"), F.col("y").alias("from_y"), F.col("kind").alias("from_kind"))
-    b = n.select(F.col("id").alias("to"), F.col("x").alias("to_x"), F.col("y").alias("to_y"), F.col("kind").alias("to_kind"))
-    e = t.road_edges.join(a, "from", "left").join(b, "to", "left")
-    return e.select(
-        F.col("id").alias("edge_id"), "from", "to", "capacity", "length", "seq",
-        "from_x", "from_y", "from_kind", "to_x", "to_y", "to_kind",
-        F.hypot(F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y")).alias("geometric_length"),
-        (F.col("from_x").isNotNull() & F.col("to_x").isNotNull()).alias("both_ends_known"),
-        (F.col("from") == F.col("to")).alias("self_loop"),
-    )

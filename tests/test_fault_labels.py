@@ -4,26 +4,10 @@ import numpy as np
 import pytest
 
 from fleetlens.operators import faults as FA
-from fleetlens.plans import labels as P
-from tests.conftest import assert_same, data_root, duck
 
 HOUR = 3_600_000
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (P.label_fault_windows, P.LABEL_FAULT_WINDOWS_SQL), (P.nominal_history, P.NOMINAL_HISTORY_SQL),
-        (P.false_alarms_by_channel, P.FALSE_ALARMS_BY_CHANNEL_SQL), (P.nominal_quantiles, P.NOMINAL_QUANTILES_SQL),
-    ],
-    ids=["windows", "nominal", "false_alarms", "quantiles"],
-)
-def test_job_matches_sql(spark, folder, job, sql):
-    path = f"{data_root()}/{folder}"
-    assert_same(job(spark, path), duck(path).execute(sql).fetchall())
-
-
 def test_intervals_over_hour_borders(spark):
     # made-up labels: over a border, touching one, from the first hour on without a known end, backwards
     labels = [

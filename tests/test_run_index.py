@@ -1,19 +1,27 @@
-import os
-from datetime import datetime
+from pyspark.sql import functions as F
 
 from fleetlens.operators import evaluation as EV
 from fleetlens.plans import labels
-from tests.conftest import data_root
 
 
-def test_one_entry_per_run_and_rerun_replaces(spark, tmp_path):
-    d = os.path.join(data_root(), "sf0.01")
-    first = labels.metrics_history(spark, d)
-    runs = [r.run_id for r in first.collect()]
-    assert len(runs) == len(set(runs))
-    # a made-up rerun of one run, stamped later, replaces its entry
-    later = first.limit(1).selectExpr("run_type", "run_id", "timestamp + INTERVAL 1 DAY AS timestamp", "summary")
-    merged = EV.update_index(first, later).collect()
-    assert len(merged) == len(runs)
-    top = [r for r in merged if r.run_id == later.first().run_id][0]
-    assert top.timestamp == later.first().timestamp and isinstance(top.timestamp, datetime)
+def test_new_entries_replace_stored_ones(spark, tmp_path):
+    # made-up entries; the new one of run r1 is no later than the old one
+    index = str(tmp_path / "index")
+    schema = "run_type string, run_id string, timestamp long"
+    assert EV.read_index(spark, index) is None
+    EV.store_index(spark.createDataFrame([("old", "r1", 5), ("old", "r2", 6), ("old", None, 7)], schema), index)
+    new = spark.createDataFrame([("new", "r1", 5), ("new", None, 1), ("new", "r3", 2)], schema)
+    EV.store_index(EV.update_index(EV.read_index(spark, index), new), index)
+    got = {(r.run_id, r.run_type) for r in EV.read_index(spark, index).collect()}
+    assert got == {("r1", "new"), ("r2", "old"), (None, "new"), ("r3", "new")}
+    # a version that was written but never published isn't read
+    new.write.parquet(f"{index}/version-half")
+    assert EV.read_index(spark, index).count() == 4
+
+
+def test_runs_are_stored(spark, sf0001, tmp_path):
+    index = str(tmp_path / "index")
+    got = labels.metrics_history(spark, sf0001, index).collect()
+    assert len(got) == len({r.run_id for r in got}) > 0
+    assert [r.timestamp for r in got] == sorted(r.timestamp for r in got)
+    assert EV.read_index(spark, index).where(F.col("summary.ticks") > 0).count() == len(got)
