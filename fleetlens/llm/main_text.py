@@ -26,10 +26,13 @@ from pyspark.sql import types as T
 from fleetlens.llm.boosted_trees import BoostedTrees, fit
 from fleetlens.llm.common import extended, slices
 
+#: What a tag holds after its name. As in browsers, quotes enclose a value only right after "=";
+#: elsewhere, or never closed, they are ordinary characters.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|annotation-xml|annotation|select)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|annotation-xml|annotation|select)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>
     |<[!?][^>]*>
     |(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,

@@ -235,6 +235,17 @@ def test_main_text_of_unseen_layouts(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+@pytest.mark.parametrize(
+    "tag",
+    ["<p title=it's>", '<p class="x>', "<p data-a='>' title=\"a > b\">", "<p title = 'x'>", "<p x=>", "<p a=b/>", "<p don't>", '<p ="a>'],
+)
+def test_main_text_reads_odd_tags(tag):
+    # made-up page with stray quotes in a tag of the article
+    line = "This is a part of the story. " * 12
+    page = f"<nav><a href=/a>Home</a> <a href=/b>News</a></nav><article><h1>T</h1>{tag}{line}</p><p>{line}</p></article><footer>Imprint</footer>"
+    assert main_text.extract([page], main_text.load_model()) == [f"T\n\n{line.strip()}\n\n{line.strip()}"]
+
+
 def test_main_text_keeps_bare_text_and_formulas():
     line = "The first part goes on for a while. It has two sentences."
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
