@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SHARD_VECTORS, BLOCK_QUERIES = 8192, 512
 #: Terms looked up between two looks at the bounds.
 STEP_TERMS = 8
+KINDS = ("<i1", "<i2", "<i4", "<i8")
+#: Doubles hold whole numbers up to here, and multiply matrices much faster than integers do.
+EXACT_IN_DOUBLES = 1 << 53
 
 
 def scaled(vector: Column, factor: int = 256) -> Column:
@@ -28,16 +31,20 @@ def scaled(vector: Column, factor: int = 256) -> Column:
 
 
 def blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Gather (id, vector) into rows of about ``size`` vectors of equal length: (length, ids, matrix)."""
-    schema = "length long, ids binary, matrix binary"
+    """Gather (id, vector) into rows of about ``size`` vectors of equal length: (length, ids, kind,
+    matrix), ``kind`` being the narrowest type of whole numbers that holds the matrix."""
+    schema = "length long, ids binary, kind string, matrix binary"
 
     def run(batches):
         held: dict[int, tuple[list[int], list[bytes]]] = {}
 
         def block(length: int):
             ids, rows = held.pop(length)
+            matrix = np.frombuffer(b"".join(rows), "<i8")
+            fits = (k for k in KINDS if np.iinfo(k).min <= matrix.min() and matrix.max() <= np.iinfo(k).max)
+            kind = next(fits)
             return pa.RecordBatch.from_pydict(
-                {"length": [length], "ids": [np.array(ids, "<i8").tobytes()], "matrix": [b"".join(rows)]}
+                {"length": [length], "ids": [np.array(ids, "<i8").tobytes()], "kind": [kind], "matrix": [matrix.astype(kind).tobytes()]}
             )
 
         for batch in batches:
@@ -55,6 +62,9 @@ def blocks(vectors: DataFrame, size: int) -> DataFrame:
 
 def search_shard(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """(query_id, id, score) of each query's best k vectors in one shard, itself left out."""
+    # four times the largest product bounds every sum below, shifted ones included
+    if 4.0 * np.abs(queries.astype(float)).sum(axis=1).max() * np.abs(shard.astype(float)).max() < EXACT_IN_DOUBLES:
+        shard, queries = shard.astype(float), queries.astype(float)
     low, high = shard.min(axis=0), shard.max(axis=0)
     first = min(len(ids), max(16 * k, 64))
     for query_id, query in zip(query_ids, queries):
@@ -85,7 +95,7 @@ def search_shard(ids: np.ndarray, shard: np.ndarray, query_ids: np.ndarray, quer
             if len(scores) > k:  # contributions only add up, so these scores are reached for sure
                 bar = max(bar, int(np.partition(scores, -k)[-k]))
         best = np.lexsort((ids[at], -scores))[:k]
-        yield query_id, ids[at[best]], scores[best]
+        yield query_id, ids[at[best]], scores[best].astype("<i8")
 
 
 def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -97,20 +107,29 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     query's own id is left out. Rows that repeat both id and vector count once; they go before
     the search, where they would take the places of others.
 
-    Queries travel in blocks and meet every shard of candidates; each meeting returns ``k``
-    rows a query, and those are merged per query.
+    Shards of candidates are dealt over as many slots as the session has shuffle partitions, and
+    blocks of queries are copied to every slot, so all tasks share the search. Each meeting of a
+    block and a shard returns ``k`` rows a query, and those are merged per query.
     """
+    slots = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     usable = "id is not null and vector is not null and size(vector) > 0"
     shards = blocks(candidates.where(usable).select("id", "vector").distinct(), SHARD_VECTORS)
+    shards = shards.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
     asked = blocks(queries.where(usable).select("id", "vector").distinct(), BLOCK_QUERIES).select(
-        "length", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries")
+        "length", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
+        F.col("ids").alias("query_ids"), F.col("kind").alias("query_kind"), F.col("matrix").alias("queries"),
     )
+    # a stated number of partitions, or Spark would merge these few rows with much work into one task
+    shards, asked = (df.repartition(slots, "length", "slot") for df in (shards, asked))
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = (np.frombuffer(row[c], "<i8") for c in ("ids", "query_ids"))
-                shard, questions = (np.frombuffer(row[c], "<i8").reshape(-1, row["length"]) for c in ("matrix", "queries"))
+                shard, questions = (
+                    np.frombuffer(row[c], row[kind]).astype("<i8").reshape(-1, row["length"])
+                    for c, kind in (("matrix", "kind"), ("queries", "query_kind"))
+                )
                 found = list(search_shard(ids, shard, query_ids, questions, k))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -121,6 +140,6 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     ["query_id", "id", "score"],
                 )
 
-    best = shards.join(asked, "length").mapInArrow(run, "query_id long, id long, score long")
+    best = shards.join(asked, ["length", "slot"]).mapInArrow(run, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

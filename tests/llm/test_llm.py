@@ -222,6 +222,14 @@ def test_search_of_small_and_uniform_shards(n, equal):
         assert list(zip((-scores).tolist(), found.tolist())) == want
 
 
+def test_search_of_scores_beyond_doubles():
+    rng = np.random.default_rng(2)
+    shard = rng.integers(-(1 << 28), 1 << 28, (50, 4))
+    (_, found, scores), = top_k_search.search_shard(np.arange(50), shard, np.array([99]), shard[:1], 3)
+    want = sorted((-sum(int(a) * int(b) for a, b in zip(v, shard[0])), i) for i, v in enumerate(shard))[:3]
+    assert list(zip((-scores).tolist(), found.tolist())) == want
+
+
 def test_main_text_of_unseen_layouts(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav><a href=x>Home</a></nav>"
