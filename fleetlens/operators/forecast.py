@@ -125,8 +125,28 @@ def forecast_failures(telemetry: DataFrame, now_ms: int, run_id: str | None) ->
     filled = interpolate_gaps(resample_mean(scope, keys), keys)
     first = F.min("bucket_ts").over(Window.partitionBy(*keys, "channel"))
     fits = filled.withColumn("s", (F.col("bucket_ts") - first) / 1000.0).groupBy(*keys, "channel").agg(*trend_aggs())
+    return crossings(fits).select(
+        F.lit(now_ms).cast("long").alias("predicted_at_ts"),
+        "robot_id",
+        F.lit(run_id).cast("string").alias("run_id"),
+        "channel",
+        F.col("last_mean").alias("current_value"),
+        "slope_per_min",
+        critical_value().alias("critical_threshold"),
+        "predicted_crossing_ts",
+        ((F.col("predicted_crossing_ts") - F.lit(now_ms)) / 1000.0).alias("lead_time_s"),
+        "n_points",
+        F.lit(MODEL_NAME).alias("model"),
+    )
+
 
-    crit = _by_channel({c: v[0] for c, v in CRITICAL.items()})
+def critical_value() -> Column:
+    return _by_channel({c: v[0] for c, v in CRITICAL.items()})
+
+
+def crossings(fits: DataFrame) -> DataFrame:
+    """The series of ``fits`` (columns of ``trend_aggs``) whose trend leads to failure within the
+    horizon, with ``slope_per_min`` and ``predicted_crossing_ts``."""
     min_slope = _by_channel({c: v[2] for c, v in CRITICAL.items()})
     rising = _by_channel({c: v[1] == "above" for c, v in CRITICAL.items()})
     minutes = (F.col("last_ts") - F.col("first_ts")) / 60000.0
@@ -134,9 +154,9 @@ def forecast_failures(telemetry: DataFrame, now_ms: int, run_id: str | None) ->
     trending = F.when(min_slope > 0, slope_per_min >= min_slope).otherwise(slope_per_min <= min_slope)
     b = F.col("slope_per_s")
     toward = F.when(rising, b > 0).otherwise(b < 0)
-    t_cross = (crit - F.col("intercept")) / b
+    t_cross = (critical_value() - F.col("intercept")) / b
     crossing = F.col("first_ts") + F.round(t_cross * 1000.0, 6).cast("long")
-    out = (
+    return (
         fits.filter((F.col("n_points") >= MIN_BUCKETS) & (minutes > 0))
         .withColumn("slope_per_min", slope_per_min)
         .filter(trending & (b != 0) & toward)
@@ -144,18 +164,44 @@ def forecast_failures(telemetry: DataFrame, now_ms: int, run_id: str | None) ->
         .filter((F.col("t_cross") >= 0) & (F.col("t_cross") <= HORIZON_S))
         .withColumn("predicted_crossing_ts", crossing)
     )
-    return out.select(
-        F.lit(now_ms).cast("long").alias("predicted_at_ts"),
-        "robot_id",
-        F.lit(run_id).cast("string").alias("run_id"),
-        "channel",
-        F.col("last_mean").alias("current_value"),
-        "slope_per_min",
-        crit.alias("critical_threshold"),
-        "predicted_crossing_ts",
-        ((F.col("predicted_crossing_ts") - F.lit(now_ms)) / 1000.0).alias("lead_time_s"),
-        "n_points",
-        F.lit(MODEL_NAME).alias("model"),
+
+
+#: Units per second by which a test ramp drives each channel towards its critical value.
+RAMP_RATES = {"motor_temp": 0.1, "motor_current": 0.006, "battery_pct": -0.1}
+
+
+def ramp_errors(nominal: DataFrame, rates: dict[str, float] = RAMP_RATES) -> DataFrame:
+    """Forecasts on ramps whose true crossing is known, one a robot key, channel and five minutes.
+
+    ``nominal`` holds ticks without faults. In every five minutes of a robot each channel's own
+    trend is taken out and replaced by a ramp of the given rate from the same level, so the sensor's
+    noise and gaps stay. The forecast is made at the end. Ramps that are critical by then are left
+    out; those without a forecast have a null prediction.
+    """
+    keys = ["run_id", "robot_id", "start_ts"]
+    ticks = nominal.where("ts is not null").withColumn("start_ts", (F.floor(F.col("ts") / LOOKBACK_MS) * LOOKBACK_MS).cast("long"))
+    slot, s = Window.partitionBy(*keys), (F.col("ts") - F.col("start_ts")) / 1000.0
+    ticks = ticks.select(*keys, "ts", s.alias("s"), *[clean(c).alias(c) for c in rates])
+    for c in rates:
+        # a single reading has no trend
+        slope = F.coalesce(F.regr_slope(c, "s").over(slot), F.lit(0.0))
+        ticks = ticks.withColumn(f"{c}_slope", slope).withColumn(f"{c}_level", F.avg(F.col(c) - F.col(f"{c}_slope") * F.col("s")).over(slot))
+    ramps = ticks.withColumns({c: F.col(c) + (F.lit(rate) - F.col(f"{c}_slope")) * F.col("s") for c, rate in rates.items()})
+    known = F.explode(F.array(*[F.struct(F.lit(c).alias("channel"), F.lit(rate).alias("rate_per_s"), F.col(c).alias("level")) for c, rate in rates.items()]))
+    plan = ticks.groupBy(*keys).agg(*[F.first(f"{c}_level").alias(c) for c in rates]).select(*keys, known.alias("k")).select(*keys, "k.*")
+    seen_s = LOOKBACK_MS / 1000.0
+    plan = plan.withColumn("expected_lead_time_s", (critical_value() - F.col("level")) / F.col("rate_per_s") - seen_s).where("expected_lead_time_s > 0")
+
+    filled = interpolate_gaps(resample_mean(ramps, keys, tuple(rates)), keys)
+    first = F.min("bucket_ts").over(Window.partitionBy(*keys, "channel"))
+    fits = filled.withColumn("s", (F.col("bucket_ts") - first) / 1000.0).groupBy(*keys, "channel").agg(*trend_aggs())
+    found = crossings(fits).select(*[F.col(k).alias(f"_{k}") for k in (*keys, "channel")], "predicted_crossing_ts")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in (*keys, "channel")]
+    now = F.col("start_ts") + LOOKBACK_MS
+    lead = (F.col("predicted_crossing_ts") - now) / 1000.0
+    return plan.join(found, same, "left").select(
+        "run_id", "robot_id", "channel", now.alias("predicted_at_ts"), "rate_per_s", "expected_lead_time_s",
+        lead.alias("predicted_lead_time_s"), (lead - F.col("expected_lead_time_s")).alias("error_s"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import faults as FA
+from fleetlens.operators import forecast as FC
 from fleetlens.operators import inject as IN
 from fleetlens.sources.tables import Tables, ensure_checkpoint_dir
 
@@ -65,13 +67,12 @@ def fault_ground_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.fault_ground_truth(faults, telemetry)
 
 
-def forecast_error(spark: SparkSession, tables_dir: str, observe_s: float = 300.0) -> DataFrame:
-    """Per thermal ramp, the forecast's lead time against the ramp's true one, and the mean
-    absolute error over all ramps with a forecast in ``mae_s``."""
-    telemetry, faults = _t(spark, tables_dir)
-    detail = IN.forecast_error(telemetry, faults, observe_s).cache()
-    mae = detail.agg(F.avg(F.abs("error_s"))).first()[0]
-    return detail.withColumn("mae_s", F.lit(mae).cast("double"))
+def forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast lead times on ramps of known rate against the true ones, for every channel, with the
+    channel's mean absolute error in ``mae_s``."""
+    ensure_checkpoint_dir(spark)
+    detail = FC.ramp_errors(FA.nominal_history(*_t(spark, tables_dir))).checkpoint()
+    return detail.join(detail.groupBy("channel").agg(F.avg(F.abs("error_s")).alias("mae_s")), "channel").select(*detail.columns, "mae_s")
 
 
 def fault_injection_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+from statistics import median
 
 import pytest
 from pyspark.sql import Row
@@ -91,3 +92,25 @@ def test_history_without_run_column_is_a_null_run(spark):
     df = _ticks(spark, rows).drop("run_id")
     got = P.forecast_pass(df).collect()
     assert len(got) == 1 and got[0].run_id is None
+
+
+def test_forecasts_on_known_ramps(spark, sf001):
+    from fleetlens.plans import injection
+
+    rows = injection.forecast_error(spark, sf001).collect()
+    for channel in FC.FORECAST_CHANNELS:
+        found = [r for r in rows if r.channel == channel and r.error_s is not None]
+        assert found and all(r.mae_s < 10 for r in found)
+        assert median([abs(r.error_s) for r in found]) < 5
+
+
+def test_ramp_without_noise_is_off_by_half_a_bucket(spark):
+    # made-up ticks: level readings with a trend of their own in the battery, and one lone tick
+    ticks = [("r", "A", 300_000 + 1000 * s, 35.0, 1.5, 90.0 - 0.01 * s) for s in range(300)] + [("r", "B", 7, 35.0, None, float("nan"))]
+    nominal = spark.createDataFrame(ticks, "run_id string, robot_id string, ts long, motor_temp double, motor_current double, battery_pct double")
+    got = {(r.robot_id, r.channel): r for r in FC.ramp_errors(nominal).collect()}
+    assert set(got) == {("A", "motor_temp"), ("A", "motor_current"), ("A", "battery_pct"), ("B", "motor_temp")}
+    for (robot, channel), lead in {("A", "motor_temp"): 200.0, ("A", "motor_current"): 200.0, ("A", "battery_pct"): 500.0}.items():
+        row = got[robot, channel]
+        assert row.expected_lead_time_s == pytest.approx(lead, abs=0.01) and row.error_s == pytest.approx(-2.0, abs=0.01)
+    assert got["B", "motor_temp"].error_s is None
