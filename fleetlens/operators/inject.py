@@ -1,11 +1,9 @@
 """Fault injection: replay a fault schedule onto recorded telemetry, and label what happened.
 
-The schedule is tiny next to the ticks. It is grouped into one sorted array of faults per
-robot key and joined to the ticks on that key; Spark broadcasts the array when it is small,
-otherwise it shuffles both sides and AQE splits a hot robot's partitions. Each tick then applies its active
-faults in schedule order with ``aggregate`` over the array, entirely inside generated
-code. Nothing pairs ticks with faults row by row, and a tick stays one row however many
-faults overlap it.
+The schedule is tiny next to the ticks. It is cut at hour borders and grouped into one sorted
+array of faults per robot key and hour, which joins the ticks of that hour alone. Each tick then
+applies its active faults in schedule order with ``aggregate`` over the array. A tick stays one
+row however many faults overlap it, and a busy robot spreads over many join keys.
 
 The battery collapse keeps a running sum of extra drain per robot; that runs through the
 chunked running aggregate, so a robot with a third of all ticks is still split across
@@ -20,6 +18,7 @@ from pyspark.sql.window import Window
 
 from fleetlens.functions.columns import ROBOT_KEY
 from fleetlens.functions.scans import keyed_previous, keyed_running
+from fleetlens.operators.faults import hour_of
 
 
 # Default parameters of each fault type, used where a schedule leaves a parameter null.
@@ -98,16 +97,23 @@ def fault_struct(sched: DataFrame) -> DataFrame:
 
 
 def attach_faults(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
-    """Add ``_faults`` (the robot key's faults, schedule order) and ``_active`` (those whose
-    interval holds the tick, still in order) to every tick."""
-    per_robot = faults.groupBy(*[F.col(k).alias(f"_f_{k}") for k in ROBOT_KEY]).agg(
-        F.array_sort(F.collect_list("f")).alias("_faults")
+    """Add ``_active`` to every tick: the faults of its robot key whose interval holds it, in
+    schedule order. A tick meets only the faults that reach into its hour."""
+    last = F.least(F.col("f.end").cast("double"), telemetry.select(F.max("ts")).scalar().cast("double"))
+    by_hour = (
+        faults.withColumn("_last", last).where("f.start_ts <= _last")
+        .withColumn("_f_hour", F.explode(F.sequence(hour_of(F.col("f.start_ts")), hour_of(F.col("_last")))))
+        .groupBy(*[F.col(k).alias(f"_f_{k}") for k in ROBOT_KEY], "_f_hour")
+        .agg(F.array_sort(F.collect_list("f")).alias("_near"))
     )
-    cond = telemetry["run_id"].eqNullSafe(per_robot["_f_run_id"]) & (telemetry["robot_id"] == per_robot["_f_robot_id"])
-    j = telemetry.join(per_robot, cond, "left").drop("_f_run_id", "_f_robot_id")
-    faults_col = F.coalesce(F.col("_faults"), F.array_sort(F.array()).cast(j.schema["_faults"].dataType))
-    active = F.filter(faults_col, lambda f: (f["start_ts"] <= F.col("ts")) & (F.col("ts") <= f["end"]))
-    return j.withColumn("_faults", faults_col).withColumn("_active", active)
+    cond = (
+        telemetry["run_id"].eqNullSafe(by_hour["_f_run_id"]) & (telemetry["robot_id"] == by_hour["_f_robot_id"])
+        & (hour_of(telemetry["ts"]) == by_hour["_f_hour"])
+    )
+    j = telemetry.join(by_hour, cond, "left")
+    active = F.filter("_near", lambda f: (f["start_ts"] <= F.col("ts")) & (F.col("ts") <= f["end"]))
+    none = F.array().cast(j.schema["_near"].dataType)
+    return j.withColumn("_active", F.coalesce(active, none)).drop("_near", "_f_hour", "_f_run_id", "_f_robot_id")
 
 
 def _elapsed(f: Column) -> Column:
@@ -166,12 +172,14 @@ def _channel_value(channel: Column) -> Column:
     return F.try_element_at(m, channel)
 
 
-def _output_channel(default: str) -> Column:
-    """The channel the tick's last active fault names, else the robot's first scheduled
-    fault's channel, else the type's default."""
+def with_output_channel(j: DataFrame, faults: DataFrame, default: str) -> DataFrame:
+    """Add ``channel``: the one that the tick's last active fault names, else that of its robot
+    key's first scheduled fault, else ``default``."""
+    first = faults.groupBy(*[F.col(k).alias(f"_f_{k}") for k in ROBOT_KEY]).agg(F.min("f")["channel"].alias("_first"))
+    j = j.join(first, j["run_id"].eqNullSafe(first["_f_run_id"]) & (j["robot_id"] == first["_f_robot_id"]), "left")
     last_active = F.try_element_at(F.col("_active"), F.lit(-1))["channel"]
-    first = F.try_element_at(F.col("_faults"), F.lit(1))["channel"]
-    return F.when(F.size("_active") > 0, last_active).otherwise(F.coalesce(first, F.lit(default)))
+    channel = F.when(F.size("_active") > 0, last_active).otherwise(F.coalesce("_first", F.lit(default)))
+    return j.withColumn("channel", channel).drop("_first", "_f_run_id", "_f_robot_id")
 
 
 def _out(df: DataFrame, *cols) -> DataFrame:
@@ -189,8 +197,8 @@ def inject_current_spike(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def inject_intermittent_burst(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
-    j = attach_faults(telemetry, fault_struct(schedule(faults, "intermittent_burst")))
-    j = j.withColumn("channel", _output_channel(DEFAULT_PARAMS["intermittent_burst"]["channel"]))
+    fs = fault_struct(schedule(faults, "intermittent_burst"))
+    j = with_output_channel(attach_faults(telemetry, fs), fs, DEFAULT_PARAMS["intermittent_burst"]["channel"])
     value = F.aggregate(
         "_active",
         _channel_value(F.col("channel")),
@@ -202,8 +210,8 @@ def inject_intermittent_burst(telemetry: DataFrame, faults: DataFrame) -> DataFr
 def inject_sensor_noise(telemetry: DataFrame, noise_schedule: DataFrame) -> DataFrame:
     """Extra noise on one channel per noise fault while it is active. ``noise_schedule`` has
     the injected-faults layout, its rows of fault type 'sensor_noise'."""
-    j = attach_faults(telemetry, fault_struct(schedule(noise_schedule, "sensor_noise")))
-    j = j.withColumn("channel", _output_channel(DEFAULT_PARAMS["sensor_noise"]["channel"]))
+    fs = fault_struct(schedule(noise_schedule, "sensor_noise"))
+    j = with_output_channel(attach_faults(telemetry, fs), fs, DEFAULT_PARAMS["sensor_noise"]["channel"])
     value = F.aggregate(
         "_active",
         _channel_value(F.col("channel")),
@@ -257,8 +265,7 @@ def with_frozen_values(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
 
 def inject_stuck_sensor(telemetry: DataFrame, faults: DataFrame) -> DataFrame:
     fs = with_frozen_values(telemetry, fault_struct(schedule(faults, "stuck_sensor")))
-    j = attach_faults(telemetry, fs)
-    j = j.withColumn("channel", _output_channel(DEFAULT_PARAMS["stuck_sensor"]["frozen_channel"]))
+    j = with_output_channel(attach_faults(telemetry, fs), fs, DEFAULT_PARAMS["stuck_sensor"]["frozen_channel"])
     value = F.aggregate(
         "_active",
         _channel_value(F.col("channel")),
