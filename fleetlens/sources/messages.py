@@ -48,6 +48,15 @@ def parsed(value: Column) -> Column:
     return F.when(alone, F.try_variant_get(before, "$[0]", "variant"))
 
 
+def once(value: Column) -> Column:
+    """``value`` worked out once a row, however many columns and filters use the result.
+
+    Spark repeats an expression in every filter that it moves below the column's definition, but
+    moves none below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def json_kind(v: Column, field: str) -> Column:
     """Schema name of a top-level field ('BIGINT', 'STRING', 'OBJECT<...>', ...), null
     when the field is absent; 'VOID' for JSON null."""
@@ -69,7 +78,12 @@ def has_kind(kind_col: Column, kind: str) -> Column:
 
 def typed_field(v: Column, field: str, kind: str) -> Column:
     """The field cast to its column type when its JSON type is right and it fits, else null."""
-    value = F.when(has_kind(json_kind(v, field), kind), F.try_variant_get(v, f"$.{field}", _COLUMN_TYPES[kind]))
+    return typed_value(v, f"$.{field}", json_kind(v, field), kind)
+
+
+def typed_value(v: Column, path: str, found: Column, kind: str) -> Column:
+    """What stands at ``path``, whose schema name is ``found``, if that suits ``kind`` and it fits."""
+    value = F.when(has_kind(found, kind), F.try_variant_get(v, path, _COLUMN_TYPES[kind]))
     # the type of a list says nothing about nulls in it
     return F.when(~F.exists(value, lambda item: item.isNull()), value) if kind == "strings" else value
 
@@ -83,7 +97,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """Classify each record as ok, empty, malformed or missing_id, with its robot id and
     event time (``ts``, or ``start_ts`` for fault labels) when they are integers."""
     v = parsed(F.col("value"))
-    d = records.select("topic", "partition", "offset", v.alias("_v"), F.col("value"))
+    d = records.select("topic", "partition", "offset", once(v).alias("_v"), F.col("value"))
     empty = F.col("value").isNull() | (F.btrim(F.col("value"), F.lit(" \t\n\r\f\v")) == "")
     obj = is_object(F.col("_v"))
     rid = typed_field(F.col("_v"), "robot_id", "string")
@@ -104,8 +118,11 @@ def with_fields(records: DataFrame, fields: tuple[tuple[str, str], ...], require
     """``records`` as ``record`` with typed ``fields`` and ``ok``: the value is a JSON object that
     has all ``required`` fields. Every other field takes the JSON value of the same name when its
     type is right (integers are accepted for doubles), else null."""
-    d = records.select(F.struct(*RECORD_COLUMNS).alias("record"), parsed(F.col("value")).alias("_v"))
-    d = d.select("record", is_object(F.col("_v")).alias("_object"), *[typed_field(F.col("_v"), *f).alias(f[0]) for f in fields])
+    d = records.select(F.struct(*RECORD_COLUMNS).alias("record"), once(parsed(F.col("value"))).alias("_v"))
+    d = d.select("record", is_object(F.col("_v")).alias("_object"), *[F.try_variant_get("_v", f"$.{name}", "variant").alias(name) for name, _ in fields])
+    kinds = [F.when(F.col(name).isNotNull(), F.schema_of_variant(name)).alias(name) for name, _ in fields]
+    d = d.select("*", once(F.struct(*kinds)).alias("_kinds"))
+    d = d.select("record", "_object", *[typed_value(F.col(name), "$", F.col(f"_kinds.{name}"), kind).alias(name) for name, kind in fields])
     ok = F.col("_object")
     for name in required:
         ok = ok & F.col(name).isNotNull()
@@ -155,7 +172,7 @@ def recent_per_topic(records: DataFrame, k: int = 50) -> DataFrame:
 def check_contract(records: DataFrame, telemetry: DataFrame, faults: DataFrame) -> DataFrame:
     """Counts of contract violations, one row per (dataset, check), zeros included."""
     v = parsed(F.col("value"))
-    msgs = records.filter(F.col("topic") == "telemetry").select(v.alias("_v"), "value").filter(is_object(F.col("_v")))
+    msgs = records.filter(F.col("topic") == "telemetry").select(once(v).alias("_v"), "value").filter(is_object(F.col("_v")))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind in TICK_FIELDS:

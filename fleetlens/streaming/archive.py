@@ -22,7 +22,7 @@ def archive_topics(
     tables_dir: str,
     archive_path: str | None = None,
     checkpoint: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed ticks of the telemetry topic, archived from the broker records stream.
 
@@ -35,7 +35,8 @@ def archive_topics(
     fault_schema = t.injected_faults.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ticks, bad_ticks = MS.decode_ticks(batch)
+        decoded = MS.decoded_ticks(batch).persist()  # decoding costs more than storing
+        ticks, bad_ticks = MS.split_decoded(decoded)
         alerts, bad_alerts = MS.split_decoded(MS.decoded_alerts(batch))
         faults = MS.with_fields(batch.filter(F.col("topic") == "injected_faults"), (("fault_id", "string"),), ("fault_id",))
         labels = faults.where("ok").select("record.partition", "record.offset", F.from_json("record.value", fault_schema).alias("row"))
@@ -44,6 +45,7 @@ def archive_topics(
         labels.select("partition", "offset", "row.*").write.mode("overwrite").parquet(f"{archive_path}/injected_faults/batch={batch_id}")
         bad = bad_ticks.unionByName(bad_alerts).unionByName(faults.where("not ok").select("record.*"))
         bad.write.mode("overwrite").parquet(f"{archive_path}/quarantine/batch={batch_id}")
+        decoded.unpersist()
 
     _archive(spark, t.path("topic_records"), handle, checkpoint, files_per_trigger)
     like = MS.decode_ticks(t.topic_records)[0]
@@ -52,7 +54,7 @@ def archive_topics(
     return ticks.dropDuplicates(["partition", "offset"])
 
 
-def _archive(spark: SparkSession, path: str, handle, checkpoint: str | None, files_per_trigger: int) -> None:
+def _archive(spark: SparkSession, path: str, handle, checkpoint: str | None, files_per_trigger: int | None) -> None:
     """Give ``handle`` every micro-batch that has arrived since the checkpoint."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +76,7 @@ def archive_alerts(
     tables_dir: str,
     archive_path: str | None = None,
     checkpoint: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed alerts of the alert topic, archived from the broker records stream.
 

@@ -21,11 +21,18 @@ from fleetlens.operators import detect as D
 from fleetlens.sources.tables import Tables, read_sink, scratch_dir
 
 
-def tick_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet table at ``path`` as a stream, ``files_per_trigger`` files per batch. A
-    table stored as one file is streamed from its folder, filtered to that file's name."""
+#: Bytes of files in a micro-batch, at least one file. A batch has fixed costs, so a table in many
+#: small files must not take a batch for each; what a batch holds in state must fit into memory.
+BATCH_BYTES = 64 << 20
+
+
+def tick_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table at ``path`` as a stream, ``files_per_trigger`` files or else about
+    ``BATCH_BYTES`` per batch. A table stored as one file is streamed from its folder, filtered to
+    that file's name."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jpath).isDirectory():

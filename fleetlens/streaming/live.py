@@ -155,7 +155,7 @@ def live_detection(
     tables_dir: str,
     out_path: str | None = None,
     checkpoint: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     delay_s: int = 30,
 ) -> DataFrame:
     """Alerts of all four kinds from the stream of broker records, in the archive's layout.

@@ -40,3 +40,15 @@ def test_history_skips_empty_files_only(spark, tmp_path):
         f.write("damaged")
     with pytest.raises(Exception):
         tables.read_history(spark, path, df.schema).count()
+
+
+def test_filters_on_decoded_records_do_not_parse_them_again(spark, capsys):
+    # a made-up record; only the plans matter
+    records = spark.createDataFrame([("telemetry", 0, 1, None, '{"ts": 1, "robot_id": "R1"}', None)], "topic string, partition int, offset long, key string, value string, broker_ts timestamp")
+    decoded = messages.decoded_ticks(records)
+
+    def parsers(df):
+        df.explain()
+        return capsys.readouterr().out.lower().count("parsejson")
+
+    assert parsers(decoded) == parsers(decoded.where("ok").select("ts")) > 0
