@@ -38,7 +38,7 @@ def latest_deliveries(ticks: DataFrame) -> DataFrame:
 
 
 def curate_telemetry(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None, checkpoint: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, table_path: str | None = None, checkpoint: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Merge the telemetry records that have arrived into the table at ``table_path``; returns all it holds.
 
@@ -54,11 +54,12 @@ def curate_telemetry(
         file_system, finished = _file(spark, f"{aside}/_SUCCESS")
         left_by_earlier_run = file_system.exists(finished)
         if not left_by_earlier_run:
-            new = delivered_ticks(batch)
+            new = delivered_ticks(batch).persist()  # decoding costs more than storing
             days = [row.day for row in new.select("day").distinct().collect()]  # a value a day
             touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days))
             stored = read_sink(spark, table_path, like).where(touched)
             latest_deliveries(stored.unionByName(new)).write.mode("overwrite").parquet(aside)
+            new.unpersist()
         merged = spark.read.schema(like.schema).parquet(aside).hint("rebalance", "day")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path)
         if not left_by_earlier_run:
