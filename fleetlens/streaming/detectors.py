@@ -116,8 +116,10 @@ def stream_deadlocks(
     checkpoint = checkpoint or scratch_dir(spark, "deadlock-checkpoint")
     ticks = _event_time(tick_stream(spark, path), delay_s)
     blocked = (F.col("task_state") == "blocked") & F.col("current_edge").isNotNull()
+    # a condition on the event time stays above the watermark, which every row must advance
+    ticks = ticks.filter(F.when(blocked, F.col("_et")) == F.col("_et"))
     groups = ticks.groupBy(F.window("_et", f"{window_s} seconds", f"{slide_s} seconds").alias("w"), "run_id", "current_edge").agg(
-        F.array_sort(F.collect_set(F.when(blocked, F.col("robot_id")))).alias("robots")
+        F.array_sort(F.collect_set("robot_id")).alias("robots")
     )
     alerts = D.finish_deadlocks(groups)
     _run(alerts, out_path, checkpoint)

@@ -126,3 +126,13 @@ def test_alerts_that_need_no_command_advance_the_watermark(spark, sf0001, tmp_pa
         spark.read.parquet(f"{sf0001}/{name}.parquet").selectExpr("max(ts)").first()[0] for name in ("anomalies", "operator_actions")
     )
     assert S.watermark_ms(spark, checkpoint) == newest - 30_000
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    # made-up ticks in twelve files
+    columns = "ts long, robot_id string, run_id string, task_state string, current_edge string"
+    ticks = spark.createDataFrame([(t * 1000, "R1", "r", "moving", "E1") for t in range(12)], columns)
+    ticks.repartition(12, "ts").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "tables" / "telemetry.parquet"))
+    S.stream_deadlocks(spark, str(tmp_path / "tables"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    read = [line for f in (tmp_path / "checkpoint" / "sources" / "0").iterdir() if f.name.isdigit() for line in f.read_text().splitlines()[1:]]
+    assert len(read) == 12 and all('"batchId":0' in line for line in read)
