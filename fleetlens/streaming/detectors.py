@@ -202,8 +202,10 @@ _WARN_OUT = (
 
 def _warning_state_fn(rules, min_crossings: int, window_ms: int, gap_ms: int):
     """Per robot key: buffer rows until the watermark passes them, then take instants in ts
-    order, keeping crossing counts of the last ``window_ms`` and a latch per channel."""
+    order, keeping crossing counts of the last ``window_ms`` and a latch per channel. Of rows
+    without a crossing only the time is kept."""
     import json
+    from collections import defaultdict, deque
 
     import pandas as pd
 
@@ -215,45 +217,58 @@ def _warning_state_fn(rules, min_crossings: int, window_ms: int, gap_ms: int):
     def fn(key, batches, state):
         run_id, robot_id = key
         st = json.loads(state.get[0]) if state.exists else {"buf": [], "recent": [], "last": None, "latched": [False] * len(rules)}
+        quiet = st.setdefault("quiet", [])
         wm = state.getCurrentWatermarkMs()
-        if state.hasTimedOut and not st["buf"]:
+        if state.hasTimedOut and not st["buf"] and not quiet:
             state.remove()
             return
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.ts is None or (st["last"] is not None and row.ts <= st["last"]) or row.ts <= wm:
-                    continue  # behind what was already taken in order: late
-                st["buf"].append([int(row.ts), int(row.row_hash), *[None if pd.isna(getattr(row, c)) else float(getattr(row, c)) for c in names]])
-        ready = sorted(b for b in st["buf"] if b[0] <= wm)
+            # behind what was already taken in order: late
+            pdf = pdf[pdf["ts"] > (wm if st["last"] is None else max(wm, st["last"]))].astype({"ts": "int64"})
+            crossing = pd.Series(False, index=pdf.index)
+            for r in rules:
+                v = pdf[r.channel].astype(float)
+                crossing |= v > r.soft if r.upper else v < r.soft
+            quiet += pdf.loc[~crossing, "ts"].drop_duplicates().tolist()
+            kept = pdf[crossing]
+            st["buf"] += map(list, zip(*(kept[c].tolist() for c in ("ts", "row_hash", *names))))
+        ready = defaultdict(dict)
+        for b in st["buf"]:
+            if b[0] <= wm:
+                ready[b[0]][b[1]] = b
+        instants = sorted({*ready, *(ts for ts in quiet if ts <= wm)})
         st["buf"] = [b for b in st["buf"] if b[0] > wm]
-        out = []
-        i = 0
-        while i < len(ready):
-            ts = ready[i][0]
-            rows = {}
-            while i < len(ready) and ready[i][0] == ts:
-                rows[ready[i][1]] = ready[i]
-                i += 1
-            cnt, best = [], []
+        st["quiet"] = [ts for ts in quiet if ts > wm]
+        recent, latched, last, out = deque(st["recent"]), st["latched"], st["last"], []
+        total = [sum(x[1 + k] for x in recent) for k in range(len(rules))]
+        for ts in instants:
+            if last is None or ts - last > gap_ms:
+                latched = [False] * len(rules)
+            last = ts
+            while recent and recent[0][0] < ts - window_ms:
+                total = [n - gone for n, gone in zip(total, recent.popleft()[1:])]
+            rows = ready[ts].values() if ts in ready else ()
+            if not rows and not any(total):
+                latched = [False] * len(rules)
+                continue
+            past = [[b[2 + k] for b in rows if crosses(r, b[2 + k])] for k, r in enumerate(rules)]
+            if any(past):
+                recent.append([ts, *map(len, past)])
+                total = [n + len(vals) for n, vals in zip(total, past)]
             for k, r in enumerate(rules):
-                vals = [b[2 + k] for b in rows.values() if crosses(r, b[2 + k])]
-                cnt.append(len(vals))
-                best.append((max(vals) if r.upper else min(vals)) if vals else None)
-            gap = st["last"] is None or ts - st["last"] > gap_ms
-            st["recent"] = [x for x in st["recent"] if x[0] >= ts - window_ms] + [[ts, *cnt]]
-            for k, r in enumerate(rules):
-                n = sum(x[1 + k] for x in st["recent"])
-                if gap or n == 0:
-                    st["latched"][k] = False
-                if n >= min_crossings and not st["latched"][k]:
-                    st["latched"][k] = True
-                    out.append(("early_warning", ts, robot_id, run_id, r.channel, best[k], r.hard, n, 60.0))
-            st["last"] = ts
+                if total[k] == 0:
+                    latched[k] = False
+                if total[k] >= min_crossings and not latched[k]:
+                    latched[k] = True
+                    best = (max if r.upper else min)(past[k], default=None)
+                    out.append(("early_warning", ts, robot_id, run_id, r.channel, best, r.hard, total[k], 60.0))
+        st |= {"recent": list(recent), "latched": latched, "last": last}
         state.update((json.dumps(st),))
-        if st["buf"]:
-            state.setTimeoutTimestamp(max(min(b[0] for b in st["buf"]), wm + 1))
-        elif st["last"] is not None:
-            state.setTimeoutTimestamp(max(st["last"] + gap_ms, wm + 1))
+        waiting = [*(b[0] for b in st["buf"]), *st["quiet"]]
+        if waiting:
+            state.setTimeoutTimestamp(max(min(waiting), wm + 1))
+        elif last is not None:
+            state.setTimeoutTimestamp(max(last + gap_ms, wm + 1))
         if out:
             yield pd.DataFrame(out, columns=["type", "ts", "robot_id", "run_id", "channel", "current_value",
                                              "critical_threshold", "n_crossings", "lead_time_s"])

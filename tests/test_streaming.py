@@ -1,8 +1,10 @@
 import os
 import time
 
+import pandas as pd
 import pytest
 
+from fleetlens.functions.rules import DEFAULT_RULES
 from fleetlens.plans import detection
 from fleetlens.streaming import detectors as S
 from tests.conftest import data_root
@@ -136,3 +138,27 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     S.stream_deadlocks(spark, str(tmp_path / "tables"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     read = [line for f in (tmp_path / "checkpoint" / "sources" / "0").iterdir() if f.name.isdigit() for line in f.read_text().splitlines()[1:]]
     assert len(read) == 12 and all('"batchId":0' in line for line in read)
+
+
+class FirstState:
+    """The state of a key that is seen for the first time, before there is a watermark."""
+
+    exists = hasTimedOut = False
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, _):
+        pass
+
+    def update(self, saved):
+        self.saved = saved[0]
+
+
+def test_only_the_times_of_quiet_ticks_are_kept_for_warnings():
+    # made-up ticks: one of 1000 crosses a soft limit
+    ticks = pd.DataFrame({"ts": range(1, 1001), "row_hash": range(1000), "motor_temp": 35.0, "motor_current": 1.5, "battery_pct": 90.0})
+    ticks.loc[7, "motor_temp"] = 50.0
+    state = FirstState()
+    assert not list(S._warning_state_fn(DEFAULT_RULES, 3, 60_000, 90_000)(("r", "R1"), [ticks], state))
+    assert '"buf": [[8, 7, 50.0, 1.5, 90.0]]' in state.saved and len(state.saved) < 8000
