@@ -416,10 +416,8 @@ def _livelock_state_fn(check_ms: int, min_progress: float, confirm_ms: int, gap_
             state.remove()
             return
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if r.ts <= wm or (st["prev"] is not None and r.ts <= st["prev"]):
-                    continue  # late
-                st["buf"].append([int(r.ts), float(r.d), r.task_state, r.goal_node])
+            pdf = pdf[pdf["ts"] > (wm if st["prev"] is None else max(wm, st["prev"]))]  # others are late
+            st["buf"] += map(list, zip(*(pdf[c].tolist() for c in ("ts", "d", "task_state", "goal_node"))))
         ready = [b for b in st["buf"] if b[0] <= wm]
         st["buf"] = [b for b in st["buf"] if b[0] > wm]
         per_ts = {}
