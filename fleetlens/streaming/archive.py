@@ -8,6 +8,7 @@ adding rows, and the checkpoint records which input files were taken.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +135,14 @@ def _latest_state_fn():
     return fn
 
 
+def newest_of_batches(batches):
+    """Of every Arrow batch the rows with the greatest ``ts`` of their robot key, equal ones included."""
+    for batch in batches:
+        keys = batch.select(["run_id", "robot_id", "ts"]).to_pandas()
+        newest = keys.groupby(["run_id", "robot_id"], dropna=False)["ts"].transform("max")
+        yield batch.filter(pa.array((keys["ts"] == newest).to_numpy()))
+
+
 LATEST_ORDER = ["motor_temp", "motor_current"]
 LATEST_ORDER += [c for c in FL.FEED_COLUMNS if c not in ("ts", "run_id", "robot_id", *LATEST_ORDER)]
 
@@ -150,7 +159,10 @@ def stream_fleet_snapshot(spark: SparkSession, tables_dir: str, checkpoint: str
     t = Tables(spark, tables_dir)
     checkpoint = checkpoint or scratch_dir(spark, "fleet-state")
     delay_ms = int(1000 * ttl_s) + 1  # a tick exactly at the limit is still live
-    ticks = tick_stream(spark, t.path("telemetry")).withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", f"{delay_ms} milliseconds")
+    ticks = tick_stream(spark, t.path("telemetry")).select("run_id", "robot_id", "ts", *LATEST_ORDER)
+    # few ticks can be their robot's latest; the newest of all, which sets the watermark, is among them
+    ticks = ticks.mapInArrow(newest_of_batches, ticks.schema)
+    ticks = ticks.withColumn("_et", F.timestamp_millis("ts")).withWatermark("_et", f"{delay_ms} milliseconds")
     rows = ticks.select("run_id", "robot_id", "ts", "_et", F.to_json(F.struct(*LATEST_ORDER)).alias("row"))
     latest = rows.groupBy("run_id", "robot_id").applyInPandasWithState(
         _latest_state_fn(), outputStructType="run_id string, robot_id string, ts long", stateStructType="ts long, row string",

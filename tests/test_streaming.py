@@ -2,10 +2,12 @@ import os
 import time
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fleetlens.functions.rules import DEFAULT_RULES
 from fleetlens.plans import detection
+from fleetlens.streaming import archive
 from fleetlens.streaming import detectors as S
 from tests.conftest import data_root
 
@@ -162,3 +164,11 @@ def test_only_the_times_of_quiet_ticks_are_kept_for_warnings():
     state = FirstState()
     assert not list(S._warning_state_fn(DEFAULT_RULES, 3, 60_000, 90_000)(("r", "R1"), [ticks], state))
     assert '"buf": [[8, 7, 50.0, 1.5, 90.0]]' in state.saved and len(state.saved) < 8000
+
+
+def test_only_the_newest_ticks_of_a_batch_reach_the_fleet_state():
+    # made-up ticks; R1 without a run is a robot of its own
+    rows = [(None, "R1", 1), (None, "R1", 3), (None, "R1", 3), ("r", "R1", 2), ("r", "R1", 1)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("run_id", "robot_id", "ts"), row)) for row in rows])
+    (kept,) = archive.newest_of_batches([batch])
+    assert [tuple(row.values()) for row in kept.to_pylist()] == [(None, "R1", 3), (None, "R1", 3), ("r", "R1", 2)]
