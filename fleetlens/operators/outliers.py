@@ -34,6 +34,7 @@ SAMPLE = 256
 SEED = 42
 QUANTILE = 0.98
 EULER = 0.5772156649015329
+BLOCK_ROWS = 256
 
 NODE_SCHEMA = T.StructType(
     [
@@ -142,7 +143,7 @@ class Forest:
         feat = nodes["feature"].to_numpy()
         leaf = feat < 0
         self.feature = np.zeros(total, dtype=np.int64)
-        self.split = np.full(total, np.inf)
+        self.split = np.full(total, np.nan)  # no value reaches a leaf's split, so rows stay there
         self.left = np.arange(total, dtype=np.int64)
         self.right = np.arange(total, dtype=np.int64)
         self.feature[g[~leaf]] = feat[~leaf]
@@ -165,13 +166,17 @@ class Forest:
         self.c_psi = float(np.mean(c_factor(psi)))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        rows = x.shape[0]
-        node = np.broadcast_to(self.offset, (rows, self.trees)).copy()
-        row_ix = np.arange(rows)[:, None]
+        """Few rows at a time, so that what a step reads and writes stays in the processor's cache."""
+        return np.concatenate([self._scores(x[i : i + BLOCK_ROWS]) for i in range(0, len(x), BLOCK_ROWS)] or [np.empty(0)])
+
+    def _scores(self, x: np.ndarray) -> np.ndarray:
+        first = np.arange(len(x))[:, None] * x.shape[1]
+        values = np.ascontiguousarray(x).ravel()
+        node = np.broadcast_to(self.offset, (len(x), self.trees))
         for _ in range(self.steps):
-            val = x[row_ix, self.feature[node]]
-            node = np.where(val < self.split[node], self.left[node], self.right[node])
-        mean_path = self.value[node].mean(axis=1)
+            # siblings are neighbours
+            node = self.left.take(node) + (values.take(first + self.feature.take(node)) >= self.split.take(node))
+        mean_path = self.value.take(node).mean(axis=1)
         return np.power(2.0, -mean_path / self.c_psi)
 
 
