@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ROBOT_KEY, TELEMETRY_COLUMNS, clean, ms_to_timestamp
 from fleetlens.functions.rules import DEFAULT_RULES
-from fleetlens.functions.scans import DEFAULT_CHUNK_MS, keyed_running, with_halo
+from fleetlens.functions.scans import DEFAULT_CHUNK_MS, with_halo
 
 GAP_MS = 90_000  # a robot silent for longer starts afresh
 DEADLOCK_COLUMNS = ("type", "window_start", "window_end", "run_id", "current_edge", "robots")
@@ -81,10 +81,15 @@ def crossings_per_instant(telemetry: DataFrame, rules=DEFAULT_RULES) -> DataFram
 
 
 def warning_counts(
-    telemetry: DataFrame, rules=DEFAULT_RULES, window_ms: int = 60_000, gap_ms: int = GAP_MS, chunk_ms: int = DEFAULT_CHUNK_MS
+    telemetry: DataFrame, rules=DEFAULT_RULES, min_crossings: int = 3, window_ms: int = 60_000, gap_ms: int = GAP_MS,
+    chunk_ms: int = DEFAULT_CHUNK_MS,
 ) -> DataFrame:
     """Long form (key, ts, channel, n, best, reset): n crossings in [ts - window, ts] and
-    whether the instant unlatches its channel (n = 0, or a gap before it)."""
+    whether the instant unlatches its channel (n = 0, or a gap before it).
+
+    Only instants that can begin or end a warning are listed. Of neighbours that all unlatch the
+    channel, or all have ``min_crossings``, the first is enough, in each chunk anew.
+    """
     inst = with_halo(crossings_per_instant(telemetry, rules), "ts", chunk_ms, max(window_ms, gap_ms))
     part = Window.partitionBy(*ROBOT_KEY, "_chunk").orderBy("ts")
     trailing = part.rangeBetween(-window_ms, 0)
@@ -92,7 +97,14 @@ def warning_counts(
     gap = F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > gap_ms)
     for r in rules:
         inst = inst.withColumn(f"_n_{r.channel}", F.sum(f"_cnt_{r.channel}").over(trailing))
-    inst = inst.filter("_own").withColumn("_gap", gap)
+    inst = inst.withColumn("_gap", gap)
+    for r in rules:
+        n = F.col(f"_n_{r.channel}")
+        kind = F.when(n >= min_crossings, F.lit(2)).when(F.col("_gap") | (n == 0), F.lit(1)).otherwise(F.lit(0))
+        inst = inst.withColumn(f"_kind_{r.channel}", kind)
+    # counts of the leading ticks of another chunk are incomplete
+    before = {r.channel: F.lag(F.when(F.col("_own"), F.col(f"_kind_{r.channel}")), 1).over(part) for r in rules}
+    inst = inst.withColumns({f"_before_{c}": kind for c, kind in before.items()}).filter("_own")
     stacked = F.explode(
         F.array(
             *[
@@ -101,12 +113,16 @@ def warning_counts(
                     F.col(f"_n_{r.channel}").cast("int").alias("n"),
                     F.col(f"_best_{r.channel}").alias("best"),
                     F.lit(r.hard).alias("critical_threshold"),
+                    F.col(f"_kind_{r.channel}").alias("_kind"),
+                    F.col(f"_before_{r.channel}").alias("_before"),
                 )
                 for r in rules
             ]
         )
     )
     long = inst.select(*ROBOT_KEY, "ts", "_gap", stacked.alias("_c")).select(*ROBOT_KEY, "ts", "_gap", "_c.*")
+    changed = F.col("_before").isNull() | (F.col("_kind") != F.col("_before")) | F.col("_gap")
+    long = long.filter((F.col("_kind") > 0) & changed).drop("_kind", "_before")
     return long.withColumn("reset", F.col("_gap") | (F.col("n") == 0)).drop("_gap")
 
 
@@ -118,11 +134,12 @@ def detect_early_warnings(
     times within the trailing ``window_ms``.
 
     An episode starts at every instant that unlatches the channel; the warning is its first
-    instant with n >= ``min_crossings``. Episodes are numbered by a running count.
+    instant with n >= ``min_crossings``. Episodes are numbered by a running count, for which a
+    robot has only a few rows for each chunk and episode.
     """
-    long = warning_counts(telemetry, rules, window_ms, GAP_MS, chunk_ms)
+    long = warning_counts(telemetry, rules, min_crossings, window_ms, GAP_MS, chunk_ms)
     keys = [*ROBOT_KEY, "channel"]
-    numbered = keyed_running(long, keys, ["ts"], {"episode": ("sum", F.col("reset").cast("long"))}, chunk_ms)
+    numbered = long.withColumn("episode", F.count_if("reset").over(Window.partitionBy(*keys).orderBy("ts")))
     firsts = (
         numbered.filter(F.col("n") >= min_crossings)
         .groupBy(*keys, "episode")

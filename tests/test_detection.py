@@ -1,7 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import TELEMETRY_COLUMNS
+from fleetlens.operators import detect as D
 from fleetlens.plans import detection as P
 from tests.conftest import assert_same, data_root, duck
 
@@ -62,3 +65,11 @@ def test_crossing_exactly_sixty_seconds_old_counts(spark):
     rows = [_tick(T0, 46.0), _tick(T0 + 30_000, 46.0), _tick(T0 + 60_000, 46.0)]
     got = [(r["ts"], r["n_crossings"]) for r in detect_early_warnings(_ticks(spark, rows)).collect()]
     assert got == [(T0 + 60_000, 3)]
+
+
+def test_quiet_ticks_leave_one_row_a_chunk_and_channel(spark):
+    # made-up ticks: an hour and a half without a crossing
+    ticks = spark.range(0, 5400).selectExpr("1000 * id AS ts", "35D AS motor_temp", "1.5D AS motor_current", "90D AS battery_pct")
+    ticks = ticks.select("*", *[F.lit("").alias(c) for c in TELEMETRY_COLUMNS if c not in ticks.columns])
+    counts = D.warning_counts(ticks).groupBy("channel").count().collect()
+    assert {row.channel: row["count"] for row in counts} == {"motor_temp": 2, "motor_current": 2, "battery_pct": 2}
