@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import fleet as FL
 from fleetlens.sources import messages as MS
 from fleetlens.sources.tables import Tables, read_sink, scratch_dir
-from fleetlens.streaming.detectors import tick_stream, watermark_ms
+from fleetlens.streaming.detectors import take_arrived, tick_stream, watermark_ms
 
 
 def archive_topics(
@@ -168,8 +168,7 @@ def stream_fleet_snapshot(spark: SparkSession, tables_dir: str, checkpoint: str
         _latest_state_fn(), outputStructType="run_id string, robot_id string, ts long", stateStructType="ts long, row string",
         outputMode="update", timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    query = latest.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    take_arrived(spark, latest.writeStream.format("noop").outputMode("update"), checkpoint)
     as_of = watermark_ms(spark, checkpoint) + delay_ms
     schema = t.telemetry.select(*LATEST_ORDER).schema
     stored = spark.read.format("statestore").load(checkpoint).select(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.operators import detect as D
 from fleetlens.sources.tables import Tables, read_sink, scratch_dir
@@ -44,15 +45,27 @@ def _event_time(df: DataFrame, delay_s: int) -> DataFrame:
     return df.withColumn("_et", F.timestamp_millis(F.col("ts"))).withWatermark("_et", f"{delay_s} seconds")
 
 
+def take_arrived(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run the stream of ``writer`` over what has arrived since ``checkpoint``, and wait for its end.
+
+    A session's shuffle partitions suit whole tables, but a micro-batch stays small however long the
+    table is, and every partition costs a commit of its state in every batch. So the stream gets
+    at most two partitions a core. It copies the setting when it starts; one with a checkpoint
+    keeps the number that it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    for_tables = spark.conf.get(name)
+    spark.conf.set(name, min(int(for_tables), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(name, for_tables)
+    query.awaitTermination()
+
+
 def _run(query_df: DataFrame, out_path: str, checkpoint: str, mode: str = "append"):
-    q = (
-        query_df.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode(mode)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
-    q.awaitTermination()
+    writer = query_df.writeStream.format("parquet").option("path", out_path).outputMode(mode)
+    take_arrived(query_df.sparkSession, writer, checkpoint)
 
 
 def watermark_ms(spark: SparkSession, checkpoint: str) -> int:
@@ -186,11 +199,8 @@ def drop_late_ticks(
         kept.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
         batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks_dir}/batch={batch_id}")
 
-    q = (
-        tick_stream(spark, path).select("*", arrival.alias("_arrival")).writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    ticks = tick_stream(spark, path).select("*", arrival.alias("_arrival"))
+    take_arrived(spark, ticks.writeStream.foreachBatch(handle), checkpoint)
     return read_sink(spark, rows_dir, like).select(*like.columns)
 
 

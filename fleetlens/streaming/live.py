@@ -204,8 +204,7 @@ def live_detection(
         finally:
             batch.unpersist()
 
-    query = both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    S.take_arrived(spark, both.writeStream.foreachBatch(handle), checkpoint)
 
     def finish(batches):
         for pdf in batches:

@@ -172,3 +172,17 @@ def test_only_the_newest_ticks_of_a_batch_reach_the_fleet_state():
     batch = pa.RecordBatch.from_pylist([dict(zip(("run_id", "robot_id", "ts"), row)) for row in rows])
     (kept,) = archive.newest_of_batches([batch])
     assert [tuple(row.values()) for row in kept.to_pylist()] == [(None, "R1", 3), (None, "R1", 3), ("r", "R1", 2)]
+
+
+def test_a_stream_keeps_few_state_partitions(spark, tmp_path):
+    # whatever the session uses for whole tables; its own setting stays
+    name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(name, 3 * cores)
+    try:
+        S.stream_remediation(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get(name) == str(3 * cores)
+    finally:
+        spark.conf.set(name, before)
+    partitions = [n for n in os.listdir(tmp_path / "checkpoint" / "state" / "0") if n.isdigit()]
+    assert len(partitions) == 2 * cores
