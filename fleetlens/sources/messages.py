@@ -34,20 +34,6 @@ _COLUMN_TYPES = {"integer": "bigint", "small integer": "int", "number": "double"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parsed(value: Column) -> Column:
-    """The value as a VARIANT, or null when it is not one JSON value.
-
-    The parser stops at the end of the first value and ignores what follows. So the value is put
-    into a list twice, before a zero and behind one: text that closes the list by itself loses the
-    zero behind it or shows a third item.
-    """
-    before = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
-    behind = F.try_parse_json(F.concat(F.lit("[0,"), value, F.lit("]")))
-    alone = (F.try_variant_get(before, "$[1]", "int") == 0) & F.try_variant_get(before, "$[2]", "variant").isNull()
-    alone = alone & behind.isNotNull() & F.try_variant_get(behind, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(before, "$[0]", "variant"))
-
-
 def once(value: Column) -> Column:
     """``value`` worked out once a row, however many columns and filters use the result.
 
@@ -57,6 +43,23 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_parsed(records: DataFrame, *keep: Column | str) -> DataFrame:
+    """``keep`` and ``_v``, the record's value as a VARIANT, or null when it is not one JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. So the value is put
+    into a list before a zero, which is lost or shows a third item if the text closes the list by
+    itself. Only text with a closing bracket can do that and bring a zero of its own; it is parsed
+    again behind a zero.
+    """
+    value = F.col("value")
+    before = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    behind = F.try_parse_json(F.concat(F.lit("[0,"), value, F.lit("]")))
+    parsed = records.select("*", once(before).alias("_before"))
+    ends = F.when(value.contains("]"), behind.isNotNull() & F.try_variant_get(behind, "$[2]", "variant").isNull()).otherwise(True)
+    alone = (F.try_variant_get("_before", "$[1]", "int") == 0) & F.try_variant_get("_before", "$[2]", "variant").isNull() & ends
+    return parsed.select(*keep, once(F.when(alone, F.try_variant_get("_before", "$[0]", "variant"))).alias("_v"))
+
+
 def json_kind(v: Column, field: str) -> Column:
     """Schema name of a top-level field ('BIGINT', 'STRING', 'OBJECT<...>', ...), null
     when the field is absent; 'VOID' for JSON null."""
@@ -96,8 +99,7 @@ def is_object(v: Column) -> Column:
 def decode_messages(records: DataFrame) -> DataFrame:
     """Classify each record as ok, empty, malformed or missing_id, with its robot id and
     event time (``ts``, or ``start_ts`` for fault labels) when they are integers."""
-    v = parsed(F.col("value"))
-    d = records.select("topic", "partition", "offset", once(v).alias("_v"), F.col("value"))
+    d = with_parsed(records, "topic", "partition", "offset", "value")
     empty = F.col("value").isNull() | (F.btrim(F.col("value"), F.lit(" \t\n\r\f\v")) == "")
     obj = is_object(F.col("_v"))
     rid = typed_field(F.col("_v"), "robot_id", "string")
@@ -118,7 +120,7 @@ def with_fields(records: DataFrame, fields: tuple[tuple[str, str], ...], require
     """``records`` as ``record`` with typed ``fields`` and ``ok``: the value is a JSON object that
     has all ``required`` fields. Every other field takes the JSON value of the same name when its
     type is right (integers are accepted for doubles), else null."""
-    d = records.select(F.struct(*RECORD_COLUMNS).alias("record"), once(parsed(F.col("value"))).alias("_v"))
+    d = with_parsed(records, F.struct(*RECORD_COLUMNS).alias("record"))
     d = d.select("record", is_object(F.col("_v")).alias("_object"), *[F.try_variant_get("_v", f"$.{name}", "variant").alias(name) for name, _ in fields])
     kinds = [F.when(F.col(name).isNotNull(), F.schema_of_variant(name)).alias(name) for name, _ in fields]
     d = d.select("*", once(F.struct(*kinds)).alias("_kinds"))
@@ -171,8 +173,7 @@ def recent_per_topic(records: DataFrame, k: int = 50) -> DataFrame:
 
 def check_contract(records: DataFrame, telemetry: DataFrame, faults: DataFrame) -> DataFrame:
     """Counts of contract violations, one row per (dataset, check), zeros included."""
-    v = parsed(F.col("value"))
-    msgs = records.filter(F.col("topic") == "telemetry").select(once(v).alias("_v"), "value").filter(is_object(F.col("_v")))
+    msgs = with_parsed(records.filter(F.col("topic") == "telemetry")).filter(is_object(F.col("_v")))
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind in TICK_FIELDS:

@@ -52,3 +52,10 @@ def test_filters_on_decoded_records_do_not_parse_them_again(spark, capsys):
         return capsys.readouterr().out.lower().count("parsejson")
 
     assert parsers(decoded) == parsers(decoded.where("ok").select("ts")) > 0
+
+
+def test_checks_of_a_record_share_its_parsing(spark, capsys):
+    # a made-up record; only the plan matters
+    records = spark.createDataFrame([('{"ts": 1}',)], "value string")
+    messages.with_parsed(records).explain()
+    assert 0 < capsys.readouterr().out.lower().count("parsejson") <= 3
