@@ -27,12 +27,12 @@ from fleetlens.sources.tables import Tables, read_sink, scratch_dir
 BATCH_BYTES = 64 << 20
 
 
-def tick_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def tick_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet table at ``path`` as a stream, ``files_per_trigger`` files or else about
-    ``BATCH_BYTES`` per batch. A table stored as one file is streamed from its folder, filtered to
+    ``batch_bytes`` per batch. A table stored as one file is streamed from its folder, filtered to
     that file's name."""
     schema = spark.read.parquet(path).schema
-    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", batch_bytes)
     reader = spark.readStream.schema(schema).option(*limit)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -199,7 +199,8 @@ def drop_late_ticks(
         kept.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
         batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks_dir}/batch={batch_id}")
 
-    ticks = tick_stream(spark, path).select("*", arrival.alias("_arrival"))
+    # nothing is held in state, so a batch may be larger
+    ticks = tick_stream(spark, path, batch_bytes=4 * BATCH_BYTES).select("*", arrival.alias("_arrival"))
     take_arrived(spark, ticks.writeStream.foreachBatch(handle), checkpoint)
     return read_sink(spark, rows_dir, like).select(*like.columns)
 

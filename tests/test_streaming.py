@@ -186,3 +186,14 @@ def test_a_stream_keeps_few_state_partitions(spark, tmp_path):
         spark.conf.set(name, before)
     partitions = [n for n in os.listdir(tmp_path / "checkpoint" / "state" / "0") if n.isdigit()]
     assert len(partitions) == 2 * cores
+
+
+def test_late_ticks_are_dropped_in_few_batches(spark, tmp_path, monkeypatch):
+    # made-up ticks, more than one batch of a stream that holds state
+    folder, checkpoint = tmp_path / "tables", tmp_path / "checkpoint"
+    ticks = spark.range(400).selectExpr("id * 1000 as ts", "'R1' as robot_id", "'r' as run_id")
+    ticks.repartition(4).write.parquet(str(folder / "telemetry.parquet"))
+    size = sum(f.stat().st_size for f in (folder / "telemetry.parquet").glob("*.parquet"))
+    monkeypatch.setattr(S, "BATCH_BYTES", size // 3)
+    S.drop_late_ticks(spark, str(folder), str(tmp_path / "out"), str(checkpoint))
+    assert [n for n in os.listdir(checkpoint / "commits") if n.isdigit()] == ["0"]
