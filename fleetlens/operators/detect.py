@@ -66,10 +66,14 @@ def crossings_per_instant(telemetry: DataFrame, rules=DEFAULT_RULES) -> DataFram
     """Per robot key and instant: crossing counts and the value furthest past each soft
     limit, exact repeats counted once.
 
-    Repeats are dropped first, so the counts are plain conditional aggregates that stay in
-    generated code and combine partially before the shuffle.
+    Repeats are told by a hash of the whole tick, so only the channels are shuffled, and once: all
+    ticks of an instant are brought together before repeats are dropped.
     """
-    rows = telemetry.filter(F.col("ts").isNotNull()).dropDuplicates(list(TELEMETRY_COLUMNS))
+    nulls = F.array(*[F.col(c).isNull() for c in TELEMETRY_COLUMNS])  # a hash alone passes over nulls
+    rows = telemetry.filter(F.col("ts").isNotNull()).select(
+        *ROBOT_KEY, "ts", *[r.channel for r in rules], F.xxhash64(*TELEMETRY_COLUMNS, nulls).alias("_tick")
+    )
+    rows = rows.repartition(*ROBOT_KEY, "ts").dropDuplicates([*ROBOT_KEY, "ts", "_tick"])
     aggs = []
     for r in rules:
         v = clean(r.channel)
@@ -92,11 +96,14 @@ def warning_counts(
     """
     inst = with_halo(crossings_per_instant(telemetry, rules), "ts", chunk_ms, max(window_ms, gap_ms))
     part = Window.partitionBy(*ROBOT_KEY, "_chunk").orderBy("ts")
-    trailing = part.rangeBetween(-window_ms, 0)
+    # counts that only grow take a step a row, a sliding count would add up its whole window at every row
+    upto = part.rangeBetween(Window.unboundedPreceding, 0)
+    left_behind = part.rangeBetween(Window.unboundedPreceding, -window_ms - 1)
     inst = inst.withColumn("_prev", F.lag("ts").over(part))
     gap = F.col("_prev").isNull() | (F.col("ts") - F.col("_prev") > gap_ms)
     for r in rules:
-        inst = inst.withColumn(f"_n_{r.channel}", F.sum(f"_cnt_{r.channel}").over(trailing))
+        count = F.sum(f"_cnt_{r.channel}")
+        inst = inst.withColumn(f"_n_{r.channel}", count.over(upto) - F.coalesce(count.over(left_behind), F.lit(0)))
     inst = inst.withColumn("_gap", gap)
     for r in rules:
         n = F.col(f"_n_{r.channel}")

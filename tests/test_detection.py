@@ -73,3 +73,14 @@ def test_quiet_ticks_leave_one_row_a_chunk_and_channel(spark):
     ticks = ticks.select("*", *[F.lit("").alias(c) for c in TELEMETRY_COLUMNS if c not in ticks.columns])
     counts = D.warning_counts(ticks).groupBy("channel").count().collect()
     assert {row.channel: row["count"] for row in counts} == {"motor_temp": 2, "motor_current": 2, "battery_pct": 2}
+
+
+def test_ticks_are_shuffled_once_to_count_crossings(spark, capsys):
+    # made-up ticks: an exact repeat, and two that differ only in which of two texts is missing
+    first, second = list(_tick(T0, temp=50.0)), list(_tick(T0, temp=50.0))
+    first[-2:], second[-2:] = ["A", None], [None, "A"]
+    counts = D.crossings_per_instant(_ticks(spark, [tuple(first), tuple(first), tuple(second)]))
+    capsys.readouterr()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [r["_cnt_motor_temp"] for r in counts.collect()] == [2]
