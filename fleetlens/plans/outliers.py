@@ -31,34 +31,50 @@ def _training_rows(t: Tables) -> DataFrame:
     return FA.nominal_history(t.telemetry, t.injected_faults)
 
 
-def fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> tuple[OU.Forest, float]:
-    """The forest and threshold stored at ``model_path``; trained and stored there when absent.
-
-    By default each folder of tables has one model under the session's checkpoint folder, so
-    later jobs use the one that an earlier job trained.
-    """
-    if model_path is None:
-        model_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/outlier-model-{zlib.crc32(tables_dir.encode()):08x}"
-    got = load_model(spark, model_path)
-    if got is not None:
-        return got
+def _model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Each folder of tables has one model under the session's checkpoint folder, so later jobs use
+    the one that an earlier job trained."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/outlier-model-{zlib.crc32(tables_dir.encode()):08x}"
+
+
+def _scored(nominal: DataFrame, forest: OU.Forest) -> DataFrame:
+    """Key, ts and score of every training row."""
+    scored = OU.with_scores(nominal.select("run_id", "robot_id", "ts", *OU.FEATURES), forest)
+    return scored.filter(F.col("score").isNotNull()).select("run_id", "robot_id", "ts", "score")
+
+
+def _train(spark: SparkSession, tables_dir: str, model_path: str) -> tuple[OU.Forest, float, DataFrame]:
+    """Train a model and store it at ``model_path``; also returns the scores of its training rows,
+    which the threshold needs anyway."""
     nominal = _training_rows(Tables(spark, tables_dir))
     # written once and read back, so that the stored forest is the one that scored
-    grown = scratch_dir(spark, "outlier-trees")
-    OU.train(nominal).write.parquet(grown)
-    nodes = spark.read.parquet(grown)
+    folder = scratch_dir(spark, "outlier-training")
+    OU.train(nominal).write.parquet(f"{folder}/trees")
+    nodes = spark.read.parquet(f"{folder}/trees")
     forest = OU.Forest(nodes.toPandas())
-    threshold = OU.threshold_of(OU.with_scores(nominal, forest).select("score").filter("score is not null").checkpoint())
+    _scored(nominal, forest).write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    threshold = OU.threshold_of(scores.select("score"))
     nodes.withColumn("threshold", F.lit(threshold)).coalesce(1).write.mode("errorifexists").parquet(model_path)
-    return forest, threshold
+    return forest, threshold, scores
+
+
+def fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> tuple[OU.Forest, float]:
+    """The forest and threshold stored at ``model_path``; trained and stored there when absent."""
+    model_path = model_path or _model_path(spark, tables_dir)
+    return load_model(spark, model_path) or _train(spark, tables_dir, model_path)[:2]
 
 
 def train_outlier_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score and flag every training (nominal) tick with the stored or newly trained model."""
-    forest, threshold = fit(spark, tables_dir, model_path)
-    nominal = _training_rows(Tables(spark, tables_dir)).select("run_id", "robot_id", "ts", *OU.FEATURES)
-    scored = OU.with_scores(nominal, forest).filter(F.col("score").isNotNull())
-    return scored.select("run_id", "robot_id", "ts", "score", (F.col("score") > F.lit(threshold)).alias("flagged"))
+    model_path = model_path or _model_path(spark, tables_dir)
+    stored = load_model(spark, model_path)
+    if stored:
+        forest, threshold = stored
+        scores = _scored(_training_rows(Tables(spark, tables_dir)), forest)
+    else:
+        _, threshold, scores = _train(spark, tables_dir, model_path)
+    return scores.select("run_id", "robot_id", "ts", "score", (F.col("score") > F.lit(threshold)).alias("flagged"))
 
 
 def if_anomaly(forest, threshold: float):

@@ -82,3 +82,12 @@ def test_monitor_feeds_alerts_and_fleet_state_and_resumes(spark, model, tmp_path
     assert feed.count() == spark.read.parquet(f"{d}/telemetry.parquet").count()
     assert feed.filter("health_anomaly").count() == alerts.count()
     assert monitor_health(spark, d, path, out, checkpoint).count() == alerts.count()
+
+
+def test_training_scores_its_rows_once(spark, sf0001, tmp_path, monkeypatch):
+    calls, with_scores = [], OU.with_scores
+    monkeypatch.setattr(OU, "with_scores", lambda *args: calls.append(args) or with_scores(*args))
+    trained = P.train_outlier_model(spark, sf0001, str(tmp_path / "model"))
+    assert len(calls) == 1
+    again = P.train_outlier_model(spark, sf0001, str(tmp_path / "model"))  # with the stored model
+    assert sorted(map(str, trained.collect())) == sorted(map(str, again.collect()))
