@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.session import tasks_of_bounded_rows
 from fleetlens.operators import faults as FA
 from fleetlens.operators import forecast as FC
 from fleetlens.operators import inject as IN
@@ -87,14 +88,15 @@ def fault_injection_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     telemetry, faults = t.telemetry, t.injected_faults
     ensure_checkpoint_dir(spark)
-    # the injected ticks feed four detectors: materialise them once in the shared
-    # checkpoint folder instead of replaying the injection in every branch
-    injected = IN.apply_schedule(telemetry, faults).drop("active", "fault_ids").checkpoint()
-    alerts = all_anomalies(injected, t.road_nodes, t.road_edges).checkpoint()
+    with tasks_of_bounded_rows(spark, telemetry.count()):
+        # the injected ticks feed four detectors: materialise them once in the shared
+        # checkpoint folder instead of replaying the injection in every branch
+        injected = IN.apply_schedule(telemetry, faults).drop("active", "fault_ids").checkpoint()
+        alerts = all_anomalies(injected, t.road_nodes, t.road_edges).checkpoint()
+        labels = IN.fault_ground_truth(faults, telemetry).checkpoint()
     # a deadlock alert names its robots in a list
     names = F.when(F.col("robot_id").isNull(), F.col("robots")).otherwise(F.array("robot_id"))
     alerts = alerts.withColumn("robot_id", F.explode_outer(names))
-    labels = IN.fault_ground_truth(faults, telemetry)
     outcomes = None
     for kind in ("health", "early_warning", "livelock", "deadlock"):
         o = EV.detection_outcomes(injected, alerts, labels, kind).withColumn("kind", F.lit(kind))
