@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.session import session_settings
 from fleetlens.llm.common import component_ids, slices
 from fleetlens.llm.shingles import mixed, shingle_sets
 
@@ -307,7 +308,16 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, folder: str) ->
     Documents without words or text have no shingles and link with nothing. Rows with a null
     doc_id get a null component. Rows that share a doc_id stand for one document: it links
     wherever one of its texts does.
+
+    Every step that runs Python is done here, with batches as small as the slices it works on.
+    Spark would collect up to 64 MB of texts a batch, held on both sides of the way to Python.
     """
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}):
+        return linked_groups(spark, docs, folder)
+
+
+def linked_groups(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The steps of ``near_duplicate_groups``."""
     profiles(docs).write.parquet(f"{folder}/profiles")
     all_docs = spark.read.parquet(f"{folder}/profiles")
     # equal sets first: they need one comparison with the rest, not one each
