@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.session import session_settings
 from fleetlens.llm import jaccard_join, jobs, packing, quality_classifier, quality_rules
 from fleetlens.sources.tables import scratch_dir
 
@@ -58,8 +59,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode what is left and pack it into sequences."""
-    return packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), jobs.PACKING_END, jobs.SEQUENCE_TOKENS)
+    """Encode what is left and pack it into sequences.
+
+    The pieces are written here, since only then texts go to Python in batches as small as the
+    slices that are encoded. Spark would collect up to 64 MB of texts a batch, held on both sides.
+    """
+    folder = f"{scratch_dir(spark, 'packing')}/pieces"
+    pieces = packing.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"), jobs.PACKING_END, jobs.SEQUENCE_TOKENS)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": packing.SLICE_BYTES}):
+        pieces.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 STAGES = [

@@ -8,6 +8,7 @@ go.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -37,21 +38,24 @@ class ChunkCodec:
     """Encodes texts with ``encode_pieces``, which maps a list of distinct pieces of text to
     the little-endian unsigned 32-bit ids of each.
 
-    At most about ``max_pieces`` pieces are remembered between calls; then the memory starts
-    afresh.
+    Between calls only pieces that stood more than once among the texts of a call are remembered:
+    most others never come again, and they would take most of the memory. At most about
+    ``max_pieces`` are held; then the memory starts afresh.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], max_pieces: int = 700_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], max_pieces: int = 200_000):
         self._encode_pieces = encode_pieces
         self._max_pieces = max_pieces
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
+    def _ids(self, pieces: list[str], counts: list[int]) -> list[bytes]:
+        """The ids of distinct ``pieces``, each of which stands ``counts`` times among the texts."""
         found = list(map(self._known.get, pieces))
-        if None in found:
-            new = list(dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None))
-            self._known.update(zip(new, self._encode_pieces(new)))
-            found = list(map(self._known.__getitem__, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._encode_pieces([pieces[i] for i in new])):
+            found[i] = ids
+            if counts[i] > 1:
+                self._known[pieces[i]] = ids
         return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -64,7 +68,8 @@ class ChunkCodec:
         if not pc.any(odd).as_py():
             return list(plain)
         cut = [pieces_of(t) for t in texts.filter(odd).to_pylist()]
-        known = dict(zip(every := list({p for pieces in cut for p in pieces}), self._ids(every)))
+        counts = Counter(p for pieces in cut for p in pieces)
+        known = dict(zip(counts, self._ids(list(counts), list(counts.values()))))
         others = (b"".join(map(known.__getitem__, pieces)) for pieces in cut)
         return [next(others if is_odd else plain) for is_odd in odd.to_pylist()]
 
@@ -80,7 +85,8 @@ class ChunkCodec:
         first, codes[of_text[:-1]] = np.unique(codes[of_text[:-1]], return_inverse=True)
         codes[of_text[:-1]] += len(coded.dictionary)
         later = pc.binary_join_element_wise("", coded.dictionary, " ").to_pylist()
-        ids = self._ids(later + coded.dictionary.take(pa.array(first)).to_pylist())
+        pieces = later + coded.dictionary.take(pa.array(first)).to_pylist()
+        ids = self._ids(pieces, np.bincount(codes, minlength=len(pieces)).tolist())
         # string the ids together: for each chunk, a run of places in the ids of all pieces
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes

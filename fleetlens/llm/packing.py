@@ -22,8 +22,8 @@ from fleetlens.llm.common import slices
 from fleetlens.llm.token_codec import load_codec
 
 GROUP_TOKENS = 4_000_000
-#: Text encoded at a time.
-SLICE_BYTES = 4_000_000
+#: Text encoded at a time; its words, their ids and where they stand take some thirty times as much.
+SLICE_BYTES = 2_000_000
 
 
 def sequence_sizes(total: int, capacity: int) -> list[int]:

@@ -5,7 +5,7 @@ import os
 import pyarrow as pa
 
 import corpus_pipeline
-from fleetlens.llm import jaccard_join
+from fleetlens.llm import jaccard_join, packing
 
 
 def test_one_row_of_each_near_duplicate_group_stays(spark):
@@ -34,3 +34,15 @@ def test_near_duplicates_send_texts_in_small_batches(spark, tmp_path, monkeypatc
     groups = jaccard_join.near_duplicate_groups(spark, docs, os.path.join(tmp_path, "near"))
     assert groups.where("component_id = doc_id").count() == len(rows)
     assert sum(found) > 6_000_000 and max(found) < 2 * jaccard_join.SLICE_BYTES
+
+
+def test_packing_sends_texts_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    monkeypatch.setenv("TOKENIZER_DIR", "not read here")
+    monkeypatch.setattr(packing, "pack_documents", lambda docs, *_: docs.coalesce(1).mapInArrow(sizes, "size long"))
+    rows = [(i, " ".join(f"w{i}-{j}" for j in range(3000))) for i in range(300)]
+    found = [row.size for row in corpus_pipeline.pack(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
+    assert sum(found) > 6_000_000 and max(found) < 2 * packing.SLICE_BYTES
